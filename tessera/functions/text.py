@@ -78,13 +78,24 @@ def glob_regex(pattern: str) -> str:
 
 def double_text(x: Column | str) -> Column:
     """Shortest plain decimal text of a double that reads back the same, always with a
-    fractional part and never with an exponent (20 as ``20.0``, 13.97 as ``13.97``)."""
+    fractional part and never with an exponent (20 as ``20.0``, 13.97 as ``13.97``).
+
+    Spark renders doubles with the shortest round-trip digits but switches to
+    scientific notation outside [1e-3, 1e7); those are rewritten by moving the point.
+    """
     x = _col(x)
     s = x.cast("string")
-    # Spark renders doubles with the shortest round-trip digits, but switches to
-    # scientific notation outside [1e-3, 1e7); expand those through a decimal.
-    sci = s.rlike("[eE]")
-    expanded = F.regexp_replace(
-        F.regexp_replace(x.cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0"
+    mant = F.regexp_extract(s, r"^-?([0-9.]+)[eE]", 1)
+    exp = F.regexp_extract(s, r"[eE](-?[0-9]+)$", 1).try_cast("int")
+    digits = F.replace(mant, F.lit("."), F.lit(""))
+    point = F.when(F.instr(mant, ".") > 0, F.instr(mant, ".") - 1).otherwise(F.length(mant)) + exp
+    n = F.length(digits)
+    plain = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0")))
+        .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.lit(1 << 20))))
     )
-    return F.when(x.isNull(), F.lit(None)).when(sci, expanded).otherwise(s)
+    plain = F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1")
+    plain = F.regexp_replace(plain, r"\.$", ".0")
+    signed = F.concat(F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit("")), plain)
+    return F.when(x.isNull(), F.lit(None)).when(s.rlike("[eE]"), signed).otherwise(s)

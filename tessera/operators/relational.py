@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.lookup import maybe_broadcast
+from tessera.session import ensure_checkpoint_dir
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the in-partition index in 33 bits
 
@@ -21,10 +22,15 @@ def global_row_number(df: DataFrame, order: Sequence[Column], n_partitions: int,
     per partition) is broadcast back.  The order must be total (include a unique
     tie-break) for the numbering to be reproducible.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     sorted_df = df.repartitionByRange(n_partitions, *order).sortWithinPartitions(*order)
     with_id = sorted_df.withColumn("_mid", F.monotonically_increasing_id())
-    with_id = with_id.withColumn("_part", F.shiftright("_mid", _POS_BITS)).withColumn(
-        "_local", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
+    # Materialise the numbered rows once: ids from partition positions are only
+    # stable if both uses below read the same evaluation.
+    with_id = (
+        with_id.withColumn("_part", F.shiftright("_mid", _POS_BITS))
+        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
+        .checkpoint(eager=True)
     )
     counts = with_id.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
@@ -120,3 +126,26 @@ def select_tagged(df: DataFrame, tags_col: str, wanted: Sequence[str]) -> DataFr
 def lookup_join(facts: DataFrame, dim: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join facts to a dimension, broadcasting the dimension only when its size is checked."""
     return facts.join(maybe_broadcast(dim), on, how)
+
+
+def prefix_max_before(df: DataFrame, order_col: str, value_col: str, n_partitions: int, name: str) -> DataFrame:
+    """For each row, the maximum of ``value_col`` over all rows strictly earlier in
+    ``order_col`` (null for the first row), computed without a global window.
+
+    Rows are range-partitioned on the order; a running maximum is taken inside each
+    range, and each range's starting value comes from a tiny table of per-range maxima
+    (one row per range, broadcast).  ``order_col`` must be unique.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    # Materialised once, so that both uses see the same range of each row.
+    parted = (
+        df.repartitionByRange(n_partitions, order_col).withColumn("_rng", F.spark_partition_id()).checkpoint(eager=True)
+    )
+    maxima = parted.groupBy("_rng").agg(F.max(value_col).alias("_mx"))
+    starts = maxima.select(
+        "_rng", F.max("_mx").over(Window.orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)).alias("_start")
+    )
+    w = Window.partitionBy("_rng").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = parted.withColumn("_local", F.max(value_col).over(w))
+    out = local.join(F.broadcast(starts), "_rng")
+    return out.withColumn(name, F.greatest(F.col("_local"), F.col("_start"))).drop("_rng", "_local", "_start")
