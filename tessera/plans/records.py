@@ -237,3 +237,38 @@ SELECT path, (line_no - 1) // 3 AS chunk, list(line ORDER BY line_no) AS lines,
        CAST(sum(len(list_filter(regexp_split_to_array(line, '[, ]'), lambda t: t <> ''))) AS BIGINT) AS words
 FROM landed_lines GROUP BY 1, 2
 """
+
+
+def sequence_file_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key/value lines written as a compressed SequenceFile and read back with its own types."""
+    from tessera.sources.files import read_sequence_file, write_sequence_file
+
+    lines = _landed(spark, tables_dir, "kv")
+    key, value = R.split_key_value(F.col("line"), "@|@")
+    path = fresh_dir(spark, "kv_seq")
+    write_sequence_file(lines.select(key.alias("key"), value.alias("value")), path)
+    return read_sequence_file(spark, path)
+
+
+SEQUENCE_FILE_ROUNDTRIP_SQL = r"""
+SELECT CASE WHEN strpos(line, '@|@') > 0 THEN substr(line, 1, strpos(line, '@|@') - 1) ELSE line END AS key,
+       CASE WHEN strpos(line, '@|@') > 0 THEN substr(line, strpos(line, '@|@') + 3) ELSE '' END AS value
+FROM landed_lines WHERE starts_with(path, '/landing/kv/')
+"""
+
+FLOW_TOTALS_SCHEMA = "phone string, up_flow bigint, down_flow bigint, up_count_flow bigint, down_count_flow bigint"
+
+
+def result_export_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flow totals written as text, tab-separated pairs, JSON, CSV and Parquet; returns
+    the tab-separated output read back."""
+    from tessera.sources.files import FORMATS, read_result, write_result
+
+    totals = flow_totals(spark, tables_dir)
+    base = fresh_dir(spark, "flow_exports")
+    for fmt in FORMATS:
+        write_result(totals, f"{base}/{fmt}", fmt, key="phone")
+    return read_result(spark, f"{base}/tsv", "tsv", FLOW_TOTALS_SCHEMA, key="phone")
+
+
+RESULT_EXPORT_FORMATS_SQL = FLOW_TOTALS_SQL
