@@ -16,7 +16,7 @@ from tessera.operators import weblog as W
 from tessera.session import fresh_dir
 from tessera.sources.tables import load
 
-_PARSE_CTE = r"""
+PARSE_CTE = r"""
 dedup AS (SELECT DISTINCT ON (server, log_file, line_no) server, log_file, line_no, line FROM access_lines),
 m AS (
   SELECT server, log_file, line_no, line,
@@ -34,7 +34,7 @@ parsed AS (
 )
 """
 
-ACCESS_LOG_PARSE_SQL = "WITH " + _PARSE_CTE + " SELECT * FROM parsed"
+ACCESS_LOG_PARSE_SQL = "WITH " + PARSE_CTE + " SELECT * FROM parsed"
 
 
 def access_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def access_log_daily_report(spark: SparkSession, tables_dir: str, run_date: _dt.
 
 ACCESS_LOG_DAILY_REPORT_SQL = (
     "WITH "
-    + _PARSE_CTE.replace(
+    + PARSE_CTE.replace(
         "FROM access_lines)",
         "FROM access_lines WHERE substr(log_file, 8, 10) = (SELECT max(substr(log_file, 8, 10)) FROM access_lines))",
     )
@@ -116,7 +116,7 @@ def ip_location_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.ip_location_visits(lines, load(spark, tables_dir, "ip_ranges"))
 
 
-_IP_NUM = r"""
+IP_NUM = r"""
 CASE WHEN regexp_matches(addr, '^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$')
       AND CAST(split_part(addr, '.', 1) AS BIGINT) <= 255 AND CAST(split_part(addr, '.', 2) AS BIGINT) <= 255
       AND CAST(split_part(addr, '.', 3) AS BIGINT) <= 255 AND CAST(split_part(addr, '.', 4) AS BIGINT) <= 255
@@ -129,7 +129,7 @@ IP_LOCATION_VISITS_SQL = (
 WITH dedup AS (SELECT DISTINCT ON (server, log_file, line_no) line FROM access_lines),
 a AS (SELECT split_part(line, ' ', 1) AS addr FROM dedup),
 n AS (SELECT """
-    + _IP_NUM
+    + IP_NUM
     + r""" AS ip FROM a),
 l AS (SELECT r.lon, r.lat FROM n LEFT JOIN ip_ranges r ON n.ip BETWEEN r.range_start AND r.range_end)
 SELECT CASE WHEN lon IS NOT NULL AND lat IS NOT NULL THEN lon END AS lon,
@@ -147,11 +147,11 @@ def province_daily_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 PROVINCE_DAILY_VIEWS_SQL = (
     "WITH "
-    + _PARSE_CTE
+    + PARSE_CTE
     + r""",
 a AS (SELECT CAST(event_time AS DATE) AS day, ip AS addr FROM parsed),
 n AS (SELECT day, addr, """
-    + _IP_NUM
+    + IP_NUM
     + r""" AS num FROM a)
 SELECT day, r.country, r.province, count(*) AS pv, count(DISTINCT addr) AS uv
 FROM n LEFT JOIN ip_ranges r ON n.num BETWEEN r.range_start AND r.range_end
@@ -175,6 +175,6 @@ def access_log_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFr
 
 ACCESS_LOG_PARTITIONED_WRITE_SQL = (
     "WITH "
-    + _PARSE_CTE
+    + PARSE_CTE
     + " SELECT server, log_file, line_no, CAST(event_time AS DATE) AS day, response_code, content_size FROM parsed"
 )
