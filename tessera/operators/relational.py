@@ -149,3 +149,33 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, n_partition
     local = parted.withColumn("_local", F.max(value_col).over(w))
     out = local.join(F.broadcast(starts), "_rng")
     return out.withColumn(name, F.greatest(F.col("_local"), F.col("_start"))).drop("_rng", "_local", "_start")
+
+
+def outer_join(left: DataFrame, right: DataFrame, on: str, how: str, fill: dict | None = None) -> DataFrame:
+    """Left, right or full outer join on one key; the key comes from whichever side has
+    it, and ``fill`` gives values for columns of a missing side (real nulls otherwise)."""
+    if how not in ("left", "right", "full"):
+        raise ValueError("how is left, right or full")
+    j = left.alias("_l").join(right.alias("_r"), F.col(f"_l.{on}") == F.col(f"_r.{on}"), how)
+    cols = [F.coalesce(F.col(f"_l.{on}"), F.col(f"_r.{on}")).alias(on)]
+    for side, df in (("_l", left), ("_r", right)):
+        for c in df.columns:
+            if c == on:
+                continue
+            v = F.col(f"{side}.{c}")
+            if fill and c in fill:
+                v = F.coalesce(v, F.lit(fill[c]))
+            cols.append(v.alias(c))
+    return j.select(*cols)
+
+
+def tagged_join(lines: DataFrame, is_right: Column, left_key: Column, right_key: Column,
+                line_col: str = "line") -> DataFrame:
+    """Join two record kinds mixed in one input: rows where ``is_right`` holds form the
+    right side, the rest the left side; both keyed by their own expression.  A full
+    outer join keeps unmatched records of either kind."""
+    tagged = lines.select(F.coalesce(is_right, F.lit(False)).alias("_right"), F.col(line_col).alias("_line"),
+                          F.when(is_right, right_key).otherwise(left_key).alias("key"))
+    lhs = tagged.where(~F.col("_right")).select("key", F.col("_line").alias("left_line"))
+    rhs = tagged.where(F.col("_right")).select("key", F.col("_line").alias("right_line"))
+    return outer_join(lhs, rhs, "key", "full")

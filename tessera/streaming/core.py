@@ -84,3 +84,28 @@ def start_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
     if partition_by:
         w = w.partitionBy(*partition_by)
     return w.trigger(availableNow=True).start()
+
+
+def stream_text(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Lines of text files as they land in ``folder`` (rolled log files, for example)."""
+    rs = spark.readStream
+    if max_files:
+        rs = rs.option("maxFilesPerTrigger", max_files)
+    return rs.text(folder)
+
+
+def jdbc_batch_writer(url: str, table: str, properties: dict | None = None,
+                      batch_size: int = 500) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function inserting each micro-batch into a database table.
+
+    Rows carry ``batch_id``.  Give the target table a unique key that includes
+    ``batch_id``: a batch replayed after a failure then cannot insert its rows twice.
+    Each partition inserts in one transaction, ``batch_size`` rows per round trip.
+    """
+    props = dict(properties or {})
+    props["batchsize"] = str(batch_size)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.jdbc(url, table, mode="append", properties=props)
+
+    return write
