@@ -20,7 +20,10 @@ def split_fields(line: Column | str, sep: str) -> Column:
     """
     line = _col(line)
     quoted = re.escape(sep)
-    trimmed = F.regexp_replace(line, f"(?:{quoted})+$", "")
+    if len(sep) == 1:
+        trimmed = F.rtrim(line, F.lit(sep))
+    else:
+        trimmed = F.regexp_replace(line, f"(?:{quoted})+$", "")
     return (
         F.when(line.isNull(), F.lit(None))
         .when(line == "", F.array(F.lit("")))

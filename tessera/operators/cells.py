@@ -90,7 +90,7 @@ def delete_latest_targets(log: DataFrame, versions: DataFrame) -> DataFrame:
     Only cells that received such a write take part; their inputs are their distinct
     versions and the deletes that touch them, not their raw values.
     """
-    dl = log.where(F.col("op") == "delete_latest").select(*CELL, "seq")
+    dl = log.where(F.col("op") == "delete_latest").select(*CELL, "seq").dropDuplicates(["seq"])
     cells = dl.select(*CELL).distinct()
     v = _join_cells(versions, cells, "left_semi").select(*CELL, F.lit("v").alias("kind"), "ts", F.col("first_seq").alias("seq"))
     c = _join_cells(log.where(F.col("op") == "delete_column"), cells, "left_semi").select(
@@ -108,8 +108,12 @@ def delete_latest_targets(log: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def visible_versions(log: DataFrame) -> DataFrame:
-    """Every version still visible after all deletes: (cell, ts, value)."""
-    log = dedupe_log(log)
+    """Every version still visible after all deletes: (cell, ts, value).
+
+    Writes sent twice are exact copies, and copies change none of the aggregates
+    below (latest value, first seq, largest delete ts), so the log is not
+    deduplicated as a whole; only the ordered delete-newest fold dedupes its input.
+    """
     vers = put_versions(log)
     row_del = log.where(F.col("op") == "delete_row").groupBy("row_key").agg(F.max("ts").alias("_row_del"))
     col_del = log.where(F.col("op") == "delete_column").groupBy(*CELL).agg(F.max("ts").alias("_col_del"))

@@ -52,11 +52,18 @@ def flow_records(lines: DataFrame, measure_fields: Sequence[int] = (6, 7, 8, 9),
 
 
 def flow_totals(records: DataFrame) -> DataFrame:
-    """64-bit sums of the four counters per phone over usable records."""
+    """64-bit sums of the four counters per phone over usable records.
+
+    Usability is folded into the aggregate (phones seen only on unusable lines are
+    dropped afterwards) so the parse runs once per line rather than once in a pushed
+    filter and again in the projection.
+    """
+    ok = F.col("usable")
     return (
-        records.where("usable")
-        .groupBy("phone")
-        .agg(*[F.sum(m).cast("bigint").alias(m) for m in FLOW_MEASURES])
+        records.groupBy("phone")
+        .agg(F.max(ok).alias("_any"), *[F.sum(F.when(ok, F.col(m))).cast("bigint").alias(m) for m in FLOW_MEASURES])
+        .where("_any")
+        .drop("_any")
     )
 
 

@@ -42,13 +42,50 @@ def dedupe_lines(lines: DataFrame, key: list[str] | None = None) -> DataFrame:
     return lines.dropDuplicates(key or LINE_KEY)
 
 
+def parsed_unique(lines: DataFrame) -> DataFrame:
+    """Valid lines parsed, once per line key.
+
+    Copies of a line are identical, so parsing and deduplicating commute.  When the
+    scan is at least as parallel as the cluster, lines are parsed at the scan and
+    only the parsed columns a job uses cross the dedupe shuffle (a fraction of the
+    raw line).  When the input comes in fewer splits than there are cores (a few
+    large, unsplittable files), the regex work would sit on those few tasks, so the
+    lines are deduplicated first and parsed after the shuffle, spread over all cores.
+    """
+    spark = lines.sparkSession
+    if lines.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+        return dedupe_lines(parse_access_log(lines))
+    return parse_access_log(dedupe_lines(lines))
+
+
 def is_valid_line(line: Column) -> Column:
     return F.coalesce(line.rlike(ACCESS_LOG_PATTERN), F.lit(False))
 
 
+# Joins the eleven groups in one regex pass; a control-character run that does not
+# occur in log text.
+_JOIN = "\u0000\u0001\u0002"
+
+
+def _groups(line: Column) -> dict[str, Column]:
+    """The eleven groups of a matching line from a single regex pass.
+
+    The anchored pattern is replaced by its groups joined with ``_JOIN`` and split.
+    Should a group itself contain ``_JOIN`` the split count is off, and that line
+    falls back to one extraction per group, so the result is always exact.
+    """
+    joined = F.regexp_replace(line, ACCESS_LOG_PATTERN, _JOIN.join(f"${i}" for i in range(1, 12)) + _JOIN)
+    parts = F.split(joined, _JOIN, -1)
+    fast = F.size(parts) == 12
+    return {
+        name: F.when(fast, F.get(parts, F.lit(i))).otherwise(F.regexp_extract(line, ACCESS_LOG_PATTERN, i + 1))
+        for i, name in enumerate(_GROUPS)
+    }
+
+
 def parsed_columns(line: Column) -> list[Column]:
     """The eleven typed fields of a log line plus ``event_time``, as column expressions."""
-    g = {name: F.regexp_extract(line, ACCESS_LOG_PATTERN, i + 1) for i, name in enumerate(_GROUPS)}
+    g = _groups(line)
     cols = []
     for name in _GROUPS:
         c = g[name]
@@ -138,17 +175,24 @@ def log_report(parsed: DataFrame, day) -> DataFrame:
     return out.select(d.alias("day"), "report", "item", "value")
 
 
-def referrer_tokens(lines: DataFrame, line_col: str = "line", position: int = 10) -> DataFrame:
-    """Token ``position`` of each line split on single spaces, for lines long enough."""
-    toks = split_fields(F.col(line_col), " ")
-    return lines.select(F.when(F.size(toks) > position, F.get(toks, F.lit(position))).alias("url")).where(
-        F.col("url").isNotNull()
-    )
+def referrer_token(line: Column, position: int = 10) -> Column:
+    """Token ``position`` of a line split on single spaces (trailing empty tokens
+    dropped), or null when the line has too few tokens."""
+    toks = split_fields(line, " ")
+    return F.when(F.size(toks) > position, F.get(toks, F.lit(position)))
 
 
 def top_referrers(lines: DataFrame, k: int = 5, line_col: str = "line") -> DataFrame:
-    """The ``k`` most frequent referrer tokens with their line counts, ranked 1..k."""
-    counts = referrer_tokens(lines, line_col).groupBy("url").agg(F.count(F.lit(1)).alias("lines"))
+    """The ``k`` most frequent referrer tokens with their line counts, ranked 1..k.
+
+    Lines without the token form one null group that is dropped after the
+    aggregate, so the split runs once per line.
+    """
+    counts = (
+        lines.groupBy(referrer_token(F.col(line_col)).alias("url"))
+        .agg(F.count(F.lit(1)).alias("lines"))
+        .where(F.col("url").isNotNull())
+    )
     top = counts.orderBy(F.col("lines").desc(), F.col("url").asc()).limit(k)
     # k rows at most: the rank is numbered over the already-limited result.
     w = Window.orderBy(F.col("lines").desc(), F.col("url").asc())

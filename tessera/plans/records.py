@@ -264,10 +264,13 @@ def result_export_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
     the tab-separated output read back."""
     from tessera.sources.files import FORMATS, read_result, write_result
 
-    totals = flow_totals(spark, tables_dir)
     base = fresh_dir(spark, "flow_exports")
+    # Parquet first; the other formats are written from it, not recomputed.
+    write_result(flow_totals(spark, tables_dir), f"{base}/parquet", "parquet")
+    stored = spark.read.parquet(f"{base}/parquet")
     for fmt in FORMATS:
-        write_result(totals, f"{base}/{fmt}", fmt, key="phone")
+        if fmt != "parquet":
+            write_result(stored, f"{base}/{fmt}", fmt, key="phone")
     return read_result(spark, f"{base}/tsv", "tsv", FLOW_TOTALS_SCHEMA, key="phone")
 
 

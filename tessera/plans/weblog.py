@@ -49,7 +49,8 @@ def access_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.parse_access_log(W.dedupe_lines(load(spark, tables_dir, "access_lines")))
+    """Valid lines, parsed, once per line key."""
+    return W.parsed_unique(load(spark, tables_dir, "access_lines"))
 
 
 def latest_log_day(lines: DataFrame) -> _dt.date:
@@ -67,7 +68,7 @@ def access_log_daily_report(spark: SparkSession, tables_dir: str, run_date: _dt.
         run_date = _dt.date.fromisoformat(run_date)
     day = run_date - _dt.timedelta(days=1)
     day_lines = lines.where(F.col("log_file").startswith(f"access.{day.isoformat()}."))
-    parsed = W.parse_access_log(W.dedupe_lines(day_lines))
+    parsed = W.parsed_unique(day_lines)
     return W.log_report(parsed, day.isoformat())
 
 
@@ -112,8 +113,9 @@ FROM c ORDER BY lines DESC, url LIMIT 5
 
 def ip_location_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits per coordinate pair of the range holding each client address."""
-    lines = W.dedupe_lines(load(spark, tables_dir, "access_lines")).select("line")
-    return W.ip_location_visits(lines, load(spark, tables_dir, "ip_ranges"))
+    lines = load(spark, tables_dir, "access_lines")
+    addr = lines.select(*W.LINE_KEY, W.client_address(F.col("line")).alias("line"))
+    return W.ip_location_visits(W.dedupe_lines(addr).select("line"), load(spark, tables_dir, "ip_ranges"))
 
 
 IP_NUM = r"""
