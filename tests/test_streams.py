@@ -41,3 +41,40 @@ def test_topic_partitions(spark, folder):
         assert 0 <= r["partition"] < 3
         by_key.setdefault(r["key"], set()).add(r["partition"])
     assert all(len(v) == 1 for v in by_key.values())
+
+
+def test_ordered_keyed_state_equals_batch(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tessera.operators import patterns as PT
+    from tessera.streaming.core import run_available, stream_parquet
+    from tessera.streaming.state import ordered_running
+
+    schema = "user_name string, event_ms long, event_id long, amount double"
+    arrivals = [
+        [("a", 1000, 1, 3.0), ("a", 3000, 2, 5.0), ("b", 2000, 3, 20.0)],
+        [("a", 2000, 4, 7.0), ("b", 5000, 5, 13.97), ("a", 3000, 6, 1.0)],
+        [("~end", 4_000_000_000_000, 7, 0.0)],
+    ]
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for kind in ("sum", "avg", "concat"):
+        for i, rows in enumerate(arrivals):
+            spark.createDataFrame(rows, schema).write.mode("append").parquet(src)
+            s = ordered_running(stream_parquet(spark, src, schema=spark.createDataFrame([], schema).schema),
+                                kind, "user_name", "event_ms", "event_id", "amount", "10 seconds",
+                                min_count=2 if kind == "avg" else 1)
+            q = s.writeStream.format("parquet").option("path", f"{out}-{kind}").option(
+                "checkpointLocation", f"{ckpt}-{kind}").trigger(availableNow=True).start()
+            run_available(q)
+        src = str(tmp_path / f"src-{kind}-done")
+        got = {r["event_id"]: r["value"] for r in spark.read.parquet(f"{out}-{kind}").collect()}
+        batch_rows = spark.createDataFrame([r for rows in arrivals[:2] for r in rows], schema)
+        order = [F.col("event_ms"), F.col("event_id")]
+        if kind == "sum":
+            want_df = PT.running_sum(batch_rows, ["user_name"], order, "amount", "v")
+        elif kind == "avg":
+            want_df = PT.running_average(batch_rows, ["user_name"], order, "amount", "v", 2)
+        else:
+            want_df = PT.running_concat(batch_rows, ["user_name"], order, "amount", "v")
+        want = {r["event_id"]: r["v"] for r in want_df.collect()}
+        assert got == want, kind
