@@ -118,10 +118,11 @@ def cells_substring_filter(spark: SparkSession, tables_dir: str, part: str = "va
 
 CELLS_SUBSTRING_FILTER_SQL = "WITH RECURSIVE " + _RESOLVE_CTE + " SELECT * FROM cur WHERE contains(lower(value), 'ka')"
 
-DEFAULT_VALUE = "female"
+# A name present in the profile data at most scales; rows without f1:name pass too.
+DEFAULT_VALUE = "Rhorho"
 
 
-def cells_column_value_filter(spark: SparkSession, tables_dir: str, column: str = "f2:sex",
+def cells_column_value_filter(spark: SparkSession, tables_dir: str, column: str = "f1:name",
                               value: str = DEFAULT_VALUE, keep_missing: bool = True) -> DataFrame:
     return C.column_value_filter(current(spark, tables_dir), column, value, keep_missing)
 
@@ -131,8 +132,8 @@ CELLS_COLUMN_VALUE_FILTER_SQL = (
     + _RESOLVE_CTE
     + r""" SELECT * FROM cur WHERE row_key IN (
   SELECT row_key FROM cur GROUP BY row_key
-  HAVING bool_or(family = 'f2' AND qualifier = 'sex' AND value = 'female')
-      OR NOT bool_or(family = 'f2' AND qualifier = 'sex'))"""
+  HAVING bool_or(family = 'f1' AND qualifier = 'name' AND value = 'Rhorho')
+      OR NOT bool_or(family = 'f1' AND qualifier = 'name'))"""
 )
 
 
