@@ -31,7 +31,7 @@ _W = "PARTITION BY user_name ORDER BY event_ms, event_id"
 
 
 def running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = PT.running_sum(payments(spark, tables_dir), ["user_name"], user_order(), "amount", "running_amount")
+    out = PT.running_sum(payments(spark, tables_dir), ["user_name"], user_order(), "amount", "running_amount", "event_ms")
     return out.select("event_id", "user_name", "running_amount")
 
 
@@ -39,7 +39,7 @@ RUNNING_SUM_SQL = f"WITH {_PAY} SELECT event_id, user_name, sum(amount) OVER ({_
 
 
 def running_average(spark: SparkSession, tables_dir: str, min_count: int = 2) -> DataFrame:
-    out = PT.running_average(payments(spark, tables_dir), ["user_name"], user_order(), "amount", "running_avg", min_count)
+    out = PT.running_average(payments(spark, tables_dir), ["user_name"], user_order(), "amount", "running_avg", min_count, "event_ms")
     return out.select("event_id", "user_name", "running_avg")
 
 
@@ -55,7 +55,8 @@ def running_concat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_window_avg(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
-    return PT.count_windows(payments(spark, tables_dir), ["user_name"], user_order(), n, [F.avg("amount").alias("avg_amount")])
+    return PT.count_windows(payments(spark, tables_dir), ["user_name"], user_order(), n, [F.avg("amount").alias("avg_amount")],
+                            time_col="event_ms")
 
 
 COUNT_WINDOW_AVG_SQL = f"""
@@ -70,6 +71,7 @@ def buffered_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = PT.count_windows(
         ev, ["user_name"], user_order(), 2,
         [F.array_sort(F.collect_list(F.struct("event_ms", "event_id"))).alias("_b")], window_col="batch_no",
+        time_col="event_ms",
     )
     return out.select("user_name", "batch_no", F.transform("_b", lambda s: s["event_id"]).alias("event_ids"))
 
@@ -151,7 +153,8 @@ SLIDING_WINDOW_COUNTS_SQL = _sliding_sql("url", 10_000, 5_000)
 def arrivals_with_watermark(spark: SparkSession, tables_dir: str, delay_ms: int = 10_000) -> DataFrame:
     """User events with the watermark each one meets on arrival (arrival order is
     ``event_id``): the largest earlier ``event_ms`` minus ``delay_ms``."""
-    ev = user_events(spark, tables_dir)
+    # Only the columns the window jobs use are numbered and materialised.
+    ev = user_events(spark, tables_dir).select("event_id", "event_ms", "action", "user_name")
     n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     with_max = prefix_max_before(ev, "event_id", "event_ms", n, "_seen")
     return with_max.withColumn("watermark_ms", F.col("_seen") - F.lit(delay_ms)).drop("_seen")
@@ -281,7 +284,8 @@ def sensor_order() -> list[Column]:
 
 
 def count_window_max(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    return PT.count_windows(valid_readings(spark, tables_dir), ["sensor_mac"], sensor_order(), n, [F.max("temp").alias("max_temp")])
+    r = valid_readings(spark, tables_dir).withColumn("_ms", F.unix_millis("ts"))
+    return PT.count_windows(r, ["sensor_mac"], sensor_order(), n, [F.max("temp").alias("max_temp")], time_col="_ms")
 
 
 COUNT_WINDOW_MAX_SQL = (

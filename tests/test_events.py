@@ -92,3 +92,23 @@ def test_double_text(spark):
     df = spark.createDataFrame([(v,) for v in vals], "v double")
     got = [r[0] for r in df.select(double_text("v")).collect()]
     assert got == ["20.0", "13.97", "0.1", "0.00001", "12345678.5", "1000000000000000000000.0", "-3.25"]
+
+
+def test_segmented_running_equals_plain(spark):
+    import random
+
+    rnd = random.Random(7)
+    # one hot key and a few small ones, with ties in time
+    rows = [(0 if rnd.random() < 0.6 else rnd.randint(1, 4), rnd.randint(0, 50), round(rnd.uniform(-5, 50), 2)) for _ in range(400)]
+    rows = [(k, t, i, v) for i, (k, t, v) in enumerate(rows)]
+    df = spark.createDataFrame(rows, "k long, t long, i long, v double")
+    o = [F.col("t"), F.col("i")]
+    plain = {r["i"]: r["s"] for r in PT.running_sum(df, ["k"], o, "v", "s").collect()}
+    seg = {r["i"]: r["s"] for r in PT.running_sum(df, ["k"], o, "v", "s", time_col="t", segment_ms=7).collect()}
+    assert seg == plain
+    pa = {r["i"]: r["a"] for r in PT.running_average(df, ["k"], o, "v", "a", 2).collect()}
+    sa = {r["i"]: r["a"] for r in PT.running_average(df, ["k"], o, "v", "a", 2, time_col="t", segment_ms=5).collect()}
+    assert sa == pa
+    pw = sorted(tuple(r) for r in PT.count_windows(df, ["k"], o, 3, [F.max("v").alias("m")]).collect())
+    sw = sorted(tuple(r) for r in PT.count_windows(df, ["k"], o, 3, [F.max("v").alias("m")], time_col="t", segment_ms=3).collect())
+    assert sw == pw
