@@ -84,7 +84,8 @@ SELECT user_name, batch_no, list(event_id ORDER BY event_ms, event_id) AS event_
 
 def login_bursts(spark: SparkSession, tables_dir: str, n: int = 3, within_ms: int = 30_000) -> DataFrame:
     logins = user_events(spark, tables_dir).where(F.col("action") == "login")
-    runs = PT.consecutive_runs(logins, ["user_name"], user_order(), "event_ms", "event_id", n, within_ms, inclusive=True)
+    runs = PT.consecutive_runs(logins, ["user_name"], user_order(), "event_ms", "event_id", n, within_ms, inclusive=True,
+                               segment_ms=PT.SEGMENT_MS)
     return runs.select(
         "user_name", F.col("_first_id").alias("first_event_id"), F.col("event_id").alias("last_event_id"),
         F.col("_first_t").alias("first_ms"), F.col("event_ms").alias("last_ms"),
@@ -100,7 +101,7 @@ SELECT * FROM r WHERE first_ms IS NOT NULL AND last_ms - first_ms <= 30000
 
 
 def ip_change_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ch = PT.value_changes(user_events(spark, tables_dir), ["user_name"], user_order(), "ip", "event_ms")
+    ch = PT.value_changes(user_events(spark, tables_dir), ["user_name"], user_order(), "ip", "event_ms", PT.SEGMENT_MS)
     changed = F.coalesce(F.col("prev_ip").isNotNull() & (F.col("prev_ip") != F.col("ip")), F.lit(False))
     return ch.select("event_id", "user_name", "ip", "prev_ip", changed.alias("changed"))
 
@@ -112,7 +113,7 @@ SELECT event_id, user_name, ip, prev_ip, coalesce(prev_ip IS NOT NULL AND prev_i
 
 
 def ip_change_within_window(spark: SparkSession, tables_dir: str, within_ms: int = 120_000) -> DataFrame:
-    ch = PT.value_changes(user_events(spark, tables_dir), ["user_name"], user_order(), "ip", "event_ms")
+    ch = PT.value_changes(user_events(spark, tables_dir), ["user_name"], user_order(), "ip", "event_ms", PT.SEGMENT_MS)
     gap = F.col("event_ms") - F.col("_prev_event_ms")
     out = ch.where((F.col("prev_ip") != F.col("ip")) & (gap < within_ms))
     return out.select("event_id", "user_name", "prev_ip", "ip", gap.alias("gap_ms"))

@@ -112,3 +112,19 @@ def test_segmented_running_equals_plain(spark):
     pw = sorted(tuple(r) for r in PT.count_windows(df, ["k"], o, 3, [F.max("v").alias("m")]).collect())
     sw = sorted(tuple(r) for r in PT.count_windows(df, ["k"], o, 3, [F.max("v").alias("m")], time_col="t", segment_ms=3).collect())
     assert sw == pw
+
+
+def test_segmented_lags_equal_plain(spark):
+    import random
+
+    rnd = random.Random(11)
+    rows = [(0 if rnd.random() < 0.6 else rnd.randint(1, 3), rnd.randint(0, 60), i, f"ip{rnd.randint(0, 2)}") for i in range(300)]
+    df = spark.createDataFrame(rows, "k long, t long, i long, ip string")
+    o = [F.col("t"), F.col("i")]
+    for seg_ms in (1, 4, 25):
+        plain = sorted(tuple(r) for r in PT.consecutive_runs(df, ["k"], o, "t", "i", 3, 5).select("i", "_first_id").collect())
+        seg = sorted(tuple(r) for r in PT.consecutive_runs(df, ["k"], o, "t", "i", 3, 5, segment_ms=seg_ms).select("i", "_first_id").collect())
+        assert seg == plain
+        pv = sorted(tuple(r) for r in PT.value_changes(df, ["k"], o, "ip", "t").select("i", "prev_ip", "_prev_t").collect())
+        sv = sorted(tuple(r) for r in PT.value_changes(df, ["k"], o, "ip", "t", seg_ms).select("i", "prev_ip", "_prev_t").collect())
+        assert sv == pv
