@@ -298,7 +298,7 @@ SELECT sensor_mac, window_no, max(temp) AS max_temp FROM p GROUP BY 1, 2 HAVING
 def temperature_breaches(spark: SparkSession, tables_dir: str, threshold: float = 40.0, within_s: int = 180) -> DataFrame:
     """Breaches (>= threshold) closing at least one three-breach combination, with the count."""
     b = valid_readings(spark, tables_dir).where(F.col("temp") >= threshold)
-    out = PT.breach_combinations(b, ["sensor_mac"], sensor_order(), F.unix_millis("ts"), within_s * 1000)
+    out = PT.breach_combinations(b, ["sensor_mac"], sensor_order(), F.unix_millis("ts"), within_s * 1000, PT.SEGMENT_MS)
     return out.where(F.col("matches") > 0).select(
         "sensor_mac", F.col("ts").alias("reading_time"), F.col("temp").alias("temperature"), "matches"
     )

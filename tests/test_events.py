@@ -128,3 +128,20 @@ def test_segmented_lags_equal_plain(spark):
         pv = sorted(tuple(r) for r in PT.value_changes(df, ["k"], o, "ip", "t").select("i", "prev_ip", "_prev_t").collect())
         sv = sorted(tuple(r) for r in PT.value_changes(df, ["k"], o, "ip", "t", seg_ms).select("i", "prev_ip", "_prev_t").collect())
         assert sv == pv
+
+
+def test_segmented_breaches_equal_plain(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows = [("s0" if rnd.random() < 0.7 else "s1", rnd.randint(0, 2000) * 1000, float(rnd.randint(40, 45))) for _ in range(300)]
+    df = spark.createDataFrame(rows, "sensor_mac string, t long, temp double")
+    o = [F.col("t"), F.col("temp")]
+
+    def counts(seg):
+        out = PT.breach_combinations(df, ["sensor_mac"], o, F.col("t"), 180_000, seg)
+        return sorted((r["sensor_mac"], r["t"], r["temp"], r["matches"]) for r in out.collect())
+
+    plain = counts(None)
+    assert counts(200_000) == plain
+    assert counts(1_000) == plain
