@@ -194,8 +194,10 @@ def order_halves_pairing(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(None).cast("string").alias("product_id"), F.lit(None).cast("double").alias("price"), "address",
     )
     events = left.unionByName(right)
-    order = [F.col("at").asc_nulls_last(), F.col("side"), F.col("item_no"), F.col("address")]
-    pairs = PT.pair_alternating(events, "order_id", order, "side")
+    # arrival time in ms, unknown times last
+    events = events.withColumn("_ms", F.coalesce(F.unix_millis("at"), F.lit(2**63 - 1)))
+    order = [F.col("_ms"), F.col("side"), F.col("item_no"), F.col("address")]
+    pairs = PT.pair_alternating(events, "order_id", order, "side", time_col="_ms")
     l_first = F.col("_prev_side") == 0
     return pairs.select(
         "order_id",

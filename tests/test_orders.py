@@ -63,3 +63,26 @@ def test_pairing_matches_replay(spark, folder):
     want = _replay_pairs(rows)
     got = sorted(((r["order_id"], r["item_no"], r["ship_time"]) for r in P.order_halves_pairing(spark, d).collect()), key=repr)
     assert got == want
+
+
+def test_segmented_pairing_equals_plain(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from tessera.operators import patterns as PT
+
+    rnd = random.Random(3)
+    rows = [("hot" if rnd.random() < 0.8 else f"o{rnd.randint(0, 3)}", rnd.randint(0, 40), rnd.randint(0, 1), i) for i in range(300)]
+    df = spark.createDataFrame(rows, "order_id string, t long, side int, n long")
+    o = [F.col("t"), F.col("side"), F.col("n")]
+
+    def pairs(seg):
+        if seg is None:
+            out = PT.pair_alternating(df, "order_id", o, "side")
+        else:
+            out = PT.pair_alternating(df, "order_id", o, "side", time_col="t", segment_ms=seg)
+        return sorted((r["order_id"], r["_prev_n"], r["n"]) for r in out.collect())
+
+    plain = pairs(None)
+    assert plain and pairs(3) == plain and pairs(17) == plain
