@@ -103,3 +103,80 @@ def ordered_running(stream: DataFrame, kind: str, key: str, time_col: str, tie_c
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
+
+
+_SESSION_STATE = "buffer string, acc string"
+
+
+def _session_processor(key: str, time_col: str, tie_col: str, seed_col: str, idle_ms: int):
+    def process(key_tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            buffer_json, acc_json = state.get
+            buffer, acc = json.loads(buffer_json), json.loads(acc_json)
+        else:
+            buffer, acc = [], {}
+        if not state.hasTimedOut:
+            for chunk in chunks:
+                buffer.extend(
+                    [int(t), int(i), int(s)] for t, i, s in zip(chunk[time_col], chunk[tie_col], chunk[seed_col])
+                )
+        watermark = state.getCurrentWatermarkMs()
+        buffer.sort()
+        ready = [r for r in buffer if r[0] <= watermark]
+        keep = [r for r in buffer if r[0] > watermark]
+        ids, lasts, counts = [], [], []
+        for t, i, seed in ready:
+            last = acc.get("last")
+            if last is None or t - last > idle_ms:
+                acc["sessions"] = acc.get("sessions", 0) + 1
+                acc["n"] = 1 + (seed if acc["sessions"] == 1 else 0)
+            else:
+                acc["n"] += 1
+            acc["last"] = t
+            ids.append(i)
+            lasts.append(t)
+            counts.append(acc["n"])
+        last = acc.get("last")
+        if not keep and last is not None and watermark > last + idle_ms:
+            # idle: forget the count, keep only how many sessions the key had
+            acc = {"sessions": acc.get("sessions", 0)}
+        state.update((json.dumps(keep), json.dumps(acc)))
+        if keep:
+            state.setTimeoutTimestamp(keep[0][0] + 1)
+        elif acc.get("last") is not None:
+            state.setTimeoutTimestamp(acc["last"] + idle_ms + 1)
+        if ids:
+            yield pd.DataFrame({key: [key_tuple[0]] * len(ids), tie_col: ids, "last_ms": lasts, "count": counts})
+
+    return process
+
+
+def expiring_sessions(stream: DataFrame, seed: DataFrame, key: str, time_col: str, tie_col: str, idle_ms: int,
+                      delay: str) -> DataFrame:
+    """Running count per key that restarts after ``idle_ms`` without events (in event
+    time), seeded from ``seed(key, count)`` for the key's first session only.
+
+    One output row per event: the key's ``count`` and ``last_ms`` after it.  The live
+    snapshot at any point is the latest row per key whose ``last_ms`` is within
+    ``idle_ms`` of the newest event.  An idle key's state shrinks to its session count.
+    """
+    seeded = stream.join(F.broadcast(seed.select(key, F.col("count").alias("_seed"))), key, "left").select(
+        key, time_col, tie_col, F.coalesce(F.col("_seed"), F.lit(0)).cast("long").alias("_seed"),
+        F.timestamp_millis(time_col).alias("_event_time"),
+    )
+    return seeded.withWatermark("_event_time", delay).groupBy(key).applyInPandasWithState(
+        _session_processor(key, time_col, tie_col, "_seed", idle_ms),
+        f"{key} string, {tie_col} long, last_ms long, count long",
+        _SESSION_STATE,
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+
+
+def live_snapshot(updates: DataFrame, key: str, tie_col: str, idle_ms: int) -> DataFrame:
+    """Keys still live at the newest event: each key's latest count if its last event
+    is within ``idle_ms`` of the newest one."""
+    end = updates.agg(F.max("last_ms").alias("m")).first()["m"]
+    latest = updates.groupBy(key).agg(F.max_by(F.struct("last_ms", "count"), F.struct("last_ms", tie_col)).alias("_r"))
+    live = latest.where(F.col("_r.last_ms") >= F.lit(end) - F.lit(idle_ms))
+    return live.select(key, F.col("_r.count").cast("bigint").alias("count"))
