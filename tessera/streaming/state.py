@@ -180,3 +180,65 @@ def live_snapshot(updates: DataFrame, key: str, tie_col: str, idle_ms: int) -> D
     latest = updates.groupBy(key).agg(F.max_by(F.struct("last_ms", "count"), F.struct("last_ms", tie_col)).alias("_r"))
     live = latest.where(F.col("_r.last_ms") >= F.lit(end) - F.lit(idle_ms))
     return live.select(key, F.col("_r.count").cast("bigint").alias("count"))
+
+
+_WINDOW_AGGS = ("max", "avg", "ids")
+
+
+def _count_window_processor(key: str, time_col: str, tie_col: str, value_col: str, n: int, agg: str):
+    def process(key_tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            buffer_json, acc_json = state.get
+            buffer, acc = json.loads(buffer_json), json.loads(acc_json)
+        else:
+            buffer, acc = [], {"window": 0, "open": []}
+        if not state.hasTimedOut:
+            for chunk in chunks:
+                buffer.extend(
+                    [int(t), int(i), float(v)] for t, i, v in zip(chunk[time_col], chunk[tie_col], chunk[value_col])
+                )
+        watermark = state.getCurrentWatermarkMs()
+        buffer.sort()
+        ready = [r for r in buffer if r[0] <= watermark]
+        keep = [r for r in buffer if r[0] > watermark]
+        windows, values = [], []
+        for _, i, v in ready:
+            acc["open"].append([i, v])
+            if len(acc["open"]) == n:
+                vals = [x[1] for x in acc["open"]]
+                if agg == "max":
+                    out = max(vals)
+                elif agg == "avg":
+                    out = sum(vals) / n
+                else:
+                    out = json.dumps([x[0] for x in acc["open"]])
+                windows.append(acc["window"])
+                values.append(out)
+                acc = {"window": acc["window"] + 1, "open": []}
+        state.update((json.dumps(keep), json.dumps(acc)))
+        if keep:
+            state.setTimeoutTimestamp(keep[0][0] + 1)
+        if windows:
+            yield pd.DataFrame({key: [key_tuple[0]] * len(windows), "window_no": windows, "value": values})
+
+    return process
+
+
+def ordered_count_windows(stream: DataFrame, key: str, time_col: str, tie_col: str, value_col: str, n: int,
+                          agg: str, delay: str) -> DataFrame:
+    """Tumbling windows of ``n`` consecutive rows per key in ``(time_col, tie_col)`` order,
+    emitted once full: ``max`` or ``avg`` of ``value_col``, or ``ids`` (the tie-break
+    values in order, as a JSON list).  Only the open window and unreleased rows are
+    kept in state; an incomplete tail emits nothing."""
+    if agg not in _WINDOW_AGGS:
+        raise ValueError(f"agg is one of {_WINDOW_AGGS}")
+    value_type = "string" if agg == "ids" else "double"
+    rows = stream.select(key, time_col, tie_col, F.col(value_col).cast("double").alias(value_col),
+                         F.timestamp_millis(time_col).alias("_event_time"))
+    return rows.withWatermark("_event_time", delay).groupBy(key).applyInPandasWithState(
+        _count_window_processor(key, time_col, tie_col, value_col, n, agg),
+        f"{key} string, window_no long, value {value_type}",
+        _STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )

@@ -78,3 +78,32 @@ def test_ordered_keyed_state_equals_batch(spark, tmp_path):
             want_df = PT.running_concat(batch_rows, ["user_name"], order, "amount", "v")
         want = {r["event_id"]: r["v"] for r in want_df.collect()}
         assert got == want, kind
+
+
+def test_ordered_count_windows_equal_batch(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tessera.operators import patterns as PT
+    from tessera.streaming.core import run_available, stream_parquet
+    from tessera.streaming.state import ordered_count_windows
+
+    schema = "user_name string, event_ms long, event_id long, amount double"
+    arrivals = [
+        [("a", 1000, 1, 3.0), ("a", 3000, 2, 5.0), ("b", 2000, 3, 20.0), ("a", 4000, 8, -1.0)],
+        [("a", 2000, 4, 7.0), ("b", 5000, 5, 13.5), ("a", 3000, 6, 1.0), ("b", 6000, 9, 2.0)],
+        [("~end", 4_000_000_000_000, 7, 0.0)],
+    ]
+    data = spark.createDataFrame([r for rows in arrivals[:2] for r in rows], schema)
+    order = [F.col("event_ms"), F.col("event_id")]
+    for agg, n in (("max", 2), ("avg", 3)):
+        src, out, ckpt = (str(tmp_path / f"{p}-{agg}") for p in ("src", "out", "ckpt"))
+        for rows in arrivals:
+            spark.createDataFrame(rows, schema).write.mode("append").parquet(src)
+            s = ordered_count_windows(stream_parquet(spark, src, schema=data.schema), "user_name", "event_ms",
+                                      "event_id", "amount", n, agg, "10 seconds")
+            run_available(s.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+                          .trigger(availableNow=True).start())
+        got = sorted((r["user_name"], r["window_no"], r["value"]) for r in spark.read.parquet(out).collect())
+        f = F.max("amount") if agg == "max" else F.avg("amount")
+        want = sorted(tuple(r) for r in PT.count_windows(data, ["user_name"], order, n, [f.alias("v")]).collect())
+        assert got == want, agg
