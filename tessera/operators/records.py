@@ -213,3 +213,19 @@ def phone_digits(phone: Column) -> Column:
     """ASCII digits of a phone number, without a leading country code 86 on 13 digits."""
     d = F.regexp_replace(phone, "[^0-9]", "")
     return F.when((F.length(d) == 13) & d.startswith("86"), F.substring(d, 3, 11)).otherwise(d)
+
+
+def mask_fields(df: DataFrame, hash_cols: Sequence[str] = (), drop_cols: Sequence[str] = ()) -> DataFrame:
+    """Replace ``hash_cols`` with their MD5 hex digests (``<col>_md5``) and remove
+    ``drop_cols``; a column named in both is hashed.  No clear value is kept.
+
+    An unsalted digest of a guessable value such as a phone number can be reversed by
+    enumeration: use it to join masked data, not to protect it.
+    """
+    out = []
+    for c in df.columns:
+        if c in hash_cols:
+            out.append(F.md5(F.col(c).cast("string")).alias(f"{c}_md5"))
+        elif c not in drop_cols:
+            out.append(F.col(c))
+    return df.select(*out)

@@ -179,3 +179,12 @@ def tagged_join(lines: DataFrame, is_right: Column, left_key: Column, right_key:
     lhs = tagged.where(~F.col("_right")).select("key", F.col("_line").alias("left_line"))
     rhs = tagged.where(F.col("_right")).select("key", F.col("_line").alias("right_line"))
     return outer_join(lhs, rhs, "key", "full")
+
+
+def run_sql(spark, query: str, **views: DataFrame) -> DataFrame:
+    """Run SQL in which ``{name}`` refers to the DataFrame passed as ``name``.
+
+    The frames are bound to the statement only, so nothing is registered in the
+    session catalog and concurrent jobs cannot clash on view names.
+    """
+    return spark.sql(query, **views)

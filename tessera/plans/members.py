@@ -13,7 +13,7 @@ from tessera.operators import aggregates as A
 from tessera.operators import geo as G
 from tessera.operators import relational as REL
 from tessera.operators import search as S
-from tessera.operators.records import phone_digits
+from tessera.operators.records import mask_fields, phone_digits
 from tessera.operators.udf import map_partitions, phone_digits_batch, register_sql_function
 from tessera.session import fresh_dir
 from tessera.sources.ingest import ingest_incremental
@@ -35,8 +35,8 @@ def member_masking(spark: SparkSession, tables_dir: str) -> DataFrame:
     An unsalted digest of a phone number can be reversed by enumerating numbers; use it
     to join masked data, not to protect it.
     """
-    m = _members(spark, tables_dir)
-    return m.select("member_id", F.md5(F.col("phone")).alias("phone_md5"), "gender", "age", "city")
+    m = _members(spark, tables_dir).select("member_id", "phone", "gender", "age", "hobby", "city")
+    return mask_fields(m, hash_cols=["phone"], drop_cols=["hobby"])
 
 
 MEMBER_MASKING_SQL = "SELECT member_id, md5(phone) AS phone_md5, gender, age, city FROM members"
@@ -63,7 +63,7 @@ GROUP BY age
 
 def member_sql_age_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members older than 30 counted per age, in SQL over a bound view with a subquery."""
-    return spark.sql(AGE_COUNTS_QUERY, members=_members(spark, tables_dir))
+    return REL.run_sql(spark, AGE_COUNTS_QUERY, members=_members(spark, tables_dir))
 
 
 MEMBER_SQL_AGE_COUNTS_SQL = "SELECT age, count(*) AS members FROM (SELECT age FROM members WHERE age > 30) GROUP BY age"

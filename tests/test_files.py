@@ -7,6 +7,7 @@ import tempfile
 
 from tessera.plans import records as P
 from tessera.sources import files as FS
+from tessera.sources import text as TX
 
 from conftest import assert_same_rows, duck, tables_dir
 
@@ -56,3 +57,17 @@ def test_file_lines_and_compaction(spark):
     dst = _new_dir()
     assert FS.compact_files(spark, src, dst, 1 << 20, key_cols=("file",)) == 1
     assert spark.read.parquet(dst).count() == 4
+
+
+def test_read_delimited_and_key_value(spark):
+    src = _new_dir()
+    os.makedirs(src)
+    with open(os.path.join(src, "a.txt"), "w") as f:
+        f.write("13500000000\tx\t12\t3.5\t\t\n1\t2\n\n")
+    got = TX.read_delimited(spark, src, "\t", "phone string, n int, v double", [0, 2, 3]).collect()
+    assert sorted(tuple(r) for r in got) == sorted([("13500000000", 12, 3.5), ("1", None, None), ("", None, None)])
+    with open(os.path.join(src, "a.txt"), "w") as f:
+        f.write("k1@|@v1@|@x\nnosep\n@|@lead\n")
+    kv = sorted(tuple(r) for r in TX.read_key_value(spark, src, "@|@").collect())
+    assert kv == [("", "lead"), ("k1", "v1@|@x"), ("nosep", "")]
+
