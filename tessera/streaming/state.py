@@ -242,3 +242,73 @@ def ordered_count_windows(stream: DataFrame, key: str, time_col: str, tie_col: s
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
+
+
+def _timeout_processor(key: str, time_col: str, status_col: str, price_col: str, within_ms: int,
+                       start_status: int, end_status: int):
+    def process(key_tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            buffer_json, acc_json = state.get
+            buffer, acc = json.loads(buffer_json), json.loads(acc_json)
+        else:
+            buffer, acc = [], {}
+        if not state.hasTimedOut:
+            for chunk in chunks:
+                for t, s, p in zip(chunk[time_col], chunk[status_col], chunk[price_col]):
+                    price = None if pd.isna(p) else float(p)
+                    buffer.append([int(t), int(s), price])
+        watermark = state.getCurrentWatermarkMs()
+        # time order; at equal times the lower price first, an unknown price before any
+        buffer.sort(key=lambda r: (r[0], r[1], r[2] is not None, r[2] if r[2] is not None else 0.0))
+        ready = [r for r in buffer if r[0] <= watermark]
+        keep = [r for r in buffer if r[0] > watermark]
+        rows = []
+        for t, s, p in ready:
+            if acc.get("done"):
+                break
+            if "created" not in acc:
+                if s == start_status:
+                    acc = {"created": t, "price": p}
+            elif s == end_status and acc["created"] <= t < acc["created"] + within_ms:
+                rows.append(("paid", acc["created"], t, acc["price"]))
+                acc = {"done": True}
+        if "created" in acc and not acc.get("done") and watermark >= acc["created"] + within_ms and not [
+            r for r in keep if r[0] < acc["created"] + within_ms
+        ]:
+            rows.append(("timeout", acc["created"], None, acc["price"]))
+            acc = {"done": True}
+        if acc.get("done"):
+            keep = []
+        state.update((json.dumps(keep), json.dumps(acc)))
+        pending = [r[0] + 1 for r in keep]
+        if "created" in acc and not acc.get("done"):
+            pending.append(acc["created"] + within_ms)
+        if pending:
+            state.setTimeoutTimestamp(min(pending))
+        if rows:
+            yield pd.DataFrame({
+                key: [key_tuple[0]] * len(rows),
+                "outcome": [r[0] for r in rows],
+                "create_ms": [r[1] for r in rows],
+                "pay_ms": pd.array([r[2] for r in rows], dtype="Int64"),
+                "price": [r[3] for r in rows],
+            })
+
+    return process
+
+
+def follow_up_timeouts(stream: DataFrame, key: str, time_col: str, status_col: str, price_col: str,
+                       within_ms: int, delay: str, start_status: int = 1, end_status: int = 2) -> DataFrame:
+    """Per key: the first start event opens a window of ``within_ms``; the first end event
+    inside it emits ``paid``, and the watermark passing the window's end without one
+    emits ``timeout`` (an event-time timer).  Events are taken in event-time order, so
+    late arrivals within the watermark delay are placed correctly; a decided key keeps
+    only a done flag."""
+    rows = stream.select(key, time_col, status_col, price_col, F.timestamp_millis(time_col).alias("_event_time"))
+    return rows.withWatermark("_event_time", delay).groupBy(key).applyInPandasWithState(
+        _timeout_processor(key, time_col, status_col, price_col, within_ms, start_status, end_status),
+        f"{key} string, outcome string, create_ms long, pay_ms long, price double",
+        _STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
