@@ -14,7 +14,7 @@ accumulator, both kept as small JSON texts.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from decimal import Decimal
 
 import pandas as pd
@@ -312,3 +312,59 @@ def follow_up_timeouts(stream: DataFrame, key: str, time_col: str, status_col: s
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
+
+
+def _pairing_processor(key: str, time_col: str, side_col: str, tie_cols: Sequence[str], payload_col: str):
+    def process(key_tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            buffer_json, acc_json = state.get
+            buffer, waiting = json.loads(buffer_json), json.loads(acc_json)
+        else:
+            buffer, waiting = [], None
+        if not state.hasTimedOut:
+            for chunk in chunks:
+                ties = [chunk[c] for c in tie_cols]
+                for j, (t, s, p) in enumerate(zip(chunk[time_col], chunk[side_col], chunk[payload_col])):
+                    # nulls first, then the value in its own type (numbers compare as numbers)
+                    tie = [[0, 0] if pd.isna(col.iloc[j]) else [1, col.iloc[j].item() if hasattr(col.iloc[j], "item") else col.iloc[j]]
+                           for col in ties]
+                    buffer.append([int(t), int(s), tie, p])
+        watermark = state.getCurrentWatermarkMs()
+        buffer.sort(key=lambda r: (r[0], r[1], r[2]))
+        ready = [r for r in buffer if r[0] <= watermark]
+        keep = [r for r in buffer if r[0] > watermark]
+        lefts, rights = [], []
+        for _, side, _, payload in ready:
+            if waiting is not None and waiting[0] != side:
+                pair = (waiting[1], payload) if waiting[0] == 0 else (payload, waiting[1])
+                lefts.append(pair[0])
+                rights.append(pair[1])
+                waiting = None
+            else:
+                waiting = [side, payload]
+        state.update((json.dumps(keep), json.dumps(waiting)))
+        if keep:
+            state.setTimeoutTimestamp(keep[0][0] + 1)
+        if lefts:
+            yield pd.DataFrame({key: [key_tuple[0]] * len(lefts), "left": lefts, "right": rights})
+
+    return process
+
+
+def pair_streams(stream: DataFrame, key: str, time_col: str, side_col: str, tie_cols: Sequence[str],
+                 payload_cols: Sequence[str], delay: str) -> DataFrame:
+    """One-to-one pairing of two interleaved sides (``side_col`` 0 and 1) per key, in
+    ``(time_col, side, tie_cols)`` order: an arrival pairs with the other side's waiting
+    record, clearing it, or waits, replacing its own side's.  At most one waiting record
+    is kept per key.  Each pair is emitted as JSON texts ``left`` and ``right`` of the
+    ``payload_cols``; read them back with ``from_json``."""
+    payload = F.to_json(F.struct(*payload_cols))
+    rows = stream.select(key, time_col, side_col, *tie_cols, payload.alias("_payload"),
+                         F.timestamp_millis(time_col).alias("_event_time"))
+    return rows.withWatermark("_event_time", delay).groupBy(key).applyInPandasWithState(
+        _pairing_processor(key, time_col, side_col, list(tie_cols), "_payload"),
+        f"{key} string, left string, right string",
+        _STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
