@@ -368,3 +368,48 @@ def pair_streams(stream: DataFrame, key: str, time_col: str, side_col: str, tie_
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
+
+
+def _lag_processor(key: str, time_col: str, tie_col: str, payload_col: str, k: int):
+    def process(key_tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            buffer_json, acc_json = state.get
+            buffer, recent = json.loads(buffer_json), json.loads(acc_json)
+        else:
+            buffer, recent = [], []
+        if not state.hasTimedOut:
+            for chunk in chunks:
+                buffer.extend([int(t), int(i), p] for t, i, p in zip(chunk[time_col], chunk[tie_col], chunk[payload_col]))
+        watermark = state.getCurrentWatermarkMs()
+        buffer.sort(key=lambda r: (r[0], r[1]))
+        ready = [r for r in buffer if r[0] <= watermark]
+        keep = [r for r in buffer if r[0] > watermark]
+        ids, times, prevs = [], [], []
+        for t, i, p in ready:
+            ids.append(i)
+            times.append(t)
+            prevs.append("[" + ",".join(recent) + "]")
+            recent = (recent + [p])[-k:]
+        state.update((json.dumps(keep), json.dumps(recent)))
+        if keep:
+            state.setTimeoutTimestamp(keep[0][0] + 1)
+        if ids:
+            yield pd.DataFrame({key: [key_tuple[0]] * len(ids), tie_col: ids, time_col: times, "previous": prevs})
+
+    return process
+
+
+def ordered_lags(stream: DataFrame, key: str, time_col: str, tie_col: str, payload_cols: Sequence[str], k: int,
+                 delay: str) -> DataFrame:
+    """Every row of a key with up to ``k`` previous rows of the same key (oldest first),
+    in ``(time_col, tie_col)`` order, as ``previous``: a JSON array of the
+    ``payload_cols`` structs.  Only the last ``k`` released rows stay in state."""
+    payload = F.to_json(F.struct(*payload_cols))
+    rows = stream.select(key, time_col, tie_col, payload.alias("_payload"), F.timestamp_millis(time_col).alias("_event_time"))
+    return rows.withWatermark("_event_time", delay).groupBy(key).applyInPandasWithState(
+        _lag_processor(key, time_col, tie_col, "_payload", k),
+        f"{key} string, {tie_col} long, {time_col} long, previous string",
+        _STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
