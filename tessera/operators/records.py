@@ -110,16 +110,35 @@ def clean_videos(lines: DataFrame) -> DataFrame:
 RATING_SCHEMA = "movie string, rate string, timeStamp string, uid string"
 
 
+_JSON_NUMBER = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+
+
+def json_text_field(line: Column, parsed: Column, key: str) -> Column:
+    """A top-level field of a JSON object as text: strings as their text, numbers as
+    written in the line (``4.50`` stays ``4.50``), other values as JSON.
+
+    The struct parse decides validity and the value; a number's own text is taken from
+    the line when it denotes the same number, since the parser re-renders decimals.
+    """
+    raw = F.regexp_extract(line, '"' + key + r'"\s*:\s*' + _JSON_NUMBER + r"\s*[,}]", 1)
+    same = (raw != "") & (raw.try_cast("double") == parsed[key].try_cast("double"))
+    return F.when(F.coalesce(same, F.lit(False)), raw).otherwise(parsed[key])
+
+
 def parse_ratings(lines: DataFrame) -> DataFrame:
     """Movie-rating JSON objects to four text columns; anything else gives nulls."""
-    r = F.from_json(F.col("line"), RATING_SCHEMA, {"mode": "PERMISSIVE"})
+    line = F.col("line")
+    # the parser stops after the first value; text after the closing brace is invalid
+    whole_object = F.trim(line, F.lit(" \t\r\n")).rlike(r"(?s)^\{.*\}$")
+    parsed = F.from_json(line, RATING_SCHEMA, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
+    r = F.when(whole_object, parsed)
     return lines.select(
         "path",
         "line_no",
-        r["movie"].alias("movie"),
-        r["rate"].alias("rate"),
-        r["timeStamp"].alias("time_stamp"),
-        r["uid"].alias("uid"),
+        json_text_field(line, r, "movie").alias("movie"),
+        json_text_field(line, r, "rate").alias("rate"),
+        json_text_field(line, r, "timeStamp").alias("time_stamp"),
+        json_text_field(line, r, "uid").alias("uid"),
     )
 
 

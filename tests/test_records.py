@@ -49,6 +49,9 @@ def test_ratings_json(spark):
         ("p", 3, '{"movie":"1","rate"'),
         ("p", 4, "null"),
         ("p", 5, '{"Movie":"x","uid":null}'),
+        ("p", 6, '{"rate": 4.50, "movie": 12, "timeStamp": 1e3, "uid": "7"}'),
+        ("p", 7, '{"movie":"a"} trailing'),
+        ("p", 8, '{"uid":{"rate":1.50},"rate":"x"}'),
     ]
     df = spark.createDataFrame(rows, "path string, line_no long, line string")
     got = {r["line_no"]: tuple(r)[2:] for r in R.parse_ratings(df).collect()}
@@ -57,6 +60,9 @@ def test_ratings_json(spark):
     assert got[3] == (None, None, None, None)
     assert got[4] == (None, None, None, None)
     assert got[5] == (None, None, None, None)
+    assert got[6] == ("12", "4.50", "1e3", "7")
+    assert got[7] == (None, None, None, None)
+    assert got[8][1] == "x"
 
 
 def test_flow_counter_limits(spark):
