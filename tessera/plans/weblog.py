@@ -168,11 +168,20 @@ def approx_daily_unique_visitors(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def access_log_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store parsed requests partitioned by day then server; read the folder back."""
+    """Store parsed requests partitioned by day then server; read the folder back.
+
+    The read names its schema, so partition values keep their types (a server called
+    ``01`` stays text) and a filter on ``day`` or ``server`` prunes folders.
+    """
     path = fresh_dir(spark, "requests_by_day")
     W.write_requests_partitioned(_parsed(spark, tables_dir), path)
-    back = spark.read.parquet(path)
-    return back.select("server", "log_file", "line_no", F.col("day").cast("date"), "response_code", "content_size")
+    back = spark.read.schema(PARTITIONED_REQUESTS_SCHEMA).parquet(path)
+    return back.select("server", "log_file", "line_no", "day", "response_code", "content_size")
+
+
+PARTITIONED_REQUESTS_SCHEMA = (
+    "log_file string, line_no bigint, response_code int, content_size bigint, day date, server string"
+)
 
 
 ACCESS_LOG_PARTITIONED_WRITE_SQL = (

@@ -83,3 +83,11 @@ def test_python_runs_only_where_expected(spark):
         assert "ArrowEvalPython" not in p and "BatchEvalPython" not in p and "FlatMapGroupsInPandas" not in p
     assert "FlatMapGroupsInPandas" in plan(cells.current(spark, d))
     assert "ArrowEvalPython" in plan(members.document_fuzzy_query(spark, d))
+
+
+def test_partitioned_requests_prune_by_day(spark):
+    from pyspark.sql import functions as F
+
+    df = weblog.access_log_partitioned_write(spark, tables_dir("sf0.001")).where(F.col("day") == "2024-03-02")
+    p = plan(df)
+    assert re.search(r"PartitionFilters: \[[^\]]*day", p)
