@@ -107,3 +107,39 @@ def test_ordered_count_windows_equal_batch(spark, tmp_path):
         f = F.max("amount") if agg == "max" else F.avg("amount")
         want = sorted(tuple(r) for r in PT.count_windows(data, ["user_name"], order, n, [f.alias("v")]).collect())
         assert got == want, agg
+
+
+def _replay_one_per_file(spark, rows, schema, folder):
+    """Write each row as its own file, in arrival order (one micro-batch per event)."""
+    import time
+
+    for r in rows:
+        spark.createDataFrame([r], schema).coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(0.01)
+
+
+def test_window_streams_follow_arrival_watermarks(spark, tmp_path):
+    from tessera.streaming import jobs as J
+    from tessera.streaming.core import stream_parquet
+
+    schema = "event_id long, user_name string, action string, event_ms long"
+    # the worked example: event times 13 s, 16 s, then 13 s again, arriving late
+    rows = [(1, "u", "a", 13_000), (2, "u", "a", 16_000), (3, "u", "a", 13_000)]
+    src = str(tmp_path / "src")
+    _replay_one_per_file(spark, rows, schema, src)
+    s = stream_parquet(spark, src, max_files=1, schema=spark.createDataFrame([], schema).schema)
+    out, ckpt = str(tmp_path / "w"), str(tmp_path / "wc")
+    J.window_counts_stream(s, "action", "event_ms", 10, 5, 10, out, ckpt)
+    got = {(r["window_start"].timestamp(), r["events"]) for r in J.read_window_counts(spark, out, "action").collect()}
+    assert got == {(5.0, 2), (10.0, 3), (15.0, 1)}
+
+    # late side output: a 3 s window that closed before the event arrived
+    rows = [(1, "u", "a", 20_000), (2, "u", "a", 35_000), (3, "u", "a", 21_000), (4, "u", "a", 30_000)]
+    src2 = str(tmp_path / "src2")
+    _replay_one_per_file(spark, rows, schema, src2)
+    s2 = stream_parquet(spark, src2, max_files=1, schema=spark.createDataFrame([], schema).schema)
+    out2, ckpt2 = str(tmp_path / "l"), str(tmp_path / "lc")
+    J.late_events_stream(s2, "event_ms", 3, 10, out2, ckpt2)
+    late = sorted(r["event_id"] for r in spark.read.parquet(f"{out2}/late").collect())
+    on_time = sorted(r["event_id"] for r in spark.read.parquet(f"{out2}/on_time").collect())
+    assert late == [3] and on_time == [1, 2, 4]
