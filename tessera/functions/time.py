@@ -26,10 +26,6 @@ def epoch_ms(ts: Column | str) -> Column:
     return F.unix_millis(_col(ts))
 
 
-def from_epoch_ms(ms: Column | str) -> Column:
-    return F.timestamp_millis(_col(ms))
-
-
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC."""
     days = F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int")

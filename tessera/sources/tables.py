@@ -10,10 +10,6 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
-
-
 def from_rows(spark: SparkSession, rows: list, schema: str) -> DataFrame:
     """A small literal table (seeds, lookups, parameter lists) with a DDL schema."""
     return spark.createDataFrame(rows, schema)

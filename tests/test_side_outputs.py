@@ -53,3 +53,47 @@ def test_word_count_counters_match_output(spark):
     c = feed.word_count_with_counters(spark, d, out)
     assert c["distinct_words"] == spark.read.parquet(out).count()
     assert c["tokens"] == spark.read.parquet(out).groupBy().sum("occurrences").first()[0]
+
+
+def test_flow_rejects_written(spark):
+    d = tables_dir("odd")
+    rejects = _dir("flow_rejects")
+    totals = records.flow_totals_with_rejects(spark, d, rejects)
+    rec = records.flow_records(spark, d)
+    assert spark.read.parquet(rejects).count() == rec.where("NOT usable").count()
+    assert totals.count() == records.flow_totals(spark, d).count()
+
+
+def test_late_events_split_every_event(spark):
+    from tessera.plans import events
+
+    d = tables_dir("odd")
+    late = events.late_event_side_output(spark, d).count()
+    on_time = events.late_event_main_output(spark, d).groupBy().sum("events").first()[0]
+    assert late + on_time == load(spark, d, "user_events").count()
+
+
+def test_text_stream_reads_landed_lines(spark):
+    from tessera.streaming.core import run_available, stream_text
+
+    src = _dir("text_src")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.log"), "w") as f:
+        f.write("one\ntwo\n")
+    out, ckpt = _dir("text_out"), _dir("text_ckpt")
+    q = stream_text(spark, src).writeStream.format("parquet").option("path", out).option(
+        "checkpointLocation", ckpt).trigger(availableNow=True).start()
+    run_available(q)
+    assert sorted(r["value"] for r in spark.read.parquet(out).collect()) == ["one", "two"]
+
+
+def test_delete_and_group_count(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.operators.aggregates import group_count
+    from tessera.operators.search import delete_documents
+
+    df = spark.createDataFrame([(1, 10), (2, None), (3, 20), (4, 10)], "id long, age int")
+    assert sorted(r["id"] for r in delete_documents(df, F.col("age") < 18).collect()) == [2, 3]
+    counts = sorted((tuple(r) for r in group_count(df, "age").collect()), key=repr)
+    assert counts == sorted([(10, 2), (None, 1), (20, 1)], key=repr)
