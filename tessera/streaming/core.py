@@ -38,11 +38,16 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int
     return stream_parquet(spark, tables_dir, f"{name}.parquet", max_files)
 
 
-def run_available(query: StreamingQuery, timeout_s: float | None = None) -> None:
-    """Wait for an ``availableNow`` run to finish and surface its failure, if any."""
+def run_available(query: StreamingQuery, timeout_s: float | None = None) -> list[int]:
+    """Wait for an ``availableNow`` run to finish and surface its failure, if any.
+
+    Returns the number of input rows of each micro-batch of the run (from the query's
+    progress reports), for checking rate caps.
+    """
     query.awaitTermination(timeout_s)
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+    return [int(p["numInputRows"]) for p in query.recentProgress]
 
 
 def batch_folder_writer(path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:

@@ -143,3 +143,19 @@ def test_window_streams_follow_arrival_watermarks(spark, tmp_path):
     late = sorted(r["event_id"] for r in spark.read.parquet(f"{out2}/late").collect())
     on_time = sorted(r["event_id"] for r in spark.read.parquet(f"{out2}/on_time").collect())
     assert late == [3] and on_time == [1, 2, 4]
+
+
+def test_mirror_writes_stream_equals_batch(spark, tmp_path):
+    from conftest import duck, tables_dir
+    from tessera.plans import cells as C
+    from tessera.streaming.core import stream_table
+    from tessera.streaming.jobs import mirror_writes_stream
+
+    d = tables_dir("odd")
+    out, ckpt = str(tmp_path / "m"), str(tmp_path / "mc")
+    mirror_writes_stream(stream_table(spark, d, "cell_log"), "f1:name", out, ckpt)
+    mirror = spark.read.parquet(out).where("target = 'mirror'").select("row_key", "ts", "seq", "value")
+    main = spark.read.parquet(out).where("target = 'main'")
+    want = duck(d).execute(C.CELLS_MIRROR_WRITES_SQL).fetchall()
+    assert sorted(tuple(r) for r in mirror.collect()) == sorted(want)
+    assert main.count() == duck(d).execute("SELECT count(DISTINCT seq) FROM cell_log").fetchall()[0][0]
