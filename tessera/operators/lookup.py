@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) shipped whole to every task; anything larger is joined by
-# shuffle, with adaptive execution splitting skewed keys.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest dimension (rows) that is broadcast on our own initiative.  Anything larger is
+# joined by shuffle; adaptive execution may still broadcast it when the measured
+# shuffle size turns out small, and splits skewed keys otherwise.
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
