@@ -159,3 +159,19 @@ def test_mirror_writes_stream_equals_batch(spark, tmp_path):
     want = duck(d).execute(C.CELLS_MIRROR_WRITES_SQL).fetchall()
     assert sorted(tuple(r) for r in mirror.collect()) == sorted(want)
     assert main.count() == duck(d).execute("SELECT count(DISTINCT seq) FROM cell_log").fetchall()[0][0]
+
+
+def test_replayed_batch_leaves_sinks_unchanged(spark, tmp_path):
+    from tessera.streaming.core import batch_folder_writer, latest_per_key
+
+    out = str(tmp_path / "t")
+    sink = batch_folder_writer(out)
+    b0 = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
+    b1 = spark.createDataFrame([("a", 3)], "k string, n long")
+    sink(b0, 0)
+    sink(b1, 1)
+    before = sorted(tuple(r) for r in latest_per_key(spark.read.parquet(out), ["k"]).collect())
+    sink(b1, 1)  # the same batch delivered again after a failure
+    after = sorted(tuple(r) for r in latest_per_key(spark.read.parquet(out), ["k"]).collect())
+    assert before == after == [("a", 3), ("b", 2)]
+    assert spark.read.parquet(out).count() == 3
