@@ -280,6 +280,16 @@ def geo_polygon(spark: SparkSession, tables_dir: str, vertices=POLYGON) -> DataF
     return m.where(G.in_polygon(F.col("lat"), F.col("lon"), vertices)).select("member_id", "lat", "lon")
 
 
+GEO_POLYGON_SQL = """
+SELECT member_id, lat, lon FROM members
+WHERE lat IS NOT NULL AND lon IS NOT NULL AND (
+  CASE WHEN (40.0519526142 > lat) <> (40.0503813013 > lat) AND lon < 116.4178513254 + (lat - 40.0519526142) * (-24.443181558598116) THEN 1 ELSE 0 END
+  + CASE WHEN (40.0503813013 > lat) <> (40.0385828363 > lat) AND lon < 116.4562592119 + (lat - 40.0503813013) * (0.8248992220598138) THEN 1 ELSE 0 END
+  + CASE WHEN (40.0385828363 > lat) <> (40.0519526142 > lat) AND lon < 116.4465266673 + (lat - 40.0385828363) * (-2.144788201756201) THEN 1 ELSE 0 END
+) % 2 = 1
+"""
+
+
 def geo_distance(spark: SparkSession, tables_dir: str, centre=CENTRE, radius_km: float = 200.0) -> DataFrame:
     m = _members(spark, tables_dir)
     return m.where(G.within_distance(F.col("lat"), F.col("lon"), centre, radius_km)).select(

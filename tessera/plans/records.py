@@ -275,3 +275,18 @@ def result_export_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RESULT_EXPORT_FORMATS_SQL = FLOW_TOTALS_SQL
+
+
+RATING_JSON_PARSE_SQL = r"""
+WITH r AS (
+  SELECT path, line_no, line,
+         CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS ok
+  FROM landed_lines WHERE starts_with(path, '/landing/ratings/')
+)
+SELECT path, line_no,
+  CASE WHEN ok THEN json_extract_string(line, '$.movie') END AS movie,
+  CASE WHEN ok THEN json_extract_string(line, '$.rate') END AS rate,
+  CASE WHEN ok THEN json_extract_string(line, '$.timeStamp') END AS time_stamp,
+  CASE WHEN ok THEN json_extract_string(line, '$.uid') END AS uid
+FROM r
+"""

@@ -128,3 +128,9 @@ def test_placement_laws(spark):
         assert [r["pos"] for r in rows] == list(range(1, len(rows) + 1))
         keys = [(-(r["age"] if r["age"] is not None else -10**9), r["member_id"]) for r in rows]
         assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_polygon_matches_sql(spark, folder):
+    d = tables_dir(folder)
+    assert_same_rows(P.geo_polygon(spark, d), duck(d), P.GEO_POLYGON_SQL)

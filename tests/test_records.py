@@ -80,3 +80,9 @@ def test_flow_counter_limits(spark):
     assert sorted(r["line_no"] for r in rec.where("usable").collect()) == [1, 2, 6]
     tot = R.flow_totals(rec).collect()[0]
     assert tot["up_flow"] == 1 + 2147483647 + 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_ratings_match_sql(spark, folder):
+    d = tables_dir(folder)
+    assert_same_rows(P.rating_json_parse(spark, d), duck(d), P.RATING_JSON_PARSE_SQL)
