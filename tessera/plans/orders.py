@@ -258,3 +258,45 @@ ITEM_PRODUCT_INNER_JOIN_SQL = (
     + """ SELECT i.order_id, i.item_no, i.product_id, p.name, i.price * i.quantity AS line_total
 FROM items i JOIN prod p ON i.product_id = p.product_id"""
 )
+
+
+ORDER_HALVES_PAIRING_SQL = """
+WITH items AS (SELECT DISTINCT ON (order_id, item_no) * FROM order_items),
+ships AS (SELECT DISTINCT * FROM order_events WHERE status = 4),
+ev AS (
+  SELECT order_id, coalesce(epoch_ms(added_at), 9223372036854775807) AS t_ms, 0 AS side, item_no, product_id, price,
+         CAST(NULL AS VARCHAR) AS address
+  FROM items
+  UNION ALL
+  SELECT order_id, coalesce(epoch_ms(try_strptime(event_time, '%Y-%m-%d %H:%M:%S')), 9223372036854775807), 1,
+         NULL, NULL, NULL, address
+  FROM ships
+),
+o AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY t_ms, side, item_no NULLS FIRST, address NULLS FIRST) AS i
+  FROM ev
+),
+b AS (
+  SELECT *, CASE WHEN lag(side) OVER (PARTITION BY order_id ORDER BY i) IS NULL
+                   OR lag(side) OVER (PARTITION BY order_id ORDER BY i) = side THEN 1 ELSE 0 END AS brk
+  FROM o
+),
+r AS (SELECT *, sum(brk) OVER (PARTITION BY order_id ORDER BY i ROWS UNBOUNDED PRECEDING) AS run FROM b),
+p AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id, run ORDER BY i) AS pos,
+         lag(side) OVER (PARTITION BY order_id, run ORDER BY i) AS p_side,
+         lag(item_no) OVER (PARTITION BY order_id, run ORDER BY i) AS p_item_no,
+         lag(product_id) OVER (PARTITION BY order_id, run ORDER BY i) AS p_product_id,
+         lag(price) OVER (PARTITION BY order_id, run ORDER BY i) AS p_price,
+         lag(t_ms) OVER (PARTITION BY order_id, run ORDER BY i) AS p_t_ms,
+         lag(address) OVER (PARTITION BY order_id, run ORDER BY i) AS p_address
+  FROM r
+)
+SELECT order_id,
+  CASE WHEN p_side = 0 THEN p_item_no ELSE item_no END AS item_no,
+  CASE WHEN p_side = 0 THEN p_product_id ELSE product_id END AS product_id,
+  CASE WHEN p_side = 0 THEN p_price ELSE price END AS price,
+  make_timestamp(CASE WHEN p_side = 0 THEN t_ms ELSE p_t_ms END * 1000) AS ship_time,
+  CASE WHEN p_side = 0 THEN address ELSE p_address END AS address
+FROM p WHERE pos % 2 = 0
+"""

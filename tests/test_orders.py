@@ -86,3 +86,9 @@ def test_segmented_pairing_equals_plain(spark):
 
     plain = pairs(None)
     assert plain and pairs(3) == plain and pairs(17) == plain
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_pairing_matches_sql(spark, folder):
+    d = tables_dir(folder)
+    assert_same_rows(P.order_halves_pairing(spark, d), duck(d), P.ORDER_HALVES_PAIRING_SQL)
