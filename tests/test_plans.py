@@ -91,3 +91,24 @@ def test_partitioned_requests_prune_by_day(spark):
     df = weblog.access_log_partitioned_write(spark, tables_dir("sf0.001")).where(F.col("day") == "2024-03-02")
     p = plan(df)
     assert re.search(r"PartitionFilters: \[[^\]]*day", p)
+
+
+def _below(p: str, upper: str, lower: str) -> bool:
+    """In a simple plan (root first), whether a ``lower`` node appears under the first ``upper`` node."""
+    i = p.find(upper)
+    return i >= 0 and p.find(lower, i) > i
+
+
+def test_addresses_are_counted_before_the_lookup(spark):
+    p = simple_plan(weblog.ip_location_visits(spark, tables_dir("sf0.001")))
+    # the join consumes one row per address, produced by a partial/final count
+    assert _below(p, "BroadcastHashJoin", "HashAggregate(keys=[addr")
+
+
+def test_feed_trims_posts_before_fan_out(spark):
+    from tessera.plans import feed
+
+    p = simple_plan(feed.feed_inbox_fanout(spark, tables_dir("sf0.001")))
+    join = p.find("Join")
+    assert join >= 0
+    assert "WindowGroupLimit" in p[join:] or "Filter (rank" in p[join:]
