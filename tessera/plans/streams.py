@@ -83,10 +83,12 @@ BLACKLIST = ["?", "!"]
 def blacklist_word_counts(spark: SparkSession, tables_dir: str, blacklist: Sequence[str] = tuple(BLACKLIST)) -> DataFrame:
     """Word counts of the post stream without blacklisted words."""
     out, ckpt = _dirs(spark, "blacklist_words")
+    # Posts can be an hour out of order; a day of delay keeps them all while bounding
+    # the state that remembers delivered action ids.
     posts = (
         stream_table(spark, tables_dir, "feed_actions")
         .where(F.col("action") == "post")
-        .withWatermark("ts", "1 hour")
+        .withWatermark("ts", "1 day")
         .dropDuplicatesWithinWatermark(["action_id"])
     )
     bl = spark.createDataFrame([(w,) for w in blacklist], "word string")
