@@ -17,6 +17,7 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current cells resolved from the mutation log (see ``cells_resolve``)."""
     return C.current_cells(_log(spark, tables_dir))
 
 
@@ -86,6 +87,7 @@ DEFAULT_KEYS = ["00000000000001", "00000000000003", "00000000000005", "000000000
 
 def cells_get_rows(spark: SparkSession, tables_dir: str, keys: Sequence[str] = DEFAULT_KEYS,
                    families: Sequence[str] = ("f1",), columns: Sequence[str] = ("f2:phone",)) -> DataFrame:
+    """Current cells of the given row keys, limited to whole families plus named columns."""
     return C.get_rows(current(spark, tables_dir), keys, families, columns)
 
 
@@ -97,6 +99,7 @@ CELLS_GET_ROWS_SQL = (
 
 
 def cells_scan_range(spark: SparkSession, tables_dir: str, start: str = "00000000000300", stop: str = "00000000000700") -> DataFrame:
+    """Current cells with ``start <= row_key < stop`` in code-point order."""
     return C.scan_range(current(spark, tables_dir), start, stop)
 
 
@@ -106,6 +109,7 @@ CELLS_SCAN_RANGE_SQL = (
 
 
 def cells_row_key_filter(spark: SparkSession, tables_dir: str, op: str = "<", operand: str = "00000000000300") -> DataFrame:
+    """Current cells of rows whose key compares to ``operand`` (or starts with it for ``prefix``)."""
     return current(spark, tables_dir).where(C.row_key_condition(op, operand))
 
 
@@ -113,6 +117,7 @@ CELLS_ROW_KEY_FILTER_SQL = "WITH RECURSIVE " + _RESOLVE_CTE + " SELECT * FROM cu
 
 
 def cells_substring_filter(spark: SparkSession, tables_dir: str, part: str = "value", substring: str = "ka") -> DataFrame:
+    """Current cells whose family, qualifier or value contains ``substring``, ignoring case."""
     return C.substring_filter(current(spark, tables_dir), part, substring)
 
 
@@ -124,6 +129,7 @@ DEFAULT_VALUE = "Rhorho"
 
 def cells_column_value_filter(spark: SparkSession, tables_dir: str, column: str = "f1:name",
                               value: str = DEFAULT_VALUE, keep_missing: bool = True) -> DataFrame:
+    """All current cells of rows whose ``column`` equals ``value`` (rows lacking it pass when ``keep_missing``)."""
     return C.column_value_filter(current(spark, tables_dir), column, value, keep_missing)
 
 
@@ -138,6 +144,7 @@ CELLS_COLUMN_VALUE_FILTER_SQL = (
 
 
 def cells_filter_all(spark: SparkSession, tables_dir: str, prefix: str = "0000000000", sex: str = "male") -> DataFrame:
+    """All current cells of rows whose key starts with ``prefix`` and whose f2:sex equals ``sex``."""
     cells = current(spark, tables_dir).where(F.col("row_key").startswith(prefix))
     is_sex = (F.col("family") == "f2") & (F.col("qualifier") == "sex") & (F.col("value") == sex)
     return C.rows_passing(cells, F.max(is_sex.cast("int")) == 1)
@@ -152,6 +159,7 @@ CELLS_FILTER_ALL_SQL = (
 
 
 def cells_page_rows(spark: SparkSession, tables_dir: str, page: int = 3, size: int = 2) -> DataFrame:
+    """Current cells of the rows on one page of the sorted row keys."""
     return C.page_rows(current(spark, tables_dir), page, size)
 
 
@@ -164,6 +172,7 @@ CELLS_PAGE_ROWS_SQL = (
 
 def cells_versions_ttl(spark: SparkSession, tables_dir: str, max_versions: int = 5, min_versions: int = 3,
                        ttl_ms: int = 30_000, as_of: int | None = None) -> DataFrame:
+    """Visible versions kept under retention: at most five, expired after the TTL, always the newest three."""
     return C.versions_with_retention(_log(spark, tables_dir), max_versions, min_versions, ttl_ms, as_of)
 
 
@@ -201,6 +210,7 @@ ROW_COLUMNS = {
 
 
 def cells_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per row key: typed profile columns plus the f2 values joined in qualifier order."""
     return C.to_rows(current(spark, tables_dir), ROW_COLUMNS, "f2")
 
 

@@ -18,6 +18,7 @@ def user_order() -> list[Column]:
 
 
 def user_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The login and click stream table."""
     return load(spark, tables_dir, "user_events")
 
 
@@ -31,6 +32,7 @@ _W = "PARTITION BY user_name ORDER BY event_ms, event_id"
 
 
 def running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's cumulative payment total at every payment, in event-time order."""
     out = PT.running_sum(payments(spark, tables_dir), ["user_name"], user_order(), "amount", "running_amount", "event_ms")
     return out.select("event_id", "user_name", "running_amount")
 
@@ -39,6 +41,7 @@ RUNNING_SUM_SQL = f"WITH {_PAY} SELECT event_id, user_name, sum(amount) OVER ({_
 
 
 def running_average(spark: SparkSession, tables_dir: str, min_count: int = 2) -> DataFrame:
+    """Each user's cumulative mean payment from the ``min_count``-th payment on."""
     out = PT.running_average(payments(spark, tables_dir), ["user_name"], user_order(), "amount", "running_avg", min_count, "event_ms")
     return out.select("event_id", "user_name", "running_avg")
 
@@ -50,11 +53,13 @@ RUNNING_AVERAGE_SQL = (
 
 
 def running_concat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's payment history so far as text (``Contains3.0and5.0``)."""
     out = PT.running_concat(payments(spark, tables_dir), ["user_name"], user_order(), "amount", "history")
     return out.select("event_id", "user_name", "history")
 
 
 def count_window_avg(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """Mean amount of every ``n`` consecutive payments per user; an incomplete tail emits nothing."""
     return PT.count_windows(payments(spark, tables_dir), ["user_name"], user_order(), n, [F.avg("amount").alias("avg_amount")],
                             time_col="event_ms")
 
@@ -83,6 +88,7 @@ SELECT user_name, batch_no, list(event_id ORDER BY event_ms, event_id) AS event_
 
 
 def login_bursts(spark: SparkSession, tables_dir: str, n: int = 3, within_ms: int = 30_000) -> DataFrame:
+    """Every ``n`` consecutive logins of a user spanning at most ``within_ms``."""
     logins = user_events(spark, tables_dir).where(F.col("action") == "login")
     runs = PT.consecutive_runs(logins, ["user_name"], user_order(), "event_ms", "event_id", n, within_ms, inclusive=True,
                                segment_ms=PT.SEGMENT_MS)
@@ -101,6 +107,7 @@ SELECT * FROM r WHERE first_ms IS NOT NULL AND last_ms - first_ms <= 30000
 
 
 def ip_change_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every event with the user's previous IP and whether it changed."""
     ch = PT.value_changes(user_events(spark, tables_dir), ["user_name"], user_order(), "ip", "event_ms", PT.SEGMENT_MS)
     changed = F.coalesce(F.col("prev_ip").isNotNull() & (F.col("prev_ip") != F.col("ip")), F.lit(False))
     return ch.select("event_id", "user_name", "ip", "prev_ip", changed.alias("changed"))
@@ -113,6 +120,7 @@ SELECT event_id, user_name, ip, prev_ip, coalesce(prev_ip IS NOT NULL AND prev_i
 
 
 def ip_change_within_window(spark: SparkSession, tables_dir: str, within_ms: int = 120_000) -> DataFrame:
+    """Events whose IP differs from the user's previous event less than ``within_ms`` earlier."""
     ch = PT.value_changes(user_events(spark, tables_dir), ["user_name"], user_order(), "ip", "event_ms", PT.SEGMENT_MS)
     gap = F.col("event_ms") - F.col("_prev_event_ms")
     out = ch.where((F.col("prev_ip") != F.col("ip")) & (gap < within_ms))
@@ -131,6 +139,7 @@ def _ts(ms: Column) -> Column:
 
 
 def sliding_window_counts(spark: SparkSession, tables_dir: str, size_s: int = 10, slide_s: int = 5) -> DataFrame:
+    """Event counts per URL over overlapping event-time windows, with the window bounds."""
     ev = user_events(spark, tables_dir)
     w = F.window(_ts(F.col("event_ms")), f"{size_s} seconds", f"{slide_s} seconds")
     out = ev.groupBy("url", w.alias("w")).agg(F.count(F.lit(1)).alias("events"))
@@ -266,6 +275,7 @@ v AS (
 
 
 def tumbling_window_sums(spark: SparkSession, tables_dir: str, size_s: int = 5) -> DataFrame:
+    """Per-sensor count and sum of valid temperatures in tumbling event-time windows."""
     r = valid_readings(spark, tables_dir)
     out = r.groupBy("sensor_mac", F.window("ts", f"{size_s} seconds").alias("w")).agg(
         F.count(F.lit(1)).alias("readings"), F.sum("temp").alias("temp_sum")
@@ -285,6 +295,7 @@ def sensor_order() -> list[Column]:
 
 
 def count_window_max(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """Maximum temperature of every ``n`` consecutive valid readings per sensor."""
     r = valid_readings(spark, tables_dir).withColumn("_ms", F.unix_millis("ts"))
     return PT.count_windows(r, ["sensor_mac"], sensor_order(), n, [F.max("temp").alias("max_temp")], time_col="_ms")
 

@@ -14,6 +14,7 @@ from tessera.sources.tables import load
 
 
 def actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed requests, once per ``action_id``."""
     return SO.dedupe_requests(load(spark, tables_dir, "feed_actions"))
 
 
@@ -51,6 +52,7 @@ FEED_FOLLOW_GRAPH_SQL = "WITH " + _EDGES_CTE + " SELECT follower, followee, sinc
 
 
 def feed_inbox_fanout(spark: SparkSession, tables_dir: str, cap: int = 1000) -> DataFrame:
+    """Every reader's inbox: the newest ``cap`` posts of each author they follow."""
     a = actions(spark, tables_dir)
     return SO.inbox(SO.follow_edges(a), SO.posts(a), cap)
 
@@ -62,6 +64,7 @@ FROM edges e JOIN ranked p ON p.author = e.followee WHERE p.rank <= 1000"""
 
 
 def feed_timeline(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` newest posts of every followed author per reader, ranked, with content."""
     a = actions(spark, tables_dir)
     return SO.timeline(SO.follow_edges(a), SO.posts(a), k)
 
@@ -73,6 +76,7 @@ FEED_TIMELINE_SQL = (
 
 
 def post_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post requests with their text."""
     return actions(spark, tables_dir).where(F.col("action") == "post").select("action_id", "content")
 
 

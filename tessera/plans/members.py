@@ -103,6 +103,7 @@ def member_phone_digits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def member_distinct_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct city values, compared exactly."""
     return _members(spark, tables_dir).select("city").distinct()
 
 
@@ -110,6 +111,7 @@ MEMBER_DISTINCT_CITIES_SQL = "SELECT DISTINCT city FROM members"
 
 
 def member_first_n(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` members with the smallest ids, with their names."""
     return REL.first_n(_members(spark, tables_dir).select("member_id", "name"), [F.col("member_id")], n)
 
 
@@ -117,6 +119,7 @@ MEMBER_FIRST_N_SQL = "SELECT member_id, name FROM members ORDER BY member_id LIM
 
 
 def member_paginate(spark: SparkSession, tables_dir: str, page: int = 2, size: int = 5) -> DataFrame:
+    """One page of members in id order, positions numbered from 1."""
     rows = REL.paginate(_members(spark, tables_dir).select("member_id"), [F.col("member_id")], page, size)
     return rows.select("position", "member_id")
 
@@ -131,21 +134,25 @@ WHERE position BETWEEN 6 AND 10
 
 
 def member_hash_partition(spark: SparkSession, tables_dir: str, n: int = 8) -> DataFrame:
+    """Members placed so that equal cities share one of ``n`` partitions."""
     m = _members(spark, tables_dir).select("member_id", "city")
     return REL.hash_partition(m, n, "city").select("member_id", "city", F.col("partition").cast("int"))
 
 
 def member_range_partition(spark: SparkSession, tables_dir: str, n: int = 4) -> DataFrame:
+    """Members placed in ``n`` partitions of ordered, disjoint age ranges."""
     m = _members(spark, tables_dir).select("member_id", "age")
     return REL.range_partition(m, n, F.col("age").asc_nulls_first()).select("member_id", "age", F.col("partition").cast("int"))
 
 
 def member_rebalance(spark: SparkSession, tables_dir: str, n: int = 8) -> DataFrame:
+    """Members over 30 spread evenly over ``n`` partitions."""
     m = _members(spark, tables_dir).where(F.col("age") > 30).select("member_id")
     return REL.rebalance(m, n).select("member_id", F.col("partition").cast("int"))
 
 
 def member_sorted_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members sorted inside each partition by age descending, then id, with positions."""
     m = _members(spark, tables_dir).select("member_id", "age")
     out = REL.sort_partitions(m, [F.col("age").desc_nulls_last(), F.col("member_id").asc()])
     return out.select("member_id", "age", F.col("partition").cast("int"), "pos")
@@ -155,6 +162,7 @@ TAG_ORDER = ["minor", "senior", "no_phone", "even", "odd"]
 
 
 def member_tags() -> list:
+    """The tagging rules, in output order."""
     return [
         ("minor", F.col("age") < 18),
         ("senior", F.col("age") >= 60),
@@ -210,6 +218,7 @@ FROM members
 
 
 def terms_facet(spark: SparkSession, tables_dir: str, field: str = "team", size: int = 10) -> DataFrame:
+    """Members per whole value of ``field``: the ``size`` largest buckets, ranked."""
     return A.terms_facet(_members(spark, tables_dir), field, size)
 
 
@@ -221,6 +230,7 @@ ORDER BY docs DESC, team LIMIT 10
 
 
 def nested_facet(spark: SparkSession, tables_dir: str, size: int = 10) -> DataFrame:
+    """Top teams, and inside each the top positions, with both counts."""
     return A.nested_facet(_members(spark, tables_dir), "team", "position", size, size)
 
 
@@ -238,6 +248,7 @@ SELECT team, team_docs, position, docs, rank FROM r WHERE rank <= 10
 
 
 def facet_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team: minimum, maximum and mean age and total salary."""
     return A.facet_metrics(
         _members(spark, tables_dir),
         "team",
@@ -265,6 +276,7 @@ CENTRE = (40.0488115498, 116.4320345091)
 
 
 def geo_box(spark: SparkSession, tables_dir: str, top_left=BOX_TOP_LEFT, bottom_right=BOX_BOTTOM_RIGHT) -> DataFrame:
+    """Members located inside a latitude/longitude rectangle."""
     m = _members(spark, tables_dir)
     return m.where(G.in_box(F.col("lat"), F.col("lon"), top_left, bottom_right)).select("member_id", "lat", "lon")
 
@@ -276,6 +288,7 @@ WHERE lat BETWEEN 40.0385828363 AND 40.0519526142 AND lon BETWEEN 116.4178513254
 
 
 def geo_polygon(spark: SparkSession, tables_dir: str, vertices=POLYGON) -> DataFrame:
+    """Members located inside a polygon (even-odd rule in the lon/lat plane)."""
     m = _members(spark, tables_dir)
     return m.where(G.in_polygon(F.col("lat"), F.col("lon"), vertices)).select("member_id", "lat", "lon")
 
@@ -291,6 +304,7 @@ WHERE lat IS NOT NULL AND lon IS NOT NULL AND (
 
 
 def geo_distance(spark: SparkSession, tables_dir: str, centre=CENTRE, radius_km: float = 200.0) -> DataFrame:
+    """Members within ``radius_km`` of a centre, with the great-circle distance."""
     m = _members(spark, tables_dir)
     return m.where(G.within_distance(F.col("lat"), F.col("lon"), centre, radius_km)).select(
         "member_id", G.haversine_km(F.col("lat"), F.col("lon"), centre).alias("distance_km")
@@ -314,10 +328,12 @@ TEXT_FIELDS = ["name", "address", "bio"]
 
 
 def member_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile documents, the latest per member id."""
     return S.latest_documents(_members(spark, tables_dir), "member_id", "updated_at")
 
 
 def member_postings(spark: SparkSession, tables_dir: str, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
+    """Postings ``(field, term, doc_key, freq)`` of the profile text fields."""
     docs = member_documents(spark, tables_dir)
     return S.postings(docs.select("member_id", *fields), "member_id", list(fields))
 
@@ -353,6 +369,7 @@ DEFAULT_IDS = [1, 2, 3, 3, 5, 8, 13, 21, 34, 55, 89, 144, 233, 377, 610, 987, 10
 
 
 def document_get_by_ids(spark: SparkSession, tables_dir: str, ids: Sequence[int] = DEFAULT_IDS) -> DataFrame:
+    """Documents whose id is among ``ids``."""
     docs = member_documents(spark, tables_dir).select("member_id", "name", "age")
     return S.get_documents(docs, "member_id", ids)
 
@@ -363,6 +380,7 @@ DOCUMENT_GET_BY_IDS_SQL = (
 
 
 def document_range_query(spark: SparkSession, tables_dir: str, gt=17, gte=None, lt=None, lte=28) -> DataFrame:
+    """Members whose age satisfies every bound that is set."""
     m = _members(spark, tables_dir)
     return m.where(S.range_condition(F.col("age"), gt, gte, lt, lte)).select("member_id", "age")
 
@@ -371,6 +389,7 @@ DOCUMENT_RANGE_QUERY_SQL = "SELECT member_id, age FROM members WHERE age > 17 AN
 
 
 def document_bool_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members with an id in (9, 14), or aged 18-28 and female."""
     m = _members(spark, tables_dir)
     by_id = (F.col("member_id") > 9) & (F.col("member_id") < 14)
     by_age = (F.col("age") > 17) & (F.col("age") < 29) & (F.col("gender") == "female")
@@ -384,6 +403,7 @@ WHERE coalesce(member_id > 9 AND member_id < 14, false) OR coalesce(age > 17 AND
 
 
 def document_term_query(spark: SparkSession, tables_dir: str, term: str = "hello") -> DataFrame:
+    """Members whose bio holds exactly the token ``term``."""
     post = member_postings(spark, tables_dir, ["bio"])
     return S.term_query(post, "bio", term).select(F.col("doc_key").alias("member_id"))
 
@@ -394,6 +414,7 @@ DOCUMENT_TERM_QUERY_SQL = (
 
 
 def document_wildcard_query(spark: SparkSession, tables_dir: str, pattern: str = "hel*") -> DataFrame:
+    """Members whose bio has a token matching the glob ``pattern``."""
     post = member_postings(spark, tables_dir, ["bio"])
     return S.wildcard_query(post, "bio", pattern).select(F.col("doc_key").alias("member_id"))
 
@@ -406,6 +427,7 @@ DOCUMENT_WILDCARD_QUERY_SQL = (
 
 
 def document_fuzzy_query(spark: SparkSession, tables_dir: str, term: str = "helOL", max_edits: int = 2) -> DataFrame:
+    """Members whose bio has tokens within ``max_edits`` OSA edits of ``term``, with those tokens."""
     post = member_postings(spark, tables_dir, ["bio"])
     return S.fuzzy_query(post, "bio", term, max_edits).select(F.col("doc_key").alias("member_id"), "matched")
 

@@ -44,6 +44,7 @@ totals AS (
 
 
 def flow_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed traffic records of the landed flow files, with a usability flag."""
     return R.flow_records(_landed(spark, tables_dir, "flow"))
 
 
