@@ -23,6 +23,7 @@ def parse_with_offset(text: Column | str, fmt: str) -> Column:
 
 
 def epoch_ms(ts: Column | str) -> Column:
+    """Epoch milliseconds of an instant."""
     return F.unix_millis(_col(ts))
 
 

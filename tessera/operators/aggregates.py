@@ -11,6 +11,7 @@ from tessera.operators.relational import top_n_per_group
 
 
 def group_count(df: DataFrame, *keys: str, name: str = "count") -> DataFrame:
+    """Rows per key (a null key is one group)."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 

@@ -148,6 +148,7 @@ def versions_with_retention(log: DataFrame, max_versions: int = 5, min_versions:
 
 
 def column_name(family: Column, qualifier: Column) -> Column:
+    """``family:qualifier`` of a cell."""
     return F.concat_ws(":", family, qualifier)
 
 
@@ -168,10 +169,12 @@ def get_rows(cells: DataFrame, keys: Sequence[str] | DataFrame, families: Sequen
 
 
 def scan_range(cells: DataFrame, start: str, stop: str) -> DataFrame:
+    """Cells with ``start <= row_key < stop`` (code-point order; the filter reaches the scan)."""
     return cells.where((F.col("row_key") >= start) & (F.col("row_key") < stop))
 
 
 def row_key_condition(op: str, operand: str) -> Column:
+    """The row-key test for ``op`` (``<``, ``<=``, ``=``, ``>=``, ``>`` or ``prefix``) against ``operand``."""
     k = F.col("row_key")
     return {
         "<": k < operand,

@@ -17,6 +17,7 @@ def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
 
 
 def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when its row count is within ``limit``, else unchanged."""
     return F.broadcast(df) if fits_broadcast(df, limit) else df
 
 

@@ -68,6 +68,7 @@ def flow_totals(records: DataFrame) -> DataFrame:
 
 
 def flow_rejects(records: DataFrame) -> DataFrame:
+    """The flow lines that cannot be read, with their path and line number."""
     return records.where(~F.col("usable")).select("path", "line_no", "line")
 
 
@@ -164,6 +165,7 @@ def split_key_value(line: Column, sep: str) -> tuple[Column, Column]:
 
 
 def key_value_counts(lines: DataFrame, sep: str = "@|@") -> DataFrame:
+    """Lines per key, the key being the text before the first ``sep`` (the whole line without one)."""
     key, _ = split_key_value(F.col("line"), sep)
     return lines.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("lines"))
 

@@ -66,6 +66,7 @@ def paginate(df: DataFrame, order: Sequence[Column], page: int, size: int, name:
 
 
 def first_n(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
+    """The first ``n`` rows of a total order (a top-k: each task keeps only ``n``)."""
     return df.orderBy(*order).limit(n)
 
 
@@ -98,6 +99,7 @@ def sort_partitions(df: DataFrame, order: Sequence[Column], name: str = "pos", p
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:
+    """Concatenate frames of one shape, matching columns by name and keeping duplicates."""
     out = dfs[0]
     for d in dfs[1:]:
         out = out.unionByName(d)

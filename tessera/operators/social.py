@@ -46,6 +46,7 @@ def follow_edges(actions: DataFrame) -> DataFrame:
 
 
 def posts(actions: DataFrame) -> DataFrame:
+    """Post requests as ``(author, post_id, post_ts, content)``."""
     return actions.where(F.col("action") == "post").select(
         F.col("uid").alias("author"), F.col("action_id").alias("post_id"), F.col("ts").alias("post_ts"), "content"
     )

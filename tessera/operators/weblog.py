@@ -59,6 +59,7 @@ def parsed_unique(lines: DataFrame) -> DataFrame:
 
 
 def is_valid_line(line: Column) -> Column:
+    """Whether a line matches the access-log pattern from its start (null is false)."""
     return F.coalesce(line.rlike(ACCESS_LOG_PATTERN), F.lit(False))
 
 
@@ -276,11 +277,13 @@ def store_access_log(lines: DataFrame, path: str) -> dict:
 
 
 def read_stored_requests(spark, path: str) -> DataFrame:
+    """The typed request rows written by ``store_access_log``."""
     cols = LINE_KEY + _GROUPS[:4] + ["event_time"] + _GROUPS[4:]
     return spark.read.parquet(f"{path}/kind=request").select(*cols)
 
 
 def read_stored_rejects(spark, path: str) -> DataFrame:
+    """The rejected lines written by ``store_access_log``, with their key."""
     return spark.read.parquet(f"{path}/kind=reject").select(*LINE_KEY, "line")
 
 

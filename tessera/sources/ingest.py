@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 
 def read_offset(spark: SparkSession, offsets_path: str, source: str, default: int = 0) -> int:
+    """The stored offset of ``source`` (``default`` when none is stored yet)."""
     try:
         df = spark.read.parquet(offsets_path)
     except Exception:
