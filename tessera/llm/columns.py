@@ -28,10 +28,10 @@ def with_text_columns(
     """
     keep = rows.columns if keep is None else keep
     new = _parse_datatype_string(schema)
-    packed = rows.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("kept"), F.col(f"`{text}`").cast("string").alias("text"))
+    packed = rows.select(F.struct(*(F.col(f"`{c}`") for c in keep)).alias("carried_row"), F.col(f"`{text}`").cast("string").alias("text"))
     inside = text in keep and dict(rows.dtypes)[text] == "string"
     if inside:  # the text travels once
-        packed = packed.select("kept")
+        packed = packed.select("carried_row")
     at = keep.index(text) if inside else None
 
     def texts(batch: pa.RecordBatch) -> pa.Array:
@@ -41,12 +41,12 @@ def with_text_columns(
         from pyspark.sql.pandas.types import to_arrow_schema
 
         types = [f.type for f in to_arrow_schema(new)]
-        named = (pa.RecordBatch.from_arrays([b.column(0), texts(b)], ["kept", "text"]) for b in batches)
+        named = (pa.RecordBatch.from_arrays([b.column(0), texts(b)], ["carried_row", "text"]) for b in batches)
         for batch in slices(named, "text", slice_bytes):
             found = compute(batch.column(1))
             arrays = [x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(found, types)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["kept", *new.names])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["carried_row", *new.names])
 
-    out = packed.mapInArrow(run, StructType([StructField("kept", packed.schema["kept"].dataType), *new.fields]))
-    carried = [F.col(f"kept.`{c}`").alias(c) for c in keep if c not in new.names]
+    out = packed.mapInArrow(run, StructType([StructField("carried_row", packed.schema["carried_row"].dataType), *new.fields]))
+    carried = [F.col(f"carried_row.`{c}`").alias(c) for c in keep if c not in new.names]
     return out.select(*carried, *new.names)
