@@ -129,7 +129,14 @@ def shared_counts(documents: DataFrame, key: str, text: str) -> tuple[DataFrame,
                 empty = [pa.nulls(len(p), batch.schema.field(c).type if c in ("key",) else pa.int64()) for c in ("row", "key", "text_hash", "size", "whole", "shared")]
                 yield pa.RecordBatch.from_arrays([pa.array(p, pa.int32()), *empty, *(pa.array(x, pa.binary()) for x in binary)], names)
 
-    out_names = ["row", "key", "text_hash", "size", "whole", "shared", "frequent"]
+    info = ["row", "key", "text_hash", "size", "whole", "shared"]
+    out_names = ["home", *info, "frequent", "owners", "counts"]
+    reply = f"home int, row long, key {kind}, text_hash long, size long, whole long, shared long, frequent long, owners binary, counts binary"
+
+    def rows_of(n: int, key_type: pa.DataType, **given: pa.Array) -> pa.RecordBatch:
+        """Rows with the given columns, the others null."""
+        types = {"home": pa.int32(), "key": key_type, "owners": pa.binary(), "counts": pa.binary()}
+        return pa.RecordBatch.from_arrays([given[c] if c in given else pa.nulls(n, types.get(c, pa.int64())) for c in out_names], out_names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed, kind = [], None
@@ -137,7 +144,7 @@ def shared_counts(documents: DataFrame, key: str, text: str) -> tuple[DataFrame,
             rows = batch.filter(pa.compute.is_valid(batch.column("row")))
             kind = batch.schema.field("key").type
             if len(rows):
-                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in out_names[:6]), pa.nulls(len(rows), pa.int64())], out_names)
+                yield rows_of(len(rows), kind, home=rows.column("part"), **{c: rows.column(c) for c in info})
             sent = batch.filter(pa.compute.is_valid(batch.column("hashes")))
             packed += zip(*(sent.column(c).to_pylist() for c in ("part", "owners", "hashes", "often", "times")))
         for part in sorted({p for p, *_ in packed}):  # one, unless tasks were merged
@@ -147,26 +154,48 @@ def shared_counts(documents: DataFrame, key: str, text: str) -> tuple[DataFrame,
             times = np.frombuffer(b"".join(x[4] for x in own), np.uint32)
             owners = np.concatenate([np.frombuffer(x[1], np.int64).reshape(2, -1) for x in own], 1)
             every = np.concatenate([hashes, often])
-            order = np.argsort(every, kind="stable")
-            run = _runs(every[order])
-            total = np.add.reduceat(np.concatenate([np.ones(len(hashes), np.int64), times])[order], run[:-1])
+            order_of_tokens = np.argsort(every, kind="stable")
+            runs_of_tokens = _runs(every[order_of_tokens])
+            total = np.add.reduceat(np.concatenate([np.ones(len(hashes), np.int64), times])[order_of_tokens], runs_of_tokens[:-1])
             several = np.empty(len(every), bool)
-            several[order] = np.repeat(total > 1, np.diff(run))
+            several[order_of_tokens] = np.repeat(total > 1, np.diff(runs_of_tokens))
             shared = np.add.reduceat(several[: len(hashes)].astype(np.int64), np.cumsum(owners[1]) - owners[1]) if len(hashes) else np.zeros(0, np.int64)
-            hit = shared > 0
-            null = lambda n, t=pa.int64(): pa.nulls(n, t)
-            n = int(hit.sum())
-            yield pa.RecordBatch.from_arrays([pa.array(owners[0][hit]), null(n, kind), null(n), null(n), null(n), pa.array(shared[hit]), null(n)], out_names)
+            owner, shared = owners[0][shared > 0], shared[shared > 0]
+            order = np.argsort(owner % parts, kind="stable")
+            owner, shared = owner[order], shared[order]
+            run = _runs(owner % parts)
+            if len(owner):
+                packed_rows = [[x[a:b].tobytes() for a, b in zip(run[:-1], run[1:])] for x in (owner, shared)]
+                yield rows_of(len(run) - 1, kind, home=pa.array(owner[run[:-1]] % parts, pa.int32()), owners=pa.array(packed_rows[0]), counts=pa.array(packed_rows[1]))
             top = total >= FREQUENT_FROM
-            token = (np.int64(part) << 32) | every[order[run[:-1]]][top].astype(np.int64)
-            yield pa.RecordBatch.from_arrays([null(len(token)), null(len(token), kind), null(len(token)), null(len(token)), null(len(token)), pa.array(total[top]), pa.array(token)], out_names)
+            token = (np.int64(part) << 32) | every[order_of_tokens[runs_of_tokens[:-1]]][top].astype(np.int64)
+            yield rows_of(len(token), kind, home=pa.array(np.full(len(token), part), pa.int32()), shared=pa.array(total[top]), frequent=pa.array(token))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows with the shared shingles that all tasks found of them."""
+        rows, owners, counts = [], [], []
+        for batch in batches:
+            frequent = batch.filter(pa.compute.is_valid(batch.column("frequent")))
+            if len(frequent):
+                yield frequent.select([*info, "frequent"])
+            rows.append(batch.filter(pa.compute.is_valid(batch.column("row"))).select([*info, "frequent"]))
+            sent = batch.filter(pa.compute.is_valid(batch.column("owners")))
+            owners += sent.column("owners").to_pylist()
+            counts += sent.column("counts").to_pylist()
+        if rows:
+            table = pa.Table.from_batches(rows).combine_chunks()
+            row, shared = table["row"].to_numpy(), table["shared"].to_numpy().copy()
+            order = np.argsort(row)
+            at = order[np.searchsorted(row[order], np.frombuffer(b"".join(owners), np.int64))]
+            np.add.at(shared, at, np.frombuffer(b"".join(counts), np.int64))
+            yield from table.set_column(5, "shared", pa.array(shared)).to_batches(max_chunksize=10_000)
 
     rows = documents.select(
         F.monotonically_increasing_id().alias("row"), F.col(f"`{key}`").alias("key"), F.xxhash64(F.col(f"`{text}`").cast("string")).alias("text_hash"), F.col(f"`{text}`").cast("string").alias("text")
     )
     dealt = rows.mapInArrow(deal, schema).repartitionById(parts, F.col("part"))
-    counted = dealt.mapInArrow(count, f"row long, key {kind}, text_hash long, size long, whole long, shared long, frequent long")
-    counted = counted.groupBy("row", "frequent").agg(*(F.max(c).alias(c) for c in ("key", "text_hash", "size", "whole")), F.sum("shared").alias("shared")).checkpoint()
+    counted = dealt.mapInArrow(count, reply).repartitionById(parts, F.col("home"))
+    counted = counted.mapInArrow(add, f"row long, key {kind}, text_hash long, size long, whole long, shared long, frequent long").checkpoint()
     frequent = counted.where("frequent is not null").orderBy(F.desc("shared"), "frequent").limit(FREQUENT).select("frequent", "shared")
     return counted.where("frequent is null").drop("frequent"), frequent
 
