@@ -38,6 +38,8 @@ SHINGLE, SIMILAR = 5, 80
 BLOCK, QUERIES = 512, 2048
 #: Frequent shingles that are told apart when ordering; all others count as equally rare.
 FREQUENT, FREQUENT_FROM = 100_000, 24
+#: Bits of the filter that tells which texts are still open.
+FILTER_BITS = 1 << 25
 #: Probing one list for one text costs as much as merging so many entries.
 PROBE = 32
 LOW = np.uint64(0xFFFFFFFF)
@@ -373,6 +375,15 @@ def linked_components(sets: DataFrame, groups: DataFrame) -> DataFrame:
     return components(links.unionAll(_compare(second.join(sets, "node"))))
 
 
+def bit_filter(hashes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size (4 MB) with the bit of every ``text_hash`` set."""
+    bit = F.pmod("text_hash", F.lit(FILTER_BITS))
+    words = hashes.groupBy(F.floor(bit / 64).cast("int").alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, cast(pmod(text_hash, {FILTER_BITS}) % 64 as int)))").alias("bits")).toArrow()
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return table
+
+
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: its ``key``, ``text_hash``, ``n_shingles`` and ``component_id``.
 
@@ -385,17 +396,24 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     ensure_checkpoint_dir(documents.sparkSession)
     rows, frequent = shared_counts(documents, key, text)
     alike = rows.where("size > 0").groupBy("whole").agg(F.min("key").alias("least"), F.min("text_hash").alias("text_hash"), F.max("shared").alias("shared"), F.max("size").alias("size"))
-    open_ones = alike.where(F.col("shared") * 100 >= F.col("size") * SIMILAR).select("text_hash").checkpoint()
+    open_ones = alike.where(F.col("shared") * 100 >= F.col("size") * SIMILAR)
+    # texts are not shuffled: the filter lets the open ones pass, and a few others that do no harm
+    passing = documents.sparkSession.sparkContext.broadcast(bit_filter(open_ones))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in wordhash.slices(batches, "text"):
+        def chosen() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                bit = batch.column("text_hash").to_numpy() % FILTER_BITS
+                yield batch.filter(pa.array(passing.value[bit // 64] >> (bit % 64) & 1 == 1))
+
+        for batch in wordhash.slices(chosen(), "text"):
             hashes, owner = shingles(batch.column("text"))
             begin = np.searchsorted(owner, np.arange(len(batch) + 1))
             sets = [np.sort(hashes[a:b]).tobytes() for a, b in zip(begin[:-1], begin[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(fingerprints(hashes, owner, len(batch))[1]), pa.array(sets, pa.binary())], ["node", "hashes"])
 
     texts = documents.select(F.col(f"`{text}`").cast("string").alias("text")).where("text is not null").withColumn("text_hash", F.xxhash64("text"))
-    sets = texts.join(open_ones, "text_hash").select("text").mapInArrow(gather, "node long, hashes binary").dropDuplicates(["node"]).checkpoint()
+    sets = texts.mapInArrow(gather, "node long, hashes binary").where("length(hashes) > 0").dropDuplicates(["node"]).checkpoint()
     linked = linked_components(sets, candidate_groups(sets, frequent))
     named = alike.select("whole", "least").join(linked.withColumnRenamed("node", "whole"), "whole", "left").withColumn("root", F.coalesce("root", "whole"))
     ids = named.groupBy("root").agg(F.min("least").alias("component_id"))
