@@ -26,6 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -354,13 +355,35 @@ def _compare(rows: DataFrame) -> DataFrame:
     return each.repartition("task").sortWithinPartitions("task").mapInArrow(_search_tasks, "a long, b long")
 
 
+def bit_filter(rows: DataFrame, column: str) -> Broadcast:
+    """A bitmap of fixed size (4 MB) with a bit set for every value of a column of hashes."""
+    bit = f"pmod({column}, {FILTER_BITS})"
+    words = rows.groupBy(F.expr(f"cast({bit} div 64 as int)").alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, cast({bit} % 64 as int)))").alias("bits")).toArrow()
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return rows.sparkSession.sparkContext.broadcast(table)
+
+
+def let_through(batches: Iterator[pa.RecordBatch], column: str, table: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Rows whose hash has its bit set: all those wanted, and a few others."""
+    for batch in batches:
+        bit = batch.column(column).to_numpy() % FILTER_BITS
+        yield batch.filter(pa.array(table.value[bit // 64] >> (bit % 64) & 1 == 1))
+
+
+def with_sets(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """``nodes`` with their ``hashes``; only sets that may be wanted are shuffled."""
+    wanted = bit_filter(nodes, "node")
+    return nodes.join(sets.mapInArrow(lambda batches: let_through(batches, "node", wanted), "node long, hashes binary"), "node")
+
+
 def linked_components(sets: DataFrame, groups: DataFrame) -> DataFrame:
     """``node`` and ``root`` of the components that links form among candidate groups."""
     size = groups.groupBy("root").agg(F.count("*").alias("n"))
     members = groups.join(size, "root").where("n > 1").withColumn("order", F.pmod(F.xxhash64("node", F.lit(1)), F.lit(1 << 20)) / (1 << 20)).checkpoint()
     chunks = F.ceil(F.col("n") / QUERIES).alias("chunks")
     first = members.select("root", "node", (F.col("order") * F.col("n") <= BLOCK).alias("indexed"), F.lit(0).cast("long").alias("block"), F.lit(1).cast("long").alias("blocks"), chunks)
-    links = _compare(first.join(sets, "node")).checkpoint()
+    links = _compare(with_sets(first, sets)).checkpoint()
 
     # texts of large groups that the first block left outside the group's main component
     large = members.where(F.col("n") > BLOCK)
@@ -372,16 +395,7 @@ def linked_components(sets: DataFrame, groups: DataFrame) -> DataFrame:
     marked = joined.join(main, "root").withColumn("indexed", outside).checkpoint()
     left = marked.where("indexed").groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     second = marked.join(left, "root").select("root", "node", "indexed", F.pmod(F.xxhash64("node", F.lit(2)), F.col("blocks")).alias("block"), "blocks", chunks)
-    return components(links.unionAll(_compare(second.join(sets, "node"))))
-
-
-def bit_filter(hashes: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size (4 MB) with the bit of every ``text_hash`` set."""
-    bit = F.pmod("text_hash", F.lit(FILTER_BITS))
-    words = hashes.groupBy(F.floor(bit / 64).cast("int").alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, cast(pmod(text_hash, {FILTER_BITS}) % 64 as int)))").alias("bits")).toArrow()
-    table = np.zeros(FILTER_BITS // 64, np.int64)
-    table[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return table
+    return components(links.unionAll(_compare(with_sets(second, sets))))
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -398,22 +412,21 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     alike = rows.where("size > 0").groupBy("whole").agg(F.min("key").alias("least"), F.min("text_hash").alias("text_hash"), F.max("shared").alias("shared"), F.max("size").alias("size"))
     open_ones = alike.where(F.col("shared") * 100 >= F.col("size") * SIMILAR)
     # texts are not shuffled: the filter lets the open ones pass, and a few others that do no harm
-    passing = documents.sparkSession.sparkContext.broadcast(bit_filter(open_ones))
+    passing = bit_filter(open_ones, "text_hash")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def chosen() -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                bit = batch.column("text_hash").to_numpy() % FILTER_BITS
-                yield batch.filter(pa.array(passing.value[bit // 64] >> (bit % 64) & 1 == 1))
-
-        for batch in wordhash.slices(chosen(), "text"):
+        met: set[int] = set()  # of equal texts in a task one is enough; others do no harm
+        for batch in wordhash.slices(let_through(batches, "text_hash", passing), "text"):
             hashes, owner = shingles(batch.column("text"))
-            begin = np.searchsorted(owner, np.arange(len(batch) + 1))
-            sets = [np.sort(hashes[a:b]).tobytes() for a, b in zip(begin[:-1], begin[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(fingerprints(hashes, owner, len(batch))[1]), pa.array(sets, pa.binary())], ["node", "hashes"])
+            begin = np.searchsorted(owner, np.arange(len(batch) + 1)).tolist()
+            nodes = fingerprints(hashes, owner, len(batch))[1].tolist()
+            new = {node: i for i, node in enumerate(nodes) if node not in met and begin[i] < begin[i + 1]}
+            met.update(new)
+            sets = [np.sort(hashes[begin[i] : begin[i + 1]]).tobytes() for i in new.values()]
+            yield pa.RecordBatch.from_arrays([pa.array(list(new), pa.int64()), pa.array(sets, pa.binary())], ["node", "hashes"])
 
     texts = documents.select(F.col(f"`{text}`").cast("string").alias("text")).where("text is not null").withColumn("text_hash", F.xxhash64("text"))
-    sets = texts.mapInArrow(gather, "node long, hashes binary").where("length(hashes) > 0").dropDuplicates(["node"]).checkpoint()
+    sets = texts.mapInArrow(gather, "node long, hashes binary").checkpoint()
     linked = linked_components(sets, candidate_groups(sets, frequent))
     named = alike.select("whole", "least").join(linked.withColumnRenamed("node", "whole"), "whole", "left").withColumn("root", F.coalesce("root", "whole"))
     ids = named.groupBy("root").agg(F.min("least").alias("component_id"))
