@@ -108,7 +108,7 @@ def clean_videos(lines: DataFrame) -> DataFrame:
     return lines.where(F.size(f) >= 9).select("path", "line_no", *cols, related.alias("related"))
 
 
-RATING_SCHEMA = "movie string, rate string, timeStamp string, uid string"
+RATING_SCHEMA = "array<struct<movie: string, rate: string, timeStamp: string, uid: string>>"
 
 
 _JSON_NUMBER = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
@@ -129,10 +129,12 @@ def json_text_field(line: Column, parsed: Column, key: str) -> Column:
 def parse_ratings(lines: DataFrame) -> DataFrame:
     """Movie-rating JSON objects to four text columns; anything else gives nulls."""
     line = F.col("line")
-    # the parser stops after the first value; text after the closing brace is invalid
-    whole_object = F.trim(line, F.lit(" \t\r\n")).rlike(r"(?s)^\{.*\}$")
-    parsed = F.from_json(line, RATING_SCHEMA, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
-    r = F.when(whole_object, parsed)
+    # The parser stops after the first value of a line.  Read as an array, a line with more
+    # than one object has more than one element, and one with other text after it is invalid.
+    braces = F.trim(line, F.lit(" \t\r\n")).rlike(r"(?s)^\{.*\}$")
+    strict = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), RATING_SCHEMA, strict)
+    r = F.when(braces & (F.size(parsed) == 1), F.get(parsed, 0))
     return lines.select(
         "path",
         "line_no",

@@ -74,7 +74,7 @@ def stream_city_hourly_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "city_hourly")
     J.city_hourly_views(stream_table(spark, tables_dir, "access_lines"), load(spark, tables_dir, "ip_ranges"), out, ckpt)
     key = ["hour_start", "country", "province", "city"]
-    return J.latest_per_key(spark.read.parquet(out), key).select(*key, "views")
+    return J.total_per_key(spark.read.parquet(out), key, "views")
 
 
 BLACKLIST = ["?", "!"]
@@ -83,17 +83,10 @@ BLACKLIST = ["?", "!"]
 def blacklist_word_counts(spark: SparkSession, tables_dir: str, blacklist: Sequence[str] = tuple(BLACKLIST)) -> DataFrame:
     """Word counts of the post stream without blacklisted words."""
     out, ckpt = _dirs(spark, "blacklist_words")
-    # Posts can be an hour out of order; a day of delay keeps them all while bounding
-    # the state that remembers delivered action ids.
-    posts = (
-        stream_table(spark, tables_dir, "feed_actions")
-        .where(F.col("action") == "post")
-        .withWatermark("ts", "1 day")
-        .dropDuplicatesWithinWatermark(["action_id"])
-    )
+    posts = stream_table(spark, tables_dir, "feed_actions").where(F.col("action") == "post")
     bl = spark.createDataFrame([(w,) for w in blacklist], "word string")
     J.word_counts_excluding(posts, bl, out, ckpt)
-    return J.latest_per_key(spark.read.parquet(out), ["word"]).select("word", "occurrences")
+    return J.total_per_key(spark.read.parquet(out), ["word"], "occurrences")
 
 
 BLACKLIST_WORD_COUNTS_SQL = """

@@ -10,10 +10,13 @@ it on replay, so a batch that runs twice leaves the same files.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 def stream_parquet(spark: SparkSession, folder: str, glob: str | None = None, max_files: int | None = None,
@@ -34,10 +37,38 @@ def stream_parquet(spark: SparkSession, folder: str, glob: str | None = None, ma
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A table stored as ``<tables_dir>/<name>.parquet`` read as a stream of its files."""
+    """A table stored as ``<tables_dir>/<name>.parquet``, a folder or one file, read as a stream of its files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return stream_parquet(spark, path.toString(), None, max_files)
     return stream_parquet(spark, tables_dir, f"{name}.parquet", max_files)
 
 
+def new_rows(batch: DataFrame, batch_id: int, key: Sequence[str], day: Column, log: str) -> DataFrame:
+    """The rows of a micro-batch that neither it nor an earlier one brought before.
+
+    Rows with the same ``key`` are copies; they agree on ``day``.  The keys of every batch are
+    logged by day, so a batch reads only the logged keys of its own days, and nothing
+    expires however late a row arrives.  A replayed batch sees the same earlier keys.
+    """
+    spark = batch.sparkSession
+    fresh = batch.withColumn("_day", F.coalesce(day.cast("string"), F.lit("none"))).dropDuplicates(list(key)).persist()
+    if batch_id > 0:
+        days = [r[0] for r in fresh.select("_day").distinct().collect()]
+        kinds = StructType([*(StructField(c, fresh.schema[c].dataType) for c in key), StructField("_day", StringType()), StructField("batch", LongType())])
+        seen = spark.read.schema(kinds).parquet(log).where((F.col("batch") < batch_id) & F.col("_day").isin(days))
+        seen = seen.select(*(F.col(c).alias(f"_seen_{c}") for c in key))
+        same = [F.col(c).eqNullSafe(F.col(f"_seen_{c}")) for c in key]
+        fresh = fresh.join(seen, reduce(and_, same), "left_anti")
+    fresh.select(*key, "_day").write.mode("overwrite").partitionBy("_day").parquet(f"{log}/batch={batch_id}")
+    return fresh.drop("_day")
+
+
+def total_per_key(batches: DataFrame, key: Sequence[str], count: str) -> DataFrame:
+    """Counts stored batch by batch, added up per key."""
+    return batches.groupBy(*key).agg(F.sum(count).alias(count))
+
+
 def run_available(query: StreamingQuery, timeout_s: float | None = None) -> list[int]:
     """Wait for an ``availableNow`` run to finish and surface its failure, if any.
 
