@@ -37,8 +37,6 @@ from tessera.session import ensure_checkpoint_dir
 SHINGLE, SIMILAR = 5, 80
 #: Texts in an index block, and queries compared with it in one task.
 BLOCK, QUERIES = 512, 2048
-#: Frequent shingles that are told apart when ordering; all others count as equally rare.
-FREQUENT, FREQUENT_FROM = 100_000, 24
 #: Bits of the filter that tells which texts are still open.
 FILTER_BITS = 1 << 25
 #: Probing one list for one text costs as much as merging so many entries.
@@ -87,8 +85,8 @@ def _runs(x: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(np.append(True, x[1:] != x[:-1])), len(x)) if len(x) else np.zeros(1, np.int64)
 
 
-def shared_counts(documents: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame]:
-    """Per row its key, set size, set and text hashes and shared shingles; and frequent shingles.
+def shared_counts(documents: DataFrame, key: str, text: str) -> DataFrame:
+    """Per row its key, set size, set and text hashes, and number of shared shingles.
 
     A shingle is shared if another row holds it too.  One that several texts of a slice
     hold is counted there and sent on once.
@@ -133,8 +131,8 @@ def shared_counts(documents: DataFrame, key: str, text: str) -> tuple[DataFrame,
                 yield pa.RecordBatch.from_arrays([pa.array(p, pa.int32()), *empty, *(pa.array(x, pa.binary()) for x in binary)], names)
 
     info = ["row", "key", "text_hash", "size", "whole", "shared"]
-    out_names = ["home", *info, "frequent", "owners", "counts"]
-    reply = f"home int, row long, key {kind}, text_hash long, size long, whole long, shared long, frequent long, owners binary, counts binary"
+    out_names = ["home", *info, "owners", "counts"]
+    reply = f"home int, row long, key {kind}, text_hash long, size long, whole long, shared long, owners binary, counts binary"
 
     def rows_of(n: int, key_type: pa.DataType, **given: pa.Array) -> pa.RecordBatch:
         """Rows with the given columns, the others null."""
@@ -170,18 +168,12 @@ def shared_counts(documents: DataFrame, key: str, text: str) -> tuple[DataFrame,
             if len(owner):
                 packed_rows = [[x[a:b].tobytes() for a, b in zip(run[:-1], run[1:])] for x in (owner, shared)]
                 yield rows_of(len(run) - 1, kind, home=pa.array(owner[run[:-1]] % parts, pa.int32()), owners=pa.array(packed_rows[0]), counts=pa.array(packed_rows[1]))
-            top = total >= FREQUENT_FROM
-            token = (np.int64(part) << 32) | every[order_of_tokens[runs_of_tokens[:-1]]][top].astype(np.int64)
-            yield rows_of(len(token), kind, home=pa.array(np.full(len(token), part), pa.int32()), shared=pa.array(total[top]), frequent=pa.array(token))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows with the shared shingles that all tasks found of them."""
         rows, owners, counts = [], [], []
         for batch in batches:
-            frequent = batch.filter(pa.compute.is_valid(batch.column("frequent")))
-            if len(frequent):
-                yield frequent.select([*info, "frequent"])
-            rows.append(batch.filter(pa.compute.is_valid(batch.column("row"))).select([*info, "frequent"]))
+            rows.append(batch.filter(pa.compute.is_valid(batch.column("row"))).select(info))
             sent = batch.filter(pa.compute.is_valid(batch.column("owners")))
             owners += sent.column("owners").to_pylist()
             counts += sent.column("counts").to_pylist()
@@ -198,27 +190,55 @@ def shared_counts(documents: DataFrame, key: str, text: str) -> tuple[DataFrame,
     )
     dealt = rows.mapInArrow(deal, schema).repartitionById(parts, F.col("part"))
     counted = dealt.mapInArrow(count, reply).repartitionById(parts, F.col("home"))
-    counted = counted.mapInArrow(add, f"row long, key {kind}, text_hash long, size long, whole long, shared long, frequent long").checkpoint()
-    frequent = counted.where("frequent is not null").orderBy(F.desc("shared"), "frequent").limit(FREQUENT).select("frequent", "shared")
-    return counted.where("frequent is null").drop("frequent"), frequent
+    return counted.mapInArrow(add, f"row long, key {kind}, text_hash long, size long, whole long, shared long").checkpoint()
 
 
-def rare_first(hashes: np.ndarray, parts: int, frequent: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """The part of a set that any linked set must share one of: its rarest shingles."""
-    token = (((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.int64) << 32) | (hashes & LOW).astype(np.int64)
-    often = np.zeros(len(token), np.int64)
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, token), len(frequent) - 1)
-        often = np.where(frequent[at] == token, times[at], 0)
-    keep = len(hashes) - needed(len(hashes)) + 1
-    return hashes[np.lexsort((hashes, often))[:keep]]
+def candidate_groups(sets: DataFrame) -> DataFrame:
+    """``node`` and ``root``: texts joined by any of their rarest shingles.
 
-
-def candidate_groups(sets: DataFrame, frequent: DataFrame) -> DataFrame:
-    """``node`` and ``root``: texts joined by any of their rarest shingles."""
+    Shingles are dealt over tasks, which count the sets that hold each.  The counts go back
+    to tasks that hold all of a set, where its rarest shingles are picked: so many that any
+    linked set must share one.  Those that no other set holds come first and join nothing.
+    """
     parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    table = frequent.orderBy("frequent").toArrow()
-    order = sets.sparkSession.sparkContext.broadcast((np.asarray(table["frequent"], np.int64), np.asarray(table["shared"], np.int64)))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            held = [np.frombuffer(h, np.uint64) for h in b.column("hashes").to_pylist()]
+            if not held:
+                continue
+            node, token = np.repeat(np.asarray(b.column("node")), [len(x) for x in held]), np.concatenate(held)
+            to = ((token >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+            order = np.argsort(to, kind="stable")
+            to, node, token = to[order], node[order], (token & LOW).astype(np.uint32)[order]
+            cut = _runs(to)
+            rows = []
+            for i, j in zip(cut[:-1], cut[1:]):
+                run = _runs(node[i:j])
+                rows.append((node[i:j][run[:-1]].tobytes(), np.diff(run).tobytes(), token[i:j].tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(to[cut[:-1]]), *(pa.array(x, pa.binary()) for x in zip(*rows))], ["part", "nodes", "runs", "tokens"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed = [x for b in batches for x in zip(*(b.column(c).to_pylist() for c in ("part", "nodes", "runs", "tokens")))]
+        for part in sorted({x[0] for x in packed}):  # one, unless tasks were merged
+            nodes, runs, token = (np.frombuffer(b"".join(x[k] for x in packed if x[0] == part), t) for k, t in ((1, np.int64), (2, np.int64), (3, np.uint32)))
+            node = np.repeat(nodes, runs)
+            order = np.lexsort((node, token))
+            node, token = node[order], token[order]
+            new = np.append(True, (node[1:] != node[:-1]) | (token[1:] != token[:-1]))  # equal sets may come more than once
+            node, token = node[new], token[new]
+            length = np.diff(_runs(token))
+            times = np.minimum(np.repeat(length, length), 65_535).astype(np.uint16)
+            order = np.lexsort((node, node % parts))
+            node, token, times = node[order], token[order], times[order]
+            cut = _runs(node % parts)
+            rows = []
+            for i, j in zip(cut[:-1], cut[1:]):
+                run, shared = _runs(node[i:j]), times[i:j] > 1
+                n = np.add.reduceat(shared.astype(np.int64), run[:-1])
+                rows.append((node[i:j][run[:-1]].tobytes(), n.tobytes(), (np.diff(run) - n).tobytes(), token[i:j][shared].tobytes(), times[i:j][shared].tobytes()))
+            home = pa.array((node % parts)[cut[:-1]], pa.int32())
+            yield pa.RecordBatch.from_arrays([home, pa.array([part] * len(rows), pa.int32()), *(pa.array(x, pa.binary()) for x in zip(*rows))], ["home", "part", "nodes", "runs", "alone", "tokens", "times"])
 
     def stars(token: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Each token with its smallest node, and an edge to that from every other one."""
@@ -233,14 +253,22 @@ def candidate_groups(sets: DataFrame, frequent: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(token, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["part", "token", "a", "b"])
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            found = [rare_first(np.frombuffer(h, np.uint64), parts, *order.value) for h in b.column("hashes").to_pylist()]
-            if not found:
-                continue
-            node = np.repeat(np.asarray(b.column("node")), [len(x) for x in found])
-            token, least, a, c = stars(np.concatenate(found).view(np.int64), node)
-            yield batch(a % parts, pa.nulls(len(a), pa.int64()), a, c)
-            yield batch((token % parts), token, least, least)
+        packed = [x for b in batches for x in zip(*(b.column(c).to_pylist() for c in ("part", "nodes", "runs", "alone", "tokens", "times")))]
+        if not packed:
+            return
+        nodes, runs, alone, low, times = (np.frombuffer(b"".join(x[k] for x in packed), t) for k, t in enumerate((np.int64, np.int64, np.int64, np.uint32, np.uint16), 1))
+        token = np.repeat([x[0] << 32 for x in packed], [len(x[4]) // 4 for x in packed]) | low.astype(np.int64)
+        _, at = np.unique(nodes, return_inverse=True)
+        single = np.bincount(at, alone).astype(np.int64)
+        size = single + np.bincount(at, runs).astype(np.int64)
+        take = size - needed(size) + 1 - single
+        node, at = np.repeat(nodes, runs), np.repeat(at, runs)
+        order = np.lexsort((token, times, at))
+        node, at, token = node[order], at[order], token[order]
+        rarest = np.arange(len(at)) - np.searchsorted(at, at) < take[at]
+        token, least, a, c = stars(token[rarest], node[rarest])
+        yield batch(a % parts, pa.nulls(len(a), pa.int64()), a, c)
+        yield batch(token % parts, token, least, least)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, nodes = [], []
@@ -255,7 +283,9 @@ def candidate_groups(sets: DataFrame, frequent: DataFrame) -> DataFrame:
             _, _, a, c = stars(np.concatenate(tokens), np.concatenate(nodes))
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(c)], ["a", "b"])
 
-    met = sets.select("node", "hashes").mapInArrow(prefixes, "part int, token long, a long, b long").repartitionById(parts, F.col("part"))
+    dealt = sets.select("node", "hashes").mapInArrow(deal, "part int, nodes binary, runs binary, tokens binary").repartitionById(parts, F.col("part"))
+    counted = dealt.mapInArrow(count, "home int, part int, nodes binary, runs binary, alone binary, tokens binary, times binary").repartitionById(parts, F.col("home"))
+    met = counted.mapInArrow(prefixes, "part int, token long, a long, b long").repartitionById(parts, F.col("part"))
     return components(met.mapInArrow(meet, "a long, b long"))
 
 
@@ -408,7 +438,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     the smallest is taken.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    rows, frequent = shared_counts(documents, key, text)
+    rows = shared_counts(documents, key, text)
     alike = rows.where("size > 0").groupBy("whole").agg(F.min("key").alias("least"), F.min("text_hash").alias("text_hash"), F.max("shared").alias("shared"), F.max("size").alias("size"))
     open_ones = alike.where(F.col("shared") * 100 >= F.col("size") * SIMILAR)
     # texts are not shuffled: the filter lets the open ones pass, and a few others that do no harm
@@ -427,7 +457,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     texts = documents.select(F.col(f"`{text}`").cast("string").alias("text")).where("text is not null").withColumn("text_hash", F.xxhash64("text"))
     sets = texts.mapInArrow(gather, "node long, hashes binary").checkpoint()
-    linked = linked_components(sets, candidate_groups(sets, frequent))
+    linked = linked_components(sets, candidate_groups(sets))
     named = alike.select("whole", "least").join(linked.withColumnRenamed("node", "whole"), "whole", "left").withColumn("root", F.coalesce("root", "whole"))
     ids = named.groupBy("root").agg(F.min("least").alias("component_id"))
     of_set = named.join(ids, "root").select("whole", "component_id")
