@@ -10,6 +10,7 @@ snapshots; nothing overwrites the log being read.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Sequence
 
 import pandas as pd
@@ -60,18 +61,16 @@ def _latest_targets(pdf: pd.DataFrame) -> pd.DataFrame:
     that exists, is not masked and is not hidden yet.
     """
     pdf = pdf.sort_values(["seq", "kind"], kind="mergesort")
-    versions: set[int] = set()
-    hidden: set[int] = set()
+    newest: list[int] = []  # heap of negated times of the versions not hidden yet
+    hidden: list[int] = []
     mask = None
     for kind, ts in zip(pdf["kind"], pdf["ts"]):
         if kind == "v":
-            versions.add(int(ts))
+            heapq.heappush(newest, -int(ts))
         elif kind == "m":
             mask = int(ts) if mask is None else max(mask, int(ts))
-        else:
-            live = [t for t in versions if t not in hidden and (mask is None or t > mask)]
-            if live:
-                hidden.add(max(live))
+        elif newest and (mask is None or -newest[0] > mask):
+            hidden.append(-heapq.heappop(newest))
     key = pdf.iloc[0]
     n = len(hidden)
     return pd.DataFrame(

@@ -117,16 +117,15 @@ def access_log_rejects(lines: DataFrame, line_col: str = "line", keep: list[str]
     return lines.where(~is_valid_line(F.col(line_col))).select(*keep, line_col)
 
 
-def log_report(parsed: DataFrame, day) -> DataFrame:
-    """The five daily reports over one day's parsed lines, as (day, report, item, value).
+def report_totals(parsed: DataFrame) -> DataFrame:
+    """What the daily reports need of one day's parsed lines, in one table.
 
-    One grouping-sets aggregate computes every report from a single scan and a single
-    shuffle: the global size statistics and page views, and counts per response code,
+    One grouping-sets aggregate computes it from a single scan and a single shuffle: the global size statistics and page views, and counts per response code,
     per method, per referrer and per client address.  The per-address rows only count
     distinct visitors, so a crawler that sends a tenth of all lines is one row after
     the map-side partial aggregation.
     """
-    agg = parsed.groupingSets(
+    return parsed.groupingSets(
         [[], ["response_code"], ["method"], ["url"], ["ip"]],
         "response_code",
         "method",
@@ -139,6 +138,10 @@ def log_report(parsed: DataFrame, day) -> DataFrame:
         F.max("content_size").alias("max_size"),
         F.min("content_size").alias("min_size"),
     )
+
+
+def log_report(agg: DataFrame, day) -> DataFrame:
+    """The five daily reports, as (day, report, item, value), from stored ``report_totals``."""
     # grouping_id bits follow the column order (response_code, method, url, ip): a set
     # bit means the column is aggregated away.
     total = agg.where(F.col("gid") == 15)

@@ -1,4 +1,8 @@
-"""Jobs over the wide-column mutation log (``cell_log``) and profile records."""
+"""Jobs over the wide-column mutation log (``cell_log``) and profile records.
+
+Every write and delete acts within one row, so jobs that want certain rows filter the log
+by row key first and resolve only those.
+"""
 
 from __future__ import annotations
 
@@ -88,7 +92,8 @@ DEFAULT_KEYS = ["00000000000001", "00000000000003", "00000000000005", "000000000
 def cells_get_rows(spark: SparkSession, tables_dir: str, keys: Sequence[str] = DEFAULT_KEYS,
                    families: Sequence[str] = ("f1",), columns: Sequence[str] = ("f2:phone",)) -> DataFrame:
     """Current cells of the given row keys, limited to whole families plus named columns."""
-    return C.get_rows(current(spark, tables_dir), keys, families, columns)
+    log = _log(spark, tables_dir).where(F.col("row_key").isin(list(keys)))
+    return C.get_rows(C.current_cells(log), keys, families, columns)
 
 
 CELLS_GET_ROWS_SQL = (
@@ -100,7 +105,7 @@ CELLS_GET_ROWS_SQL = (
 
 def cells_scan_range(spark: SparkSession, tables_dir: str, start: str = "00000000000300", stop: str = "00000000000700") -> DataFrame:
     """Current cells with ``start <= row_key < stop`` in code-point order."""
-    return C.scan_range(current(spark, tables_dir), start, stop)
+    return C.current_cells(C.scan_range(_log(spark, tables_dir), start, stop))
 
 
 CELLS_SCAN_RANGE_SQL = (
@@ -110,7 +115,7 @@ CELLS_SCAN_RANGE_SQL = (
 
 def cells_row_key_filter(spark: SparkSession, tables_dir: str, op: str = "<", operand: str = "00000000000300") -> DataFrame:
     """Current cells of rows whose key compares to ``operand`` (or starts with it for ``prefix``)."""
-    return current(spark, tables_dir).where(C.row_key_condition(op, operand))
+    return C.current_cells(_log(spark, tables_dir).where(C.row_key_condition(op, operand)))
 
 
 CELLS_ROW_KEY_FILTER_SQL = "WITH RECURSIVE " + _RESOLVE_CTE + " SELECT * FROM cur WHERE row_key < '00000000000300'"
@@ -145,7 +150,7 @@ CELLS_COLUMN_VALUE_FILTER_SQL = (
 
 def cells_filter_all(spark: SparkSession, tables_dir: str, prefix: str = "0000000000", sex: str = "male") -> DataFrame:
     """All current cells of rows whose key starts with ``prefix`` and whose f2:sex equals ``sex``."""
-    cells = current(spark, tables_dir).where(F.col("row_key").startswith(prefix))
+    cells = C.current_cells(_log(spark, tables_dir).where(C.row_key_condition("prefix", prefix)))
     is_sex = (F.col("family") == "f2") & (F.col("qualifier") == "sex") & (F.col("value") == sex)
     return C.rows_passing(cells, F.max(is_sex.cast("int")) == 1)
 

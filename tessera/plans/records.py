@@ -4,6 +4,7 @@ key/value lines, database commands, friend lists and line chunks."""
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from tessera.session import fresh_dir
 from tessera.sources.tables import load
 
 
+logger = logging.getLogger(__name__)
+
+
 def _landed(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     return R.landed(load(spark, tables_dir, "landed_lines"), kind)
 
@@ -49,8 +53,8 @@ def flow_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flow_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-phone sums of the four traffic counters over usable records."""
-    return R.flow_totals(flow_records(spark, tables_dir))
+    """Per-phone sums of the four traffic counters; unusable lines go to a rejects table."""
+    return flow_totals_with_rejects(spark, tables_dir, fresh_dir(spark, "flow_rejects"))
 
 
 FLOW_TOTALS_SQL = "WITH " + _FLOW_CTE + " SELECT * FROM totals"
@@ -65,7 +69,7 @@ def flow_totals_with_rejects(spark: SparkSession, tables_dir: str, rejects_path:
 
 def flow_totals_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flow totals ranked by down_flow, then up_count_flow, then phone."""
-    totals = flow_totals(spark, tables_dir)
+    totals = R.flow_totals(flow_records(spark, tables_dir))
     n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranked = global_row_number(totals, [F.col("down_flow"), F.col("up_count_flow"), F.col("phone")], n)
     return ranked.select("rank", "phone", *R.FLOW_MEASURES)
@@ -80,7 +84,7 @@ FLOW_TOTALS_SORTED_SQL = (
 
 def flow_by_phone_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flow totals split into six outputs by phone prefix; returns the outputs read back."""
-    totals = flow_totals(spark, tables_dir).withColumn("partition", R.phone_prefix_partition(F.col("phone")))
+    totals = R.flow_totals(flow_records(spark, tables_dir)).withColumn("partition", R.phone_prefix_partition(F.col("phone")))
     path = fresh_dir(spark, "flow_by_prefix")
     totals.write.mode("errorifexists").partitionBy("partition").parquet(path)
     back = spark.read.parquet(path)
@@ -125,9 +129,11 @@ def rating_json_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_six_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines with exactly six tab-separated fields (the discard count is observed)."""
-    kept, _ = R.field_count_filter(_landed(spark, tables_dir, "extract"), 6)
-    return kept.select("path", "line_no", "line")
+    """Lines with exactly six tab-separated fields, stored and read back; logs how many were discarded."""
+    path = fresh_dir(spark, "six_fields")
+    counts = extract_six_fields_counted(spark, tables_dir, path)
+    logger.info("%s lines kept, %s discarded", counts["kept"], counts["discarded"])
+    return spark.read.parquet(path)
 
 
 def extract_six_fields_counted(spark: SparkSession, tables_dir: str, out_path: str) -> dict:

@@ -8,6 +8,7 @@ as views under their names; the tests compare the jobs with them.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from tessera.operators import weblog as W
 from tessera.session import fresh_dir
 from tessera.sources.tables import load
 
+logger = logging.getLogger(__name__)
+
 PARSE_CTE = r"""
 dedup AS (SELECT DISTINCT ON (server, log_file, line_no) server, log_file, line_no, line FROM access_lines),
 m AS (
@@ -40,11 +43,12 @@ ACCESS_LOG_PARSE_SQL = "WITH " + PARSE_CTE + " SELECT * FROM parsed"
 def access_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed request rows of the valid, deduplicated log lines.
 
-    The job writes typed rows and rejected lines in one pass (reporting both counts)
+    The job writes typed rows and rejected lines in one pass, logs both counts,
     and returns the typed rows read back from the written table.
     """
     path = fresh_dir(spark, "access_log")
-    W.store_access_log(load(spark, tables_dir, "access_lines"), path)
+    counts = W.store_access_log(load(spark, tables_dir, "access_lines"), path)
+    logger.info("%s requests stored, %s lines rejected", counts["requests"], counts["rejects"])
     return W.read_stored_requests(spark, path)
 
 
@@ -59,17 +63,29 @@ def latest_log_day(lines: DataFrame) -> _dt.date:
     return _dt.date.fromisoformat(row["d"])
 
 
+def day_totals(lines: DataFrame, day: _dt.date) -> DataFrame:
+    """The totals that the daily reports of ``day`` are made from."""
+    return W.report_totals(W.parsed_unique(lines.where(F.col("log_file").startswith(f"access.{day.isoformat()}."))))
+
+
 def access_log_daily_report(spark: SparkSession, tables_dir: str, run_date: _dt.date | str | None = None) -> DataFrame:
-    """The daily report for the day before ``run_date`` (default: the latest logged day)."""
+    """The daily report for the day before ``run_date`` (default: the latest logged day).
+
+    The day's lines are parsed once, into a stored table of totals.  Each of the five
+    reports is written to a folder of its own (``report=size`` and so on) and read back.
+    """
     lines = load(spark, tables_dir, "access_lines")
     if run_date is None:
         run_date = latest_log_day(lines) + _dt.timedelta(days=1)
     if isinstance(run_date, str):
         run_date = _dt.date.fromisoformat(run_date)
     day = run_date - _dt.timedelta(days=1)
-    day_lines = lines.where(F.col("log_file").startswith(f"access.{day.isoformat()}."))
-    parsed = W.parsed_unique(day_lines)
-    return W.log_report(parsed, day.isoformat())
+    path = fresh_dir(spark, "daily_report")
+    day_totals(lines, day).write.parquet(f"{path}/totals")
+    report = W.log_report(spark.read.parquet(f"{path}/totals"), day.isoformat())
+    report.write.partitionBy("report").parquet(f"{path}/reports")
+    back = spark.read.schema("day date, item string, value double, report string").parquet(f"{path}/reports")
+    return back.select("day", "report", "item", "value")
 
 
 ACCESS_LOG_DAILY_REPORT_SQL = (

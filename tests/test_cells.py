@@ -56,6 +56,14 @@ def test_delete_latest_picks_newest_visible(spark):
     assert _resolve(spark, rows) == {("r", "a"): (10, "v10")}
 
 
+def test_many_deletes_of_one_cell(spark):
+    """20,000 versions of a cell, half of them deleted newest first."""
+    n = 20_000
+    puts = spark.range(n).selectExpr("'r' row_key", "'f' family", "'a' qualifier", "id ts", "id seq", "'put' op", "cast(id as string) value")
+    deletes = spark.range(n // 2).selectExpr("'r' row_key", "'f' family", "'a' qualifier", "0L ts", f"id + {n} seq", "'delete_latest' op", "cast(null as string) value")
+    assert [tuple(r) for r in C.current_cells(puts.unionAll(deletes)).collect()] == [("r", "f", "a", n // 2 - 1, str(n // 2 - 1))]
+
+
 def test_row_delete_and_later_put(spark):
     rows = [
         ("r", "f", "a", 10, 1, "put", "x"),

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import re
 
 from conftest import tables_dir
 from tessera.plans import cells, events, members, orders, records, weblog
+from tessera.sources.tables import load
 
 
 def plan(df) -> str:
@@ -24,16 +26,18 @@ def test_range_lookup_is_an_equi_join(spark):
 
 
 def test_daily_report_pushes_day_filter_and_prunes_columns(spark):
-    p = plan(weblog.access_log_daily_report(spark, tables_dir("sf0.001"), "2024-03-02"))
+    p = plan(weblog.day_totals(load(spark, tables_dir("sf0.001"), "access_lines"), dt.date(2024, 3, 1)))
     assert "StringStartsWith(log_file,access.2024-03-01.)" in p
     read_schemas = re.findall(r"ReadSchema: struct<([^>]*)>", p)
     assert read_schemas and all("line" in s and len(s.split(",")) <= 4 for s in read_schemas)
-    # one grouping-sets aggregate feeds every report: once run, the branches read
-    # one shared shuffle of the parsed day
-    report = weblog.access_log_daily_report(spark, tables_dir("sf0.001"), "2024-03-02")
-    report.collect()
-    sp = simple_plan(report)
-    assert "isFinalPlan=true" in sp and "ReusedExchange" in sp
+    assert len(read_schemas) == 1  # all reports come from one parse of the day
+
+
+def test_cell_lookups_filter_the_log_by_row_key(spark):
+    d = tables_dir("sf0.001")
+    for df in (cells.cells_get_rows(spark, d), cells.cells_scan_range(spark, d), cells.cells_row_key_filter(spark, d), cells.cells_filter_all(spark, d)):
+        pushed = [x for x in re.findall(r"PushedFilters: \[([^\n]*)\]", plan(df))]
+        assert pushed and all(re.search(r"(In|GreaterThanOrEqual|LessThan|StringStartsWith)\(row_key", x) for x in pushed)
 
 
 def test_cleaning_jobs_scan_only_what_they_use(spark):
