@@ -45,17 +45,10 @@ def dedupe_lines(lines: DataFrame, key: list[str] | None = None) -> DataFrame:
 def parsed_unique(lines: DataFrame) -> DataFrame:
     """Valid lines parsed, once per line key.
 
-    Copies of a line are identical, so parsing and deduplicating commute.  When the
-    scan is at least as parallel as the cluster, lines are parsed at the scan and
-    only the parsed columns a job uses cross the dedupe shuffle (a fraction of the
-    raw line).  When the input comes in fewer splits than there are cores (a few
-    large, unsplittable files), the regex work would sit on those few tasks, so the
-    lines are deduplicated first and parsed after the shuffle, spread over all cores.
+    Copies of a line are identical, so lines are parsed where they are read, and only the
+    parsed columns that a job uses cross the shuffle that drops the copies.
     """
-    spark = lines.sparkSession
-    if lines.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
-        return dedupe_lines(parse_access_log(lines))
-    return parse_access_log(dedupe_lines(lines))
+    return dedupe_lines(parse_access_log(lines))
 
 
 def is_valid_line(line: Column) -> Column:

@@ -244,6 +244,13 @@ def late_event_main_output(spark: SparkSession, tables_dir: str, size_s: int = 3
     return out.select("action", _ts(F.col("ws")).alias("window_start"), _ts(F.col("ws") + size).alias("window_end"), "events")
 
 
+LATE_EVENT_MAIN_OUTPUT_SQL = (
+    "WITH " + _WM_SQL + """, x AS (SELECT action, event_ms - (event_ms % 3000) AS ws, watermark_ms FROM wm)
+SELECT action, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 3000) * 1000) AS window_end, count(*) AS events
+FROM x WHERE watermark_ms IS NULL OR ws + 3000 > watermark_ms GROUP BY 1, 2, 3"""
+)
+
+
 # --- sensors ------------------------------------------------------------------------
 
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"

@@ -199,10 +199,7 @@ def member_incremental_ingest(spark: SparkSession, tables_dir: str, offset: int
     target = fresh_dir(spark, "member_lines")
     offsets = fresh_dir(spark, "member_offsets")
     ingest_incremental(spark, _members(spark, tables_dir), "members", "member_id", INGEST_COLUMNS, target, offsets, offset)
-    try:
-        return spark.read.parquet(target).select("member_id", "line")
-    except Exception:
-        return spark.createDataFrame([], "member_id long, line string")
+    return spark.read.schema("member_id long, line string").parquet(target)
 
 
 MEMBER_INCREMENTAL_INGEST_SQL = """

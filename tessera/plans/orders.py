@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tessera.functions.time import parse_utc
 from tessera.operators import patterns as PT
 from tessera.operators import relational as REL
-from tessera.operators.lookup import fits_broadcast, maybe_broadcast
+from tessera.operators.lookup import maybe_broadcast
 from tessera.sources.tables import load
 
 
@@ -49,6 +49,21 @@ SELECT order_id, rank, item_no, product_id, price FROM r WHERE rank <= 2"""
 )
 
 
+def product_items_right_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalogue product with its item lines; products never ordered have null ones."""
+    i = items(spark, tables_dir).select("product_id", "order_id", "item_no", "price", "quantity")
+    p = current_products(spark, tables_dir).select("product_id", "name", "category")
+    return REL.outer_join(i, p, "product_id", "right")
+
+
+PRODUCT_ITEMS_RIGHT_JOIN_SQL = (
+    "WITH "
+    + _ITEMS_CTE
+    + """ SELECT p.product_id, i.order_id, i.item_no, i.price, i.quantity, p.name, p.category
+FROM items i RIGHT JOIN prod p ON i.product_id = p.product_id"""
+)
+
+
 def order_product_full_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item lines and current products, keeping unmatched rows of both sides."""
     i = items(spark, tables_dir).select("product_id", "order_id", "item_no", "price", "quantity")
@@ -135,21 +150,16 @@ PRODUCT_UNITS_SOLD_SQL = (
 FROM prod p LEFT JOIN items i ON i.product_id = p.product_id GROUP BY p.product_id, p.name"""
 )
 
-GRID_LIMIT = 100_000
-
 
 def category_status_cross(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (category, status) combination, as a report grid.
 
-    Both sides are distinct values, and the status side is checked to be small
-    before it is broadcast against the categories.
+    The grid is the product of both sides by definition; each side is reduced to its
+    distinct values first.
     """
     cats = load(spark, tables_dir, "products").select("category").distinct()
     stats = load(spark, tables_dir, "order_events").select("status").distinct()
-    if not fits_broadcast(stats, GRID_LIMIT):
-        raise ValueError("too many distinct statuses for a report grid")
-    k = F.lit(0).alias("_k")
-    return cats.select("category", k).join(F.broadcast(stats.select("status", k)), "_k").drop("_k")
+    return cats.crossJoin(stats)
 
 
 CATEGORY_STATUS_CROSS_SQL = """

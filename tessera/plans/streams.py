@@ -31,6 +31,18 @@ def stream_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 STREAM_RUNNING_COUNTS_SQL = "SELECT user_name, count(*) AS events FROM user_events GROUP BY user_name"
 
+
+def stream_window_counts(spark: SparkSession, tables_dir: str, size_s: int = 10, slide_s: int = 5, delay_s: int = 86_400) -> DataFrame:
+    """Events per URL over overlapping event-time windows, kept up to date by the stream.
+
+    A window takes events until the watermark, ``delay_s`` behind the newest event of
+    earlier micro-batches, passes its end.
+    """
+    out, ckpt = _dirs(spark, "window_counts")
+    J.window_counts_stream(stream_table(spark, tables_dir, "user_events"), "url", "event_ms", size_s, slide_s, delay_s, out, ckpt)
+    return J.read_window_counts(spark, out, "url")
+
+
 PAYMENT_FILTER = """
 SELECT event_id, user_name, amount, event_ms FROM {events}
 WHERE action = 'pay' AND amount > 100

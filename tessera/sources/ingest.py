@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 def read_offset(spark: SparkSession, offsets_path: str, source: str, default: int = 0) -> int:
     """The stored offset of ``source`` (``default`` when none is stored yet)."""
     try:
-        df = spark.read.parquet(offsets_path)
-    except Exception:
+        df = spark.read.schema("source string, offset long").parquet(offsets_path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":  # any other fault must not restart the ingestion
+            raise
         return default
     row = df.where(F.col("source") == source).agg(F.max("offset").alias("o")).first()
     return default if row is None or row["o"] is None else int(row["o"])

@@ -28,6 +28,7 @@ FOLDERS = ["sf0.001", "odd"]
         (P.sliding_window_counts, P.SLIDING_WINDOW_COUNTS_SQL),
         (P.watermarked_window_counts, P.WATERMARKED_WINDOW_COUNTS_SQL),
         (P.allowed_lateness_windows, P.ALLOWED_LATENESS_WINDOWS_SQL),
+        (P.late_event_main_output, P.LATE_EVENT_MAIN_OUTPUT_SQL),
         (P.late_event_side_output, P.LATE_EVENT_SIDE_OUTPUT_SQL),
         (P.tumbling_window_sums, P.TUMBLING_WINDOW_SUMS_SQL),
         (P.count_window_max, P.COUNT_WINDOW_MAX_SQL),

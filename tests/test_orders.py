@@ -16,6 +16,7 @@ FOLDERS = ["sf0.001", "odd"]
     [
         (P.top_two_prices_per_order, P.TOP_TWO_PRICES_PER_ORDER_SQL),
         (P.order_product_full_join, P.ORDER_PRODUCT_FULL_JOIN_SQL),
+        (P.product_items_right_join, P.PRODUCT_ITEMS_RIGHT_JOIN_SQL),
         (P.order_product_lookup, P.ORDER_PRODUCT_LOOKUP_SQL),
         (P.order_revenue_by_category, P.ORDER_REVENUE_BY_CATEGORY_SQL),
         (P.product_units_sold, P.PRODUCT_UNITS_SOLD_SQL),

@@ -6,6 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, duck, tables_dir
 from tessera.plans import streams as P
+from tessera.plans.events import SLIDING_WINDOW_COUNTS_SQL
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -15,6 +16,7 @@ FOLDERS = ["sf0.001", "odd"]
     "job,sql",
     [
         (P.stream_running_counts, P.STREAM_RUNNING_COUNTS_SQL),
+        (P.stream_window_counts, SLIDING_WINDOW_COUNTS_SQL),
         (P.stream_sql_filter, P.STREAM_SQL_FILTER_SQL),
         (P.stream_upsert_latest, P.STREAM_UPSERT_LATEST_SQL),
         (P.blacklist_word_counts, P.BLACKLIST_WORD_COUNTS_SQL),
