@@ -44,9 +44,8 @@ def words_of(texts: pa.Array) -> tuple[int, wordhash.Pieces]:
     return len(text), wordhash.pieces(text, BREAKS)
 
 
-def runs(hashes: np.ndarray) -> np.ndarray:
-    """Hashes of all runs of RUN words; of the whole where there are fewer."""
-    n = max(1, min(RUN, len(hashes)))
+def runs(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of all runs of n words."""
     words = wordhash.Pieces(np.zeros(len(hashes), np.int64), hashes, hashes, hashes)
     return np.unique(wordhash.ngrams(words, n)[0])
 
@@ -74,7 +73,14 @@ class ItemIndex:
     block_max: np.ndarray
     rest: np.ndarray  # most that common words add to an item of each block
     longest: int
-    parts: list[tuple[np.ndarray, np.ndarray]]  # runs of question and answer
+    parts: list[list[tuple[int, np.ndarray]]]  # words in a run, and the runs, of question and answer
+
+
+def part_runs(part: str) -> tuple[int, np.ndarray]:
+    """How many words a run of a question or answer has, RUN or all where there are fewer, and its runs."""
+    words = words_of(pa.array([part]))[1].hash
+    size = max(1, min(RUN, len(words)))
+    return size, runs(words, size)
 
 
 def build_index(ids: list, items: list[str]) -> ItemIndex:
@@ -95,8 +101,7 @@ def build_index(ids: list, items: list[str]) -> ItemIndex:
     top = np.zeros(len(key))
     np.maximum.at(top, back, weight[~common])
     block_begin = np.searchsorted(key // len(rest), np.arange(len(vocabulary) + 1))
-    halves = [question_and_answer(x) for x in items]
-    parts = [tuple(runs(words_of(pa.array([x]))[1].hash) for x in half) for half in halves]
+    parts = [[part_runs(x) for x in question_and_answer(item)] for item in items]
     return ItemIndex(ids, vocabulary, np.searchsorted(word, np.arange(len(vocabulary) + 1)), item, weight, block_begin, key % len(rest), top, rest, int(length.max(initial=1)), parts)
 
 
@@ -190,10 +195,9 @@ def _search(documents: DataFrame, ids: list, items: list[str], text: str, name:
                 if t != last:
                     own, held, last = words.hash[begin[t] : begin[t + 1]], {}, t
                 shares = []
-                for part in index.parts[i]:
-                    size = RUN if len(own) >= RUN else max(1, len(own))
+                for size, part in index.parts[i]:
                     if size not in held:
-                        held[size] = runs(own)
+                        held[size] = runs(own, size)
                     shares.append(float(np.isin(part, held[size]).mean()) if len(part) else 1.0)
                 if min(shares) >= OVERLAP:
                     found[t].append({"item": index.ids[i], "question": shares[0], "answer": shares[1]})

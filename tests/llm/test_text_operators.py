@@ -120,6 +120,15 @@ def test_benchmark_items_are_found_in_long_texts(spark):
     assert none.where("size(items) > 0").count() == 0
 
 
+def test_benchmark_items_with_short_answers_are_found(spark):
+    """The questions are made up for the test."""
+    items = ["Which river runs through the old town of Velmora? Tarn.", "Who built the first lighthouse on Skarn island? Ada Brell.", "Why? Because the tall copper kettle was left empty overnight."]
+    texts = [f"some words before {item} and others after it" for item in items] + ["Which river runs through the old town of Velmora? Nobody knows.", "Tarn", "Ada Brell"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {r.doc_id: [tuple(x) for x in r["items"]] for r in decontamination.contamination(frame(spark, texts), benchmark).collect()}
+    assert got == {0: [("0", 1.0, 1.0)], 1: [("1", 1.0, 1.0)], 2: [("2", 1.0, 1.0)], 3: [], 4: [], 5: []}
+
+
 @pytest.mark.parametrize("train, apply, column, least", [(toxicity.train_toxicity, toxicity.toxicity, "toxic", 0.95), (quality_model.train_quality, quality_model.quality, "quality", 0.95)])
 def test_held_out_accuracy(spark, train, apply, column, least):
     rng = random.Random(2)
