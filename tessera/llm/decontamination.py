@@ -5,7 +5,9 @@ items.  Scores are taken as a share of an item's score for itself, so one thresh
 short and long items.  The index keeps the items in blocks, with the highest weight of each
 word in each block, and bounds what the words common among the items can add there.  Only
 the rarer words of a passage are looked up at first; where their block maxima and that
-bound stay below the threshold, no item of the block is looked at (block-max WAND).  A hit
+bound stay below the threshold, no item of the block is looked at (block-max WAND).  Where
+common words alone could reach the threshold for an item, its heaviest ones are looked up
+like rarer words, so every item can be found.  A hit
 counts once the text is seen to hold enough of the item's
 question and of its answer, word for word in runs.
 
@@ -68,10 +70,10 @@ class ItemIndex:
     begin: np.ndarray  # where each word's postings begin
     item: np.ndarray
     weight: np.ndarray
-    block_begin: np.ndarray  # where the block maxima of each rarer word begin
+    block_begin: np.ndarray  # where the block maxima of each word begin
     block: np.ndarray
     block_max: np.ndarray
-    rest: np.ndarray  # most that common words add to an item of each block
+    rest: np.ndarray  # most that words without block maxima add to an item of each block, below RETRIEVE
     longest: int
     parts: list[list[tuple[int, np.ndarray]]]  # words in a run, and the runs, of question and answer
 
@@ -83,6 +85,16 @@ def part_runs(part: str) -> tuple[int, np.ndarray]:
     return size, runs(words, size)
 
 
+def light_words(item: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Marks the lightest words of each item, as many as stay below RETRIEVE together."""
+    order = np.lexsort((weight, item))
+    item, weight = item[order], np.minimum(weight[order], 1 + RETRIEVE)
+    total = np.append(0.0, np.cumsum(weight))
+    light = np.zeros(len(order), bool)
+    light[order] = total[1:] - total[np.searchsorted(item, item)] < RETRIEVE - 1e-6
+    return light
+
+
 def build_index(ids: list, items: list[str]) -> ItemIndex:
     n, words = words_of(pa.array(items, pa.string()))
     vocabulary, word = np.unique(words.hash, return_inverse=True)
@@ -94,12 +106,12 @@ def build_index(ids: list, items: list[str]) -> ItemIndex:
     weight = idf[word] * count * (K1 + 1) / (count + K1 * (1 - B + B * length[item] / max(1.0, length.mean())))
     own = np.bincount(item, weight, n)
     weight /= np.maximum(own[item], 1e-9)
-    common = (df > max(1, COMMON * n))[word]
+    light = light_words(item, np.where((df > max(1, COMMON * n))[word], weight, np.inf))
     rest = np.zeros(-(-n // BLOCK))
-    np.maximum.at(rest, np.arange(n) // BLOCK, np.bincount(item[common], weight[common], n))
-    key, back = np.unique(word[~common] * len(rest) + item[~common] // BLOCK, return_inverse=True)
+    np.maximum.at(rest, np.arange(n) // BLOCK, np.bincount(item[light], weight[light], n))
+    key, back = np.unique(word[~light] * len(rest) + item[~light] // BLOCK, return_inverse=True)
     top = np.zeros(len(key))
-    np.maximum.at(top, back, weight[~common])
+    np.maximum.at(top, back, weight[~light])
     block_begin = np.searchsorted(key // len(rest), np.arange(len(vocabulary) + 1))
     parts = [[part_runs(x) for x in question_and_answer(item)] for item in items]
     return ItemIndex(ids, vocabulary, np.searchsorted(word, np.arange(len(vocabulary) + 1)), item, weight, block_begin, key % len(rest), top, rest, int(length.max(initial=1)), parts)

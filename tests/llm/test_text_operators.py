@@ -129,6 +129,19 @@ def test_benchmark_items_with_short_answers_are_found(spark):
     assert got == {0: [("0", 1.0, 1.0)], 1: [("1", 1.0, 1.0)], 2: [("2", 1.0, 1.0)], 3: [], 4: [], 5: []}
 
 
+@pytest.mark.parametrize("others", [0, 1, 30, 300])
+def test_repeated_benchmark_items_are_each_found(spark, others):
+    """With 300 other items, the copies are more than one in 25."""
+    rng = random.Random(others)
+    say = lambda n: " ".join(f"w{rng.randrange(9000)}" for _ in range(n))
+    item, copies = f"{say(12)}. {say(4)}.", 2 if others < 50 else 20
+    items = [item] * copies + [f"{say(12)}. {say(4)}." for _ in range(others)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [f"{say(100)} {item} {say(100)}", say(200)]
+    got = {r.doc_id: {int(x["item"]) for x in r["items"]} for r in decontamination.contamination(frame(spark, texts), benchmark).collect()}
+    assert got == {0: set(range(copies)), 1: set()}
+
+
 @pytest.mark.parametrize("train, apply, column, least", [(toxicity.train_toxicity, toxicity.toxicity, "toxic", 0.95), (quality_model.train_quality, quality_model.quality, "quality", 0.95)])
 def test_held_out_accuracy(spark, train, apply, column, least):
     rng = random.Random(2)
