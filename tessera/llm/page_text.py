@@ -5,7 +5,8 @@ the like are left out where the markup names them, and what stands in an ``artic
 ``main`` element is kept.  Lines that the markup leaves open are settled by differencing:
 within each host, pages are sorted by URL path, each is aligned with its neighbour by the
 longest common subsequence of lines, and open lines that both share are template text.
-A page that shares all its lines is a copy of its neighbour and stays whole.
+Copies of a page are all aligned with the nearest page that differs from them.  A page of
+which nothing would be left stays whole.
 
 Pages are sorted by range over hosts and paths, so a host with many pages spreads over
 many tasks.
@@ -126,10 +127,10 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
 
 def article_text(lines: list[str], sure: list[bool], neighbour: list[str]) -> str:
     """The lines to keep of a page, given those of its nearest page."""
-    if any(sure):
-        return "\n".join(line for line, s in zip(lines, sure) if s)
+    if all(sure):
+        return "\n".join(lines)
     template = shared_lines(lines, neighbour)
-    return "\n".join(line for i, line in enumerate(lines) if i not in template or len(template) == len(lines))
+    return "\n".join([line for i, line in enumerate(lines) if sure[i] or i not in template] or lines)
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -157,32 +158,37 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
             )
 
     def difference(batches):
-        """Pages come sorted; each is paired with the one before it, the first of a host with the next."""
-        waiting = previous = None
+        """Pages come sorted; each is paired with the last one before it that differs, the first of a host with the next."""
+        waiting: list[dict] = []  # copies at the start of a host, which share their lines
+        host = latest = before = kind = None
 
         def out(rows):
             texts = [article_text(r["lines"], r["sure"], n) for r, n in rows]
             columns = [[r["key"] for r, _ in rows], [r["url"] for r, _ in rows], texts, [len(t) for t in texts]]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kind)], ["key", "url", "text", "n_chars"])
 
-        kind = None
+        def settle(neighbour):
+            for k in range(0, len(waiting), 1000):
+                yield out([(row, neighbour) for row in waiting[k : k + 1000]])
+            waiting.clear()
+
         for b in batches:
             kind = [b.schema.field("key").type, b.schema.field("url").type, pa.string(), pa.int64()]
             ready = []
             for row in b.to_pylist():
-                same = previous is not None and previous["host"] == row["host"]
-                if waiting is not None:
-                    ready.append((waiting, row["lines"] if same else []))
-                    waiting = None
-                if same:
-                    ready.append((row, previous["lines"]))
+                if row["host"] != host:
+                    yield from settle([])
+                    host, latest, before = row["host"], row["lines"], None
+                elif row["lines"] != latest:
+                    yield from settle(row["lines"])
+                    latest, before = row["lines"], latest
+                if before is None:
+                    waiting.append(row | {"lines": latest})
                 else:
-                    waiting = row
-                previous = row
+                    ready.append((row, before))
             if ready:
                 yield out(ready)
-        if waiting is not None:
-            yield out([(waiting, [])])
+        yield from settle([])
 
     lines = named.mapInArrow(parse, f"key {kinds[key]}, url {kinds[url]}, host string, path string, lines array<string>, sure array<boolean>")
     sorted_pages = lines.repartitionByRange("host", "path", "key").sortWithinPartitions("host", "path", "key")

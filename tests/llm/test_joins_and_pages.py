@@ -68,6 +68,14 @@ def test_page_text(spark):
     assert got == {k: (t, len(t)) for k, t in want.items()}
 
 
+def test_text_beside_an_article_is_kept(spark):
+    """Copies, too, lose the menu but not their headline."""
+    page = lambda n: f"<body><div>Top menu line</div><div>Headline {n}</div><article><p>Story {n}</p><p>Same closing words</p></article><div>Site info</div></body>"
+    rows = [(k, f"http://a.example/p/{k}", page(n)) for k, n in enumerate([1, 1, 2, 2, 2, 3])]
+    got = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()}
+    assert got == {k: f"Headline {n}\nStory {n}\nSame closing words" for k, n in enumerate([1, 1, 2, 2, 2, 3])}
+
+
 def test_url_rules(spark):
     urls = [
         ("HTTPS://News.Example.NET/en/1?x=/fr/", "news.example.net", "/en/1", "example.net/en/", "allow"),
