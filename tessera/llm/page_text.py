@@ -2,9 +2,13 @@
 
 A page is cut into lines, one for each block of text.  Menus, footers, adverts, forms and
 the like are left out where the markup names them, and what stands in an ``article`` or
-``main`` element is kept.  Lines that the markup leaves open are settled by differencing:
-within each host, pages are sorted by URL path, each is aligned with its neighbour by the
-longest common subsequence of lines, and open lines that both share are template text.
+``main`` element is kept.  Names such as ``has-sidebar`` also mark wrappers of whole pages,
+so articles inside named elements count again; where articles are nested in different
+numbers of them, as comments and teasers are, those in the fewest are the text.
+
+Lines that the markup leaves open are settled by differencing: within each host, pages are
+sorted by URL path, each is aligned with its neighbour by the longest common subsequence
+of lines, and open lines that both share are template text.
 Copies of a page are all aligned with the nearest page that differs from them.  A page of
 which nothing would be left stays whole.
 
@@ -37,7 +41,8 @@ FURNITURE = re.compile(
     r"nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
-ARTICLE, OPEN, FURNISHING = 2, 1, 0
+#: HIDDEN elements have no article text at all, FURNISHING ones only in articles inside them.
+ARTICLE, OPEN, FURNISHING, HIDDEN = 3, 2, 1, 0
 
 
 class LineParser(HTMLParser):
@@ -47,14 +52,19 @@ class LineParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[str] = []
         self.sure: list[bool] = []
+        self.depth: list[int] = []  # furnishing elements around each line
+        self.least = 1 << 30  # fewest around a line of an article element
         self.text: list[str] = []
-        self.stack: list[tuple[str, int]] = [("", OPEN)]
+        self.stack: list[tuple[str, int, int]] = [("", OPEN, 0)]
 
     def end_line(self) -> None:
         line = " ".join("".join(self.text).split())
         if line:
             self.lines.append(line)
             self.sure.append(self.stack[-1][1] == ARTICLE)
+            self.depth.append(self.stack[-1][2])
+            if any(tag == "article" for tag, _, _ in self.stack):
+                self.least = min(self.least, self.depth[-1])
         self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -64,15 +74,16 @@ class LineParser(HTMLParser):
             self.text.append(" ")
         if tag not in FOLLOWED:
             return
-        role = self.stack[-1][1]
-        named = any(k in ("class", "id", "role") and v and FURNITURE.search(v) for k, v in attrs)
+        _, role, depth = self.stack[-1]
         if tag == "body":
-            role = OPEN
-        elif named or tag in DROPPED and not (tag == "header" and role == ARTICLE):
-            role = FURNISHING
-        elif tag in ("article", "main") and not any(t in ("article", "main") for t, _ in self.stack):
-            role = ARTICLE
-        self.stack.append((tag, role))
+            role, depth = OPEN, 0
+        elif tag in ("article", "main"):
+            role = role and ARTICLE
+        elif tag in DROPPED and tag != "form" and not (tag == "header" and role == ARTICLE):
+            role = HIDDEN
+        elif role and (tag == "form" or any(k in ("class", "id", "role") and v and FURNITURE.search(v) for k, v in attrs)):
+            role, depth = FURNISHING, depth + 1
+        self.stack.append((tag, role, depth))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS or tag in DROPPED:
@@ -83,7 +94,7 @@ class LineParser(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if self.stack[-1][1] != FURNISHING:
+        if self.stack[-1][1] > FURNISHING:
             self.text.append(data)
 
 
@@ -93,7 +104,8 @@ def page_lines(html: str | None) -> tuple[list[str], list[bool]]:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    return parser.lines, parser.sure
+    kept = [i for i, d in enumerate(parser.depth) if d <= parser.least]
+    return [parser.lines[i] for i in kept], [parser.sure[i] for i in kept]
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:

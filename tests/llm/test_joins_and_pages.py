@@ -76,6 +76,22 @@ def test_text_beside_an_article_is_kept(spark):
     assert got == {k: f"Headline {n}\nStory {n}\nSame closing words" for k, n in enumerate([1, 1, 2, 2, 2, 3])}
 
 
+@pytest.mark.parametrize(
+    "body, want",
+    [
+        ('<main class="content has-sidebar"><article><p>Story</p></article><aside>Ad</aside></main>', ["Story"]),
+        ('<article class="post category-social"><p>Story</p></article>', ["Story"]),
+        ('<main><h1>Title</h1><div class="with-sidebar"><p>Links</p><article><p>Story</p></article></div></main>', ["Title", "Story"]),
+        ('<form><div id="page-nav-left"><main>Story</main></div></form>', ["Story"]),
+        ('<div class="has-sidebar"><article>Story</article><div id="comments"><article>Reply</article></div></div>', ["Story"]),
+        ('<article>Story<div class="related"><article>Teaser</article></div></article><nav><article>Menu</article></nav>', ["Story"]),
+    ],
+)
+def test_articles_in_elements_named_like_furniture(body, want):
+    lines, sure = page_text.page_lines(f"<body>{body}</body>")
+    assert lines == want and all(sure)
+
+
 def test_url_rules(spark):
     urls = [
         ("HTTPS://News.Example.NET/en/1?x=/fr/", "news.example.net", "/en/1", "example.net/en/", "allow"),
