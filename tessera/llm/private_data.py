@@ -28,10 +28,14 @@ FORMATS = {
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?+[0-9]){13,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: Strings of eight characters or more that hold a letter and a digit.
-IDENTIFIER = r"(?<![A-Za-z0-9_+/@.-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{8,}+(?![@.][A-Za-z0-9])"
+#: Strings of eight characters or more that hold a letter and a digit, and numbers of seven
+#: digits or more (as local phone numbers have) with any separators.
+IDENTIFIER = (
+    r"(?<![A-Za-z0-9_+/@.-])(?:(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{8,}+(?![@.][A-Za-z0-9])"
+    r"|(?<![0-9)] )(?:\([0-9]++\)[ -]?+)?+[0-9](?:[ ./-]?+[0-9]){6,}+(?![@.]?[A-Za-z0-9_]))"
+)
 #: Key formats that are known beforehand: access key ids, and hexadecimal digests.
-KEY = r"^(?:AKIA[0-9A-Z]{16}|[0-9a-f]{16,})$"
+KEY = r"^(?:AKIA[0-9A-Z]{16}|(?=[0-9]*+[a-f])[0-9a-f]{16,})$"
 #: What stands before a value: a word with any assignment and quote.
 CONTEXT = r"([\p{L}_]{1,40}[ ]?[=:]?[ ]?[\"']?)$"
 ROUNDS, CONFIDENT, VALUES = 3, 0.8, 3
@@ -141,7 +145,8 @@ def personal_data(documents: DataFrame, text: str = "text", keep: list[str] | No
     others = each.where("span.kind = 'secret'").dropDuplicates(["text_hash", "span"]).join(patterns, "pattern", "left")
     learned = others.where("sure or seed").groupBy("text_hash").agg(F.array_sort(F.collect_list("span")).alias("learned"))
     out = read.drop("other").join(learned, "text_hash", "left")
-    return out.select(*keep, "text_hash", "base", F.coalesce("learned", F.array().cast(SPANS)).alias("learned"))
+    more = F.filter("learned", lambda x: ~F.exists("base", lambda y: (y["start"] <= x["start"]) & (x["end"] <= y["end"])))  # a card number is one already
+    return out.select(*keep, "text_hash", "base", F.coalesce(more, F.array().cast(SPANS)).alias("learned"))
 
 
 def span_list(spans: Column) -> Column:

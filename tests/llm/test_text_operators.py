@@ -96,6 +96,18 @@ def test_private_data_spans_and_redaction(spark):
     assert clean[len(texts) - 1] == "the passcode: <secret> stays" and clean[8] == "é <card>-"
 
 
+def test_numbers_are_found_by_learned_contexts(spark):
+    """All numbers are made up for the test."""
+    known = [f"phone: +1 (017) 555-77{k}" for k in range(10, 40)] + ["card: 4111 1111 1111 1111, card: 5500 0000 0000 0004, card: 3400 0000 0000 009"]
+    local = ["555-0142", "(017) 555-0143", "555 01 44", "078-05-1120", "5550145"]
+    texts = known + [f"my phone: {n}, call me" for n in local] + ["built in 1234567890123456 steps, 555-0142 of them"]
+    docs = frame(spark, texts)
+    learned = {r.doc_id: [x.value for x in r.learned] for r in private_data.personal_data(docs, keep=["doc_id"]).collect()}
+    assert learned == {k: [local[k - len(known)]] if len(known) <= k < len(texts) - 1 else [] for k in range(len(texts))}
+    clean = {r.doc_id: r.text for r in private_data.redact(docs).collect()}
+    assert all(clean[len(known) + k] == "my phone: <secret>, call me" for k in range(len(local))) and clean[len(texts) - 1] == texts[-1]
+
+
 def test_licences(spark):
     texts = [None, "Licensed under the Apache License, Version 2.0.", "x CC-BY all rights reserved cc by", "licensed under the moon", "x " * 5000 + "released under the MIT license"]
     got = [(r.n_base, r.first_word, r.last_word, r.base_labels, r.labels) for r in licences.licence_notices(frame(spark, texts)).orderBy("doc_id").collect()]
