@@ -1,6 +1,7 @@
 """Ready-made jobs: each applies one operator to a whole table in a folder of Parquet tables.
 
-Every job is ``job(spark, tables_dir) -> DataFrame``, with one row for each row of its table.
+Every job is ``job(spark, tables_dir) -> DataFrame``, with one row for each row of its table
+unless it says otherwise.
 """
 
 from __future__ import annotations
@@ -8,7 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, decontamination, labelled, licences, near_duplicates, page_text, private_data, quality_model, repetition, toxicity, url_filter
+from tessera.llm import (
+    bpe,
+    decontamination,
+    labelled,
+    licences,
+    line_dedup,
+    near_duplicates,
+    page_text,
+    private_data,
+    quality_model,
+    repetition,
+    source_divergence,
+    token_alignment,
+    toxicity,
+    url_filter,
+)
 from tessera.sources.tables import load
 
 
@@ -83,3 +99,22 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text they decode to."""
     return bpe.round_trip_digests(load(spark, tables_dir, "documents"), keep=["doc_id"])
+
+
+def source_divergences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the wording of every source of documents differs from its language's other sources; ranked rows per source."""
+    return source_divergence.source_divergence(load(spark, tables_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up on every document, and how usual its links are in the corpus."""
+    documents = load(spark, tables_dir, "documents").select("doc_id", "text")
+    columns = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    return token_alignment.align_tokenizers(documents).select(*columns)
+
+
+def common_line_report(spark: SparkSession, tables_dir: str, least_docs: int = 10) -> DataFrame:
+    """Every document's lines, how many of them ``least_docs`` documents share, and a digest of the text without these."""
+    documents = load(spark, tables_dir, "documents")
+    cleaned = line_dedup.drop_common_lines(documents, line_dedup.index_lines(documents, least_docs), keep=["doc_id"])
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
