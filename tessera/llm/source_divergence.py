@@ -28,8 +28,10 @@ from tessera.session import fresh_dir
 SCALE = 1_000_000_000
 #: A term is a run of letters A-Z, a-z and characters outside ASCII.
 TERM_BREAKS = separators(bytes(b for b in range(128) if not chr(b).isalpha()))
-#: Terms of one language and sources of one language that a single task compares.
-BLOCK_TERMS, BLOCK_SOURCES = 1 << 16, 64
+#: Terms of one source among which a single task finds the skyband.
+BLOCK_TERMS = 1 << 16
+#: Terms and sources of one language whose rates a single task holds as a matrix.
+PAIR_TERMS, BLOCK_SOURCES = 1 << 13, 64
 #: How many blocks of terms are merged into one.
 MERGED_BLOCKS = 16
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -211,7 +213,7 @@ def source_divergence(documents: DataFrame, least_docs: int = 3, top: int = 200)
     rated = rated.withColumn("p", rate(F.col("n"), F.col("total"), F.col("terms"))).withColumn("q", rate(F.col("lang_n"), F.col("lang_total"), F.col("terms")))
     above = rated.where("p > q").select("lang", "source", "term", "n", "lang_n", divergence(F.col("p"), F.col("q")).alias("value"))
     per_source = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    pairs = source_pairs(rated, groups, blocks).withColumn("rank", F.row_number().over(per_source))
+    pairs = source_pairs(rated, groups, max(1, -(-most // PAIR_TERMS))).withColumn("rank", F.row_number().over(per_source))
     return pairs.select("lang", "source", F.lit("pair").alias("part"), "item", "value", "rank").unionAll(
         top_terms(above, top, blocks).select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), "value", "rank")
     )

@@ -81,6 +81,7 @@ def divergence_rows(rows, least, top):
 def test_divergence_equals_plain_counting(spark, monkeypatch, blocks):
     if blocks == "many blocks":
         monkeypatch.setattr(source_divergence, "BLOCK_TERMS", 3)
+        monkeypatch.setattr(source_divergence, "PAIR_TERMS", 4)
         monkeypatch.setattr(source_divergence, "BLOCK_SOURCES", 2)
     rng = random.Random(5)
     words = [f"{a}{b}" for a in "aBcdÉ日" for b in "xyzw"]
