@@ -39,6 +39,8 @@ PIECES_FILE = "piece_bpe_32k.model"
 TABLE_BYTES = 256 << 20
 #: Keys of one hash function, places of one block of a count vector, and vectors summed by one task.
 FUNCTION_KEYS, BLOCK, FAN_IN = 1 << 20, 1 << 16, 16
+#: Bytes of text that are encoded, and of packed ids that are aligned, at a time.
+SLICE_BYTES = 1 << 20
 #: Groups with more links than this are counted by distinct ids first.
 LARGE_GROUP = 1 << 12
 
@@ -188,11 +190,13 @@ def function_of(pairs: np.ndarray, functions: int) -> np.ndarray:
 def encode_twice(documents: DataFrame, ranks_path: str, pieces_path: str, text: str = "text") -> DataFrame:
     """``documents`` with the packed token ids ``a_ids`` and ``b_ids`` of each text, written to the shared folder."""
     path = fresh_dir(documents.sparkSession, "two-tokenizers")
-    with_text_columns(documents, text, lambda texts: tokenizers(ranks_path, pieces_path).encode(texts), "a_ids binary, b_ids binary", [c for c in documents.columns if c != text]).write.parquet(path)
+    keep = [c for c in documents.columns if c != text]
+    encoded = with_text_columns(documents, text, lambda texts: tokenizers(ranks_path, pieces_path).encode(texts), "a_ids binary, b_ids binary", keep, SLICE_BYTES)
+    encoded.write.parquet(path)
     return documents.sparkSession.read.parquet(path)
 
 
-def token_slices(batches: Iterator[pa.RecordBatch], most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def token_slices(batches: Iterator[pa.RecordBatch], most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``most`` bytes of packed ids of A, one row at least."""
     for batch in batches:
         sizes = np.concatenate([[0], np.cumsum(pc.binary_length(batch.column("a_ids")).to_numpy(zero_copy_only=False))])
