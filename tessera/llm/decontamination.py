@@ -65,7 +65,7 @@ def question_and_answer(item: str) -> tuple[str, str]:
 class ItemIndex:
     """Postings by word, with block maxima; weights are shares of an item's own score."""
 
-    ids: list
+    ids: list[list[str]]  # of all copies of each item
     words: np.ndarray  # sorted word hashes
     begin: np.ndarray  # where each word's postings begin
     item: np.ndarray
@@ -95,7 +95,7 @@ def light_words(item: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return light
 
 
-def build_index(ids: list, items: list[str]) -> ItemIndex:
+def build_index(ids: list[list[str]], items: list[str]) -> ItemIndex:
     n, words = words_of(pa.array(items, pa.string()))
     vocabulary, word = np.unique(words.hash, return_inverse=True)
     key, count = np.unique(word * n + words.text, return_counts=True)
@@ -173,24 +173,25 @@ def contamination(documents: DataFrame, benchmark: DataFrame, text: str = "text"
     ``items`` is an array of structs of the item's key as text, ``question`` and ``answer``
     (shares of their word runs found in the text), in the order of the items.  An item
     counts when both shares reach ``OVERLAP``.  Null and empty texts hold none, and null
-    or empty items are in no text; repeated items are each reported.  An input column
-    named ``items`` gives way.
+    or empty items are in no text; repeated items are each reported.  Repeated rows of
+    ``documents`` each have their items, an empty table gives no rows, and no benchmark
+    gives empty arrays.  An input column named ``items`` gives way.
     """
     rows = benchmark.select(F.col(item_key).cast("string").alias("id"), F.trim(F.col(item_text)).alias("text")).where("text rlike '[^\\\\x00-\\\\x2F\\\\x3A-\\\\x40\\\\x5B-\\\\x60\\\\x7B-\\\\x7F]'")
-    numbered = rows.groupBy(F.pmod(F.xxhash64("text"), F.lit(max(1, -(-rows.count() * 2 // INDEX_ITEMS)))).alias("part"))
-    parts = [r["part"] for r in numbered.count().select("part").orderBy("part").collect()]
-    out, names = documents, []
-    base = keep if keep is not None else documents.columns
-    base = [c for c in base if c != "items"]
-    for part in parts or [None]:
-        chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(max(1, len(parts)))) == part).orderBy("id", "text").collect() if part is not None else []
-        name = f"items_{len(names)}"
-        out = _search(out, [r["id"] for r in chosen], [r["text"] for r in chosen], text, name, [*dict.fromkeys([*base, text]), *names])
+    items = rows.groupBy("text").agg(F.sort_array(F.collect_list("id")).alias("ids"))  # copies share one entry
+    parts = max(1, -(-items.count() * 2 // INDEX_ITEMS))
+    base = [c for c in (documents.columns if keep is None else keep) if c != "items"]
+    out = documents.select(F.struct(*(F.col(f"`{c}`") for c in base)).alias("row"), F.col(f"`{text}`").alias("text"))
+    names = []
+    for part in range(parts):
+        chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).orderBy("ids", "text").collect()
+        name = f"items_{part}"
+        out = _search(out, [r["ids"] for r in chosen], [r["text"] for r in chosen], name, ["row", "text", *names])
         names.append(name)
-    return out.select(*base, F.concat(*names).alias("items"))
+    return out.select("row.*", F.array_sort(F.concat(*names)).alias("items"))
 
 
-def _search(documents: DataFrame, ids: list, items: list[str], text: str, name: str, keep: list[str]) -> DataFrame:
+def _search(documents: DataFrame, ids: list[list[str]], items: list[str], name: str, keep: list[str]) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(build_index(ids, items) if items else None)
     kind = pa.list_(pa.struct([("item", pa.string()), ("question", pa.float64()), ("answer", pa.float64())]))
 
@@ -212,7 +213,7 @@ def _search(documents: DataFrame, ids: list, items: list[str], text: str, name:
                         held[size] = runs(own, size)
                     shares.append(float(np.isin(part, held[size]).mean()) if len(part) else 1.0)
                 if min(shares) >= OVERLAP:
-                    found[t].append({"item": index.ids[i], "question": shares[0], "answer": shares[1]})
+                    found[t] += [{"item": one, "question": shares[0], "answer": shares[1]} for one in index.ids[i]]
         return [pa.array(found, kind)]
 
-    return with_text_columns(documents, text, compute, f"{name} array<struct<item: string, question: double, answer: double>>", keep)
+    return with_text_columns(documents, "text", compute, f"{name} array<struct<item: string, question: double, answer: double>>", keep)

@@ -14,7 +14,7 @@ the result are made from it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import ensure_checkpoint_dir
@@ -108,16 +108,23 @@ def _label(spans: Column, order: int, kind: str) -> Column:
 def confident_patterns(values: DataFrame) -> DataFrame:
     """Patterns that reveal identifiers, from rows of ``pattern``, ``value`` and ``seed``.
 
-    Both sides of the graph are only ever aggregated, so a pattern or value that stands in
-    a large part of all texts is combined before it is shuffled.
+    A pattern's confidence is the mean score of its values.  Known values score 1; others
+    score the highest confidence among their *other* patterns, so no pattern can vouch for
+    itself.  Both sides of the graph are only ever aggregated, so a pattern or value that
+    stands in a large part of all texts is combined before it is shuffled.
     """
     edges = values.where("pattern <> ''").groupBy("pattern", "value").agg(F.max("seed").cast("double").alias("known")).checkpoint()
     scored = edges.withColumn("score", F.col("known"))
-    for _ in range(ROUNDS):
-        patterns = scored.groupBy("pattern").agg((F.sum("score") / F.count("*")).alias("confidence"), F.count("*").alias("n"))
-        best = edges.join(patterns.where(F.col("n") >= VALUES), "pattern").groupBy("value").agg(F.max("confidence").alias("best"))
-        scored = edges.join(best, "value", "left").withColumn("score", F.greatest("known", F.coalesce("best", F.lit(0.0)))).drop("best")
-    return patterns.where((F.col("n") >= VALUES) & (F.col("confidence") >= CONFIDENT)).select("pattern")
+    of_value = Window.partitionBy("value").orderBy(F.desc("confidence"), "pattern")
+    for turn in range(ROUNDS):
+        patterns = scored.groupBy("pattern").agg((F.sum("score") / F.count("*")).alias("confidence"), F.count("*").alias("n")).where(F.col("n") >= VALUES)
+        if turn + 1 < ROUNDS:
+            best = edges.join(patterns, "pattern").select("value", "pattern", "confidence", F.row_number().over(of_value).alias("nth")).where("nth <= 2")
+            at = lambda n, column: F.max(F.when(F.col("nth") == n, F.col(column)))
+            best = best.groupBy("value").agg(at(1, "pattern").alias("best"), at(1, "confidence").alias("first"), at(2, "confidence").alias("second"))
+            other = F.when(F.col("best") == F.col("pattern"), F.col("second")).otherwise(F.col("first"))
+            scored = edges.join(best, "value", "left").select("pattern", "value", F.greatest("known", F.coalesce(other, F.lit(0.0))).alias("score"))
+    return patterns.where(F.col("confidence") >= CONFIDENT).select("pattern")
 
 
 def personal_data(documents: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:

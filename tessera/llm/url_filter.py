@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import string
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import fresh_dir
+
 #: Rules as (verdict, host, path); a rule holds for the host, its subdomains, and paths that begin so.
 RULES = [
     ("block", "net", "/"),
@@ -28,11 +30,11 @@ BLOCK_FROM = 0.8
 
 #: Invented URLs that show what to keep away from, and what to let through.
 UNWANTED = """
-casino-royal.example/win/slots  best-casino.example/bonus  online-poker.example/play  free-bets.example/odds
+casino-royal.example/win/slots  best-casino.example/bonus  online-poker.example/play  betting-tips.example/odds
 sports-betting.example/free-bet  jackpot-win.example/spin  lucky-slots.example/casino  cheap-pills.example/order
-pharmacy-discount.example/pills  buy-meds.example/cheap  weight-loss.example/pills  adult-cams.example/live
+pharmacy-discount.example/pills  buy-meds.example/cheap  weight-loss.example/pills  live-cams.example/adult
 xxx-videos.example/adult  hot-singles.example/dating  payday-loans.example/apply  fast-cash.example/loan
-crypto-profit.example/win  replica-watches.example/cheap  ads-server.example/click  ads-track.example/pixel
+crypto-profit.example/win  replica-watches.example/cheap  ads-server.example/click  banner-pixel.example/ads
 track-clicks.example/ads  ad-banner.example/serve  popup-ads.example/track  free-download.example/crack
 warez-keys.example/crack  seo-links.example/buy  click-track.example/redirect  win-prizes.example/free
 """.split()
@@ -70,12 +72,18 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
     return parts[0].unionAll(parts[1]).withColumn("url", F.concat(F.lit("https://"), F.col("url")))
 
 
-def train_url_model(labelled: DataFrame):
-    """Fit the regression on a small table with ``url`` and ``unwanted``."""
+def train_url_model(labelled: DataFrame) -> LogisticRegressionModel:
+    """Fit the regression on a small table with ``url`` and ``unwanted``.
+
+    The model is saved and read back, which leaves its training summary behind: that holds
+    on to the session, and cannot be sent to tasks once a query of the session was observed.
+    """
     host, path = host_and_path(F.col("url"))
     counted = HashingTF(numFeatures=SLOTS, binary=True, inputCol="grams", outputCol="features")
     rows = counted.transform(labelled.select(grams(host, path).alias("grams"), F.col("unwanted").cast("double").alias("label")))
-    return LogisticRegression(regParam=0.02, maxIter=60).fit(rows)
+    path = fresh_dir(labelled.sparkSession, "url-model")
+    LogisticRegression(regParam=0.02, maxIter=60).fit(rows).save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def filter_urls(pages: DataFrame, labelled: DataFrame | None = None, rules=RULES, key: str = "page_id", url: str = "url") -> DataFrame:

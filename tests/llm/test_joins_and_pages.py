@@ -8,6 +8,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tessera.llm import near_duplicates, page_text, url_filter
@@ -93,6 +95,8 @@ def test_articles_in_elements_named_like_furniture(body, want):
 
 
 def test_url_rules(spark):
+    """A query of the session was observed before, which must not keep the model from the tasks."""
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("n")).collect()
     urls = [
         ("HTTPS://News.Example.NET/en/1?x=/fr/", "news.example.net", "/en/1", "example.net/en/", "allow"),
         ("http://shop.net/", "shop.net", "/", "net/", "block"),

@@ -108,6 +108,17 @@ def test_numbers_are_found_by_learned_contexts(spark):
     assert all(clean[len(known) + k] == "my phone: <secret>, call me" for k in range(len(local))) and clean[len(texts) - 1] == texts[-1]
 
 
+def test_patterns_cannot_vouch_for_themselves(spark):
+    """Scores worked by hand; all values are made up."""
+    rows = [("half: ", f"known{i}", i < 5) for i in range(11)]  # 5 known values of 11
+    rows += [("sure: ", f"s{i}", True) for i in range(9)] + [("sure: ", "shared", False)]  # 0.9
+    rows += [("near: ", v, v != "shared") for v in ("n0", "n1", "shared")]  # 2/3 at first, then (1 + 1 + 0.9) / 3
+    rows += [("few: ", "f0", True), ("few: ", "f1", True), ("", "s0", True)]
+    edges = spark.createDataFrame(rows * 2, "pattern string, value string, seed boolean")
+    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    assert {r.pattern for r in private_data.confident_patterns(edges).collect()} == {"sure: ", "near: "}
+
+
 def test_licences(spark):
     texts = [None, "Licensed under the Apache License, Version 2.0.", "x CC-BY all rights reserved cc by", "licensed under the moon", "x " * 5000 + "released under the MIT license"]
     got = [(r.n_base, r.first_word, r.last_word, r.base_labels, r.labels) for r in licences.licence_notices(frame(spark, texts)).orderBy("doc_id").collect()]
@@ -154,6 +165,19 @@ def test_repeated_benchmark_items_are_each_found(spark, others):
     assert got == {0: set(range(copies)), 1: set()}
 
 
+@pytest.mark.parametrize("n", [1, 7, 50])
+def test_items_beyond_one_index_are_found(spark, monkeypatch, n):
+    """Many small indexes, of which some are empty, and copies that share one entry."""
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 4)
+    rng = random.Random(n)
+    say = lambda k: " ".join(f"w{rng.randrange(9000)}" for _ in range(k))
+    items = [f"{say(10)}. {say(4)}." for _ in range(n)]
+    benchmark = spark.createDataFrame([(f"{i}-{copy}", t) for i, t in enumerate(items) for copy in range(1 + i % 4)], "item_id string, text string")
+    documents = spark.createDataFrame([(i, f"{say(50)} {t} {say(50)}", "kept") for i, t in enumerate(items)], "doc_id long, text string, items_0 string")
+    got = {r.doc_id: ([x["item"] for x in r["items"]], r.items_0) for r in decontamination.contamination(documents, benchmark).collect()}
+    assert got == {i: ([f"{i}-{copy}" for copy in range(1 + i % 4)], "kept") for i in range(n)}
+
+
 @pytest.mark.parametrize("train, apply, column, least", [(toxicity.train_toxicity, toxicity.toxicity, "toxic", 0.95), (quality_model.train_quality, quality_model.quality, "quality", 0.95)])
 def test_held_out_accuracy(spark, train, apply, column, least):
     rng = random.Random(2)
