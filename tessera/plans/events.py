@@ -1,6 +1,6 @@
 """Ordered per-key event jobs over ``user_events`` and ``sensor_readings``: running
-totals, count windows, bursts, IP changes, temperature alarms and event-time windows
-with watermarks (batch forms; streaming forms live in ``tessera.streaming``)."""
+totals, count windows, bursts, IP changes and temperature alarms in batch form, and
+event-time windows with watermarks on a stream."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions.time import parse_utc
 from tessera.operators import patterns as PT
-from tessera.operators.relational import prefix_max_before
+from tessera.session import fresh_dir
 from tessera.sources.tables import load
+from tessera.streaming.core import stream_table
+from tessera.streaming.windows import EventWindows, count_windows, read_counts, read_late
 
 def user_order() -> list[Column]:
     """Per-user event order: event time, then arrival offset."""
@@ -160,14 +162,13 @@ SELECT {key}, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + {s
 SLIDING_WINDOW_COUNTS_SQL = _sliding_sql("url", 10_000, 5_000)
 
 
-def arrivals_with_watermark(spark: SparkSession, tables_dir: str, delay_ms: int = 10_000) -> DataFrame:
-    """User events with the watermark each one meets on arrival (arrival order is
-    ``event_id``): the largest earlier ``event_ms`` minus ``delay_ms``."""
-    # Only the columns the window jobs use are numbered and materialised.
-    ev = user_events(spark, tables_dir).select("event_id", "event_ms", "action", "user_name")
-    n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    with_max = prefix_max_before(ev, "event_id", "event_ms", n, "_seen")
-    return with_max.withColumn("watermark_ms", F.col("_seen") - F.lit(delay_ms)).drop("_seen")
+def count_on_stream(spark: SparkSession, tables_dir: str, windows: EventWindows) -> str:
+    """Run the events through ``windows`` per action, as a stream in arrival order (``event_id``),
+    and return the folder of its outputs: emitted and open windows, and the late events."""
+    base = fresh_dir(spark, "event_windows")
+    stream = stream_table(spark, tables_dir, "user_events").select("event_id", "user_name", "action", "event_ms")
+    count_windows(stream, ["action"], "event_ms", "event_id", windows, f"{base}/out", f"{base}/checkpoint")
+    return f"{base}/out"
 
 
 _WM_SQL = """
@@ -176,22 +177,15 @@ wm AS (SELECT *, max(event_ms) OVER (ORDER BY event_id ROWS BETWEEN UNBOUNDED PR
 """
 
 
-def _windows_of(ms: Column, size_ms: int, slide_ms: int) -> Column:
-    """Start (epoch ms) of every window of ``size_ms`` every ``slide_ms`` holding ``ms``."""
-    last = ms - F.pmod(ms, F.lit(slide_ms))
-    k = size_ms // slide_ms
-    return F.filter(F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: last - i * slide_ms), lambda s: s + size_ms > ms)
-
-
 def watermarked_window_counts(spark: SparkSession, tables_dir: str, size_s: int = 10, slide_s: int = 5,
                               delay_s: int = 10) -> DataFrame:
-    """Window counts where an event only counts in windows still open on its arrival."""
-    ev = arrivals_with_watermark(spark, tables_dir, delay_s * 1000)
-    size, slide = size_s * 1000, slide_s * 1000
-    x = ev.select("action", "watermark_ms", F.explode(_windows_of(F.col("event_ms"), size, slide)).alias("ws"))
-    x = x.where(F.col("watermark_ms").isNull() | (F.col("ws") + size > F.col("watermark_ms")))
-    out = x.groupBy("action", "ws").agg(F.count(F.lit(1)).alias("events"))
-    return out.select("action", _ts(F.col("ws")).alias("window_start"), _ts(F.col("ws") + size).alias("window_end"), "events")
+    """Window counts where an event only counts in windows still open on its arrival.
+
+    Each window is emitted once, when the watermark passes its end; those still open when the
+    input ends are returned as they stand.
+    """
+    windows = EventWindows(size_s * 1000, slide_s * 1000, delay_s * 1000)
+    return read_counts(spark, count_on_stream(spark, tables_dir, windows), ["action"], windows)
 
 
 WATERMARKED_WINDOW_COUNTS_SQL = (
@@ -202,14 +196,12 @@ WATERMARKED_WINDOW_COUNTS_SQL = (
 
 def allowed_lateness_windows(spark: SparkSession, tables_dir: str, size_s: int = 3, delay_s: int = 10,
                              grace_s: int = 2) -> DataFrame:
-    """Tumbling windows that accept events until ``grace`` past their end (by watermark)."""
-    ev = arrivals_with_watermark(spark, tables_dir, delay_s * 1000)
-    size = size_s * 1000
-    ws = F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(size))
-    x = ev.select("action", ws.alias("ws"), "watermark_ms")
-    x = x.where(F.col("watermark_ms").isNull() | (F.col("ws") + size + grace_s * 1000 > F.col("watermark_ms")))
-    out = x.groupBy("action", "ws").agg(F.count(F.lit(1)).alias("events"))
-    return out.select("action", _ts(F.col("ws")).alias("window_start"), _ts(F.col("ws") + size).alias("window_end"), "events")
+    """Tumbling windows that accept events until ``grace`` past their end (by watermark).
+
+    Every event accepted after the end emits the window's count again; the last one is returned.
+    """
+    windows = EventWindows(size_s * 1000, size_s * 1000, delay_s * 1000, grace_s * 1000)
+    return read_counts(spark, count_on_stream(spark, tables_dir, windows), ["action"], windows)
 
 
 ALLOWED_LATENESS_WINDOWS_SQL = (
@@ -219,13 +211,18 @@ FROM x WHERE watermark_ms IS NULL OR ws + 3000 + 2000 > watermark_ms GROUP BY 1,
 )
 
 
+def late_event_outputs(spark: SparkSession, tables_dir: str, size_s: int = 3, delay_s: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Both outputs of one run: counts per action and window of the events that were not late,
+    and the late events, whose window had already closed when they arrived."""
+    windows = EventWindows(size_s * 1000, size_s * 1000, delay_s * 1000)
+    out = count_on_stream(spark, tables_dir, windows)
+    late = read_late(spark, out).select("event_id", "user_name", "action", "event_ms", "window_start")
+    return read_counts(spark, out, ["action"], windows), late
+
+
 def late_event_side_output(spark: SparkSession, tables_dir: str, size_s: int = 3, delay_s: int = 10) -> DataFrame:
-    """Events whose window had already closed when they arrived (the side output)."""
-    ev = arrivals_with_watermark(spark, tables_dir, delay_s * 1000)
-    size = size_s * 1000
-    ws = F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(size))
-    late = ev.where(ws + size <= F.col("watermark_ms"))
-    return late.select("event_id", "user_name", "action", "event_ms", _ts(ws).alias("window_start"))
+    """The side output of ``late_event_outputs``: events whose window had already closed."""
+    return late_event_outputs(spark, tables_dir, size_s, delay_s)[1]
 
 
 LATE_EVENT_SIDE_OUTPUT_SQL = (
@@ -235,13 +232,8 @@ FROM wm WHERE event_ms - event_ms % 3000 + 3000 <= watermark_ms"""
 
 
 def late_event_main_output(spark: SparkSession, tables_dir: str, size_s: int = 3, delay_s: int = 10) -> DataFrame:
-    """The main output beside the side output: per (action, window) counts of on-time events."""
-    ev = arrivals_with_watermark(spark, tables_dir, delay_s * 1000)
-    size = size_s * 1000
-    ws = F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(size))
-    on_time = ev.where(F.col("watermark_ms").isNull() | (ws + size > F.col("watermark_ms")))
-    out = on_time.groupBy("action", ws.alias("ws")).agg(F.count(F.lit(1)).alias("events"))
-    return out.select("action", _ts(F.col("ws")).alias("window_start"), _ts(F.col("ws") + size).alias("window_end"), "events")
+    """The main output of ``late_event_outputs``: per (action, window) counts of on-time events."""
+    return late_event_outputs(spark, tables_dir, size_s, delay_s)[0]
 
 
 LATE_EVENT_MAIN_OUTPUT_SQL = (

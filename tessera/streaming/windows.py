@@ -53,8 +53,10 @@ def count_windows(stream: DataFrame, key: Sequence[str], time_col: str, arrival_
     arrival, also from one micro-batch to the next.
     """
     key = list(key)
-    size, grace = windows.size, windows.grace
-    passed = lambda watermark, wait=0: F.coalesce(F.col("start") + size + wait <= watermark, F.lit(False))
+    grace = windows.grace
+
+    def passed(watermark: Column, wait: int = 0) -> Column:
+        return F.coalesce(F.col("start") + windows.size + wait <= watermark, F.lit(False))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -81,7 +83,9 @@ def count_windows(stream: DataFrame, key: Sequence[str], time_col: str, arrival_
             first = new.where((F.col("on_time") > 0) & passed(after) & ~passed(before)).select(*key, "start", F.lit(1).cast("long").alias("version"), F.col("on_time").alias("events"))
             if grace:
                 nth = F.row_number().over(Window.partitionBy(*key, "start").orderBy(arrival_col)) + F.col("after_before")
-                again = each.where("_after").join(new, [*key, "start"]).withColumn("nth", nth)
+                totals = new.select(*(F.col(c).alias(f"_of_{c}") for c in [*key, "start"]), "on_time", "after_before")
+                same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in [*key, "start"]]
+                again = each.where("_after").join(totals, same).withColumn("nth", nth)
                 first = first.unionAll(again.select(*key, "start", F.col("nth") + (F.col("on_time") > 0).cast("long"), F.col("on_time") + F.col("nth")))
             first.write.mode("overwrite").parquet(f"{out}/emitted/batch={batch_id}")
             new.unpersist()

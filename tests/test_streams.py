@@ -123,6 +123,7 @@ def _replay_one_per_file(spark, rows, schema, folder):
 def test_window_streams_follow_arrival_watermarks(spark, tmp_path):
     from tessera.streaming import jobs as J
     from tessera.streaming.core import stream_parquet
+    from tessera.streaming.windows import EventWindows, count_windows, read_counts, read_late
 
     schema = "event_id long, user_name string, action string, event_ms long"
     # the worked example: event times 13 s, 16 s, then 13 s again, arriving late
@@ -141,10 +142,11 @@ def test_window_streams_follow_arrival_watermarks(spark, tmp_path):
     _replay_one_per_file(spark, rows, schema, src2)
     s2 = stream_parquet(spark, src2, max_files=1, schema=spark.createDataFrame([], schema).schema)
     out2, ckpt2 = str(tmp_path / "l"), str(tmp_path / "lc")
-    J.late_events_stream(s2, "event_ms", 3, 10, out2, ckpt2)
-    late = sorted(r["event_id"] for r in spark.read.parquet(f"{out2}/late").collect())
-    on_time = sorted(r["event_id"] for r in spark.read.parquet(f"{out2}/on_time").collect())
-    assert late == [3] and on_time == [1, 2, 4]
+    windows = EventWindows(3_000, 3_000, 10_000)
+    count_windows(s2, ["action"], "event_ms", "event_id", windows, out2, ckpt2)
+    late = [r["event_id"] for r in read_late(spark, out2).collect()]
+    on_time = {(r["window_start"].timestamp(), r["events"]) for r in read_counts(spark, out2, ["action"], windows).collect()}
+    assert late == [3] and on_time == {(18.0, 1), (33.0, 1), (30.0, 1)}
 
 
 def test_mirror_writes_stream_equals_batch(spark, tmp_path):
