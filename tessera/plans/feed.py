@@ -11,6 +11,8 @@ from tessera.operators import records as R
 from tessera.operators import social as SO
 from tessera.session import fresh_dir
 from tessera.sources.tables import load
+from tessera.streaming.core import stream_table
+from tessera.streaming.inbox import maintain_inbox, read_inbox
 
 
 def actions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,9 +54,13 @@ FEED_FOLLOW_GRAPH_SQL = "WITH " + _EDGES_CTE + " SELECT follower, followee, sinc
 
 
 def feed_inbox_fanout(spark: SparkSession, tables_dir: str, cap: int = 1000) -> DataFrame:
-    """Every reader's inbox: the newest ``cap`` posts of each author they follow."""
-    a = actions(spark, tables_dir)
-    return SO.inbox(SO.follow_edges(a), SO.posts(a), cap)
+    """Every reader's inbox: the newest ``cap`` posts of each author they follow.
+
+    Posts are stored by author, and the inbox is maintained from the stream of requests.
+    """
+    base = fresh_dir(spark, "inbox")
+    maintain_inbox(stream_table(spark, tables_dir, "feed_actions"), f"{base}/out", f"{base}/checkpoint", cap)
+    return read_inbox(spark, f"{base}/out")
 
 
 FEED_INBOX_FANOUT_SQL = (

@@ -15,7 +15,7 @@ from tessera.session import fresh_dir
 from tessera.sources.tables import load
 from tessera.streaming import jobs as J
 from tessera.streaming.core import stream_table
-from tessera.streaming.keyed_table import read_table, upsert
+from tessera.streaming.keyed_table import KeyedTable, upsert
 
 
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -64,8 +64,9 @@ def stream_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's row with the highest event id, kept as a keyed table by the stream."""
     out, ckpt = _dirs(spark, "upsert_latest")
     s = stream_table(spark, tables_dir, "user_events").select("user_name", "event_id", "ip", "action", "event_ms")
-    upsert(s, ["user_name"], "event_id", out, ckpt)
-    return read_table(spark, out, ["user_name"], "event_id")
+    table = KeyedTable(out, s.schema, ("user_name",), "event_id")
+    upsert(s, table, ckpt)
+    return table.read(spark)
 
 
 STREAM_UPSERT_LATEST_SQL = """

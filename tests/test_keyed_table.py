@@ -29,19 +29,19 @@ def test_table_as_of_every_batch(spark, tmp_path):
         for f in os.listdir(src):
             if f.endswith(".parquet") and os.path.getmtime(f"{src}/{f}") > 1_600_000_100:
                 os.utime(f"{src}/{f}", (1_600_000_000 + i, 1_600_000_000 + i))
-    K.upsert(stream_parquet(spark, src, max_files=1), ["k"], "n", out, ckpt, merge_every=3)
-    assert K.last_batch(spark, out) == len(ROWS) - 1
-    assert sorted(d for d in os.listdir(f"{out}/base") if d.startswith("epoch=")) == ["epoch=1", "epoch=2"]
-    for b in range(len(ROWS)):
-        assert _got(K.read_table(spark, out, ["k"], "n", b, 3)) == _newest(ROWS[: b + 1])
+    table = K.KeyedTable(out, spark.read.parquet(src).schema, ("k",), "n", merge_every=3)
+    K.upsert(stream_parquet(spark, src, max_files=1), table, ckpt)
+    assert table.last_batch(spark) == len(ROWS) - 1
+    for b in range(-1, len(ROWS)):
+        assert _got(table.read(spark, b)) == _newest(ROWS[: b + 1])
 
     # a read opens the last base and the changes of its own epoch only
-    files = K.read_table(spark, out, ["k"], "n", merge_every=3).inputFiles()
+    files = table.read(spark).inputFiles()
     assert files and all("epoch=2" in f for f in files)
 
     # the last batch is delivered again, as after a failure before its commit
     for f in (f"{len(ROWS) - 1}", f".{len(ROWS) - 1}.crc"):
         os.remove(f"{ckpt}/commits/{f}")
-    K.upsert(stream_parquet(spark, src, max_files=1), ["k"], "n", out, ckpt, merge_every=3)
-    assert K.last_batch(spark, out) == len(ROWS) - 1
-    assert _got(K.read_table(spark, out, ["k"], "n", merge_every=3)) == _newest(ROWS)
+    K.upsert(stream_parquet(spark, src, max_files=1), table, ckpt)
+    assert table.last_batch(spark) == len(ROWS) - 1
+    assert _got(table.read(spark)) == _newest(ROWS)
