@@ -14,6 +14,7 @@ from tessera.operators import geo as G
 from tessera.operators import relational as REL
 from tessera.operators import search as S
 from tessera.operators.records import mask_fields, phone_digits
+from tessera.operators.term_index import matching_terms, near_terms, write_term_index
 from tessera.operators.udf import map_partitions, phone_digits_batch, register_sql_function
 from tessera.session import fresh_dir
 from tessera.sources.ingest import ingest_incremental
@@ -342,7 +343,17 @@ def member_documents_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs_path = fresh_dir(spark, "member_docs")
     post_path = fresh_dir(spark, "member_postings")
     S.write_index(docs, post, docs_path, post_path, "member_id")
-    return spark.read.parquet(post_path).select("field", "term", "doc_key", "freq")
+    return S.read_postings(spark, post_path).drop("slot")
+
+
+def store_search_index(spark: SparkSession, tables_dir: str, fields: Sequence[str] = TEXT_FIELDS, with_terms: bool = True) -> str:
+    """Store the postings of ``fields``, and the term tables that wildcard and near-term queries
+    need; returns the folder.  Build it once and pass it to the queries as ``index``."""
+    path = fresh_dir(spark, "member_search")
+    S.write_postings(member_postings(spark, tables_dir, fields), f"{path}/postings")
+    if with_terms:
+        write_term_index(S.read_postings(spark, f"{path}/postings"), path)
+    return path
 
 
 _TOKENS_SQL = """
@@ -399,9 +410,10 @@ WHERE coalesce(member_id > 9 AND member_id < 14, false) OR coalesce(age > 17 AND
 """
 
 
-def document_term_query(spark: SparkSession, tables_dir: str, term: str = "hello") -> DataFrame:
-    """Members whose bio holds exactly the token ``term``."""
-    post = member_postings(spark, tables_dir, ["bio"])
+def document_term_query(spark: SparkSession, tables_dir: str, term: str = "hello", index: str | None = None) -> DataFrame:
+    """Members whose bio holds exactly the token ``term``, from the stored postings."""
+    index = index or store_search_index(spark, tables_dir, ["bio"], with_terms=False)
+    post = S.read_postings(spark, f"{index}/postings")
     return S.term_query(post, "bio", term).select(F.col("doc_key").alias("member_id"))
 
 
@@ -410,10 +422,12 @@ DOCUMENT_TERM_QUERY_SQL = (
 )
 
 
-def document_wildcard_query(spark: SparkSession, tables_dir: str, pattern: str = "hel*") -> DataFrame:
-    """Members whose bio has a token matching the glob ``pattern``."""
-    post = member_postings(spark, tables_dir, ["bio"])
-    return S.wildcard_query(post, "bio", pattern).select(F.col("doc_key").alias("member_id"))
+def document_wildcard_query(spark: SparkSession, tables_dir: str, pattern: str = "hel*", index: str | None = None) -> DataFrame:
+    """Members whose bio has a token matching the glob ``pattern``, from the stored index."""
+    index = index or store_search_index(spark, tables_dir, ["bio"])
+    terms = matching_terms(spark, index, "bio", pattern)
+    hits = S.postings_of(S.read_postings(spark, f"{index}/postings"), "bio", terms)
+    return hits.select(F.col("doc_key").alias("member_id")).distinct()
 
 
 DOCUMENT_WILDCARD_QUERY_SQL = (
@@ -423,28 +437,31 @@ DOCUMENT_WILDCARD_QUERY_SQL = (
 )
 
 
-def document_fuzzy_query(spark: SparkSession, tables_dir: str, term: str = "helOL", max_edits: int = 2) -> DataFrame:
+def document_fuzzy_query(spark: SparkSession, tables_dir: str, term: str = "helOL", max_edits: int = 2,
+                         index: str | None = None) -> DataFrame:
     """Members whose bio has tokens within ``max_edits`` OSA edits of ``term``, with those tokens."""
-    post = member_postings(spark, tables_dir, ["bio"])
-    return S.fuzzy_query(post, "bio", term, max_edits).select(F.col("doc_key").alias("member_id"), "matched")
+    index = index or store_search_index(spark, tables_dir, ["bio"])
+    terms = near_terms(spark, index, "bio", term, max_edits)
+    hits = S.postings_of(S.read_postings(spark, f"{index}/postings"), "bio", terms)
+    return hits.groupBy(F.col("doc_key").alias("member_id")).agg(F.array_sort(F.collect_set("term")).alias("matched"))
 
 
 HIGHLIGHT_PRE = "<font style='color:red'>"
 HIGHLIGHT_POST = "</font>"
 
 
-def document_highlight(spark: SparkSession, tables_dir: str, term: str = "hello",
-                       pre_tag: str = HIGHLIGHT_PRE, post_tag: str = HIGHLIGHT_POST) -> DataFrame:
+def document_highlight(spark: SparkSession, tables_dir: str, term: str = "hello", pre_tag: str = HIGHLIGHT_PRE,
+                       post_tag: str = HIGHLIGHT_POST, index: str | None = None) -> DataFrame:
     """Matching bios with the term wrapped in tags, and the total number of hits.
 
-    The total is a one-row aggregate joined back on a constant key (a broadcast hash
-    join), so no window collects the hits into one partition.
+    Hits come from the stored postings, which are also what the total counts: one row, joined
+    back on a constant key, so no window collects the hits into one partition.
     """
-    docs = member_documents(spark, tables_dir).select("member_id", "bio")
-    post = member_postings(spark, tables_dir, ["bio"])
-    hits = docs.join(S.term_query(post, "bio", term).withColumnRenamed("doc_key", "member_id"), "member_id", "left_semi")
+    index = index or store_search_index(spark, tables_dir, ["bio"], with_terms=False)
+    hits = S.term_query(S.read_postings(spark, f"{index}/postings"), "bio", term).select(F.col("doc_key").alias("member_id"))
     total = hits.agg(F.count(F.lit(1)).alias("total_hits")).withColumn("_k", F.lit(1))
-    out = hits.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
+    docs = member_documents(spark, tables_dir).select("member_id", "bio").join(hits, "member_id", "left_semi")
+    out = docs.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
     return out.select("member_id", S.highlight(F.col("bio"), term, pre_tag, post_tag).alias("highlighted"), "total_hits")
 
 
