@@ -110,9 +110,11 @@ def test_addresses_are_counted_before_the_lookup(spark):
 
 
 def test_feed_trims_posts_before_fan_out(spark):
+    from tessera.operators import social
     from tessera.plans import feed
 
-    p = simple_plan(feed.feed_inbox_fanout(spark, tables_dir("sf0.001")))
+    a = feed.actions(spark, tables_dir("sf0.001"))
+    p = simple_plan(social.inbox(social.follow_edges(a), social.posts(a)))
     join = p.find("Join")
     assert join >= 0
     assert "WindowGroupLimit" in p[join:] or "Filter (rank" in p[join:]
