@@ -89,7 +89,25 @@ def divergence(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), q)
 
 
-def skyband(n: np.ndarray, lang_n: np.ndarray, term: np.ndarray, k: int) -> np.ndarray:
+def lower_left(x: np.ndarray, y: np.ndarray, at_x: np.ndarray, at_y: np.ndarray, stripe: int = 1024) -> np.ndarray:
+    """For each place, how many of the points ``(x, y)`` have ``x <= at_x`` and ``y < at_y``.
+
+    Points are cut into stripes by ``x``.  Those in stripes to the left are counted by
+    binary search among their sorted ``y``, only those in a place's own stripe one by one.
+    """
+    order = np.argsort(x, kind="stable")
+    y, left = y[order], np.searchsorted(x[order], at_x, "right")
+    found = np.zeros(len(at_x), np.int64)
+    for start in range(0, len(x) + 1, stripe):
+        who = np.flatnonzero(left // stripe == start // stripe)
+        if len(who):
+            own = y[start : start + stripe]
+            inside = np.arange(len(own)) < left[who, None] - start
+            found[who] = np.searchsorted(np.sort(y[:start]), at_y[who]) + (inside & (own < at_y[who, None])).sum(1)
+    return found
+
+
+def skyband(n: np.ndarray, lang_n: np.ndarray, term: np.ndarray, k: int, step: int = 2048) -> np.ndarray:
     """Positions of the points with fewer than ``k`` betters, in no set order.
 
     A better has ``n`` no lower, ``lang_n`` no higher and ``term`` lower.  Terms are distinct.
@@ -97,21 +115,14 @@ def skyband(n: np.ndarray, lang_n: np.ndarray, term: np.ndarray, k: int) -> np.n
     point is compared with points already kept only.
     """
     order = np.lexsort((term, lang_n, -n))
-    m = lang_n[order], term[order]
+    lang_n, term = lang_n[order], term[order]
     kept = np.zeros(0, np.int64)
-    step = 512
     for at in range(0, len(order), step):
         points = np.arange(at, min(at + step, len(order)))
-        betters = np.zeros(len(points), np.int64)
-        for part in range(0, len(kept), 2048):
-            left = np.flatnonzero(betters < k)  # most points drop out early
-            if not len(left):
-                break
-            against, who = kept[part : part + 2048], points[left]
-            betters[left] += ((m[0][against] <= m[0][who, None]) & (m[1][against] < m[1][who, None])).sum(1)
+        betters = lower_left(lang_n[kept], term[kept], lang_n[points], term[points])
         points, betters = points[betters < k], betters[betters < k]
         earlier = np.tri(len(points), k=-1, dtype=bool)
-        betters += (earlier & (m[0][points] <= m[0][points, None]) & (m[1][points] < m[1][points, None])).sum(1)
+        betters += (earlier & (lang_n[points] <= lang_n[points, None]) & (term[points] < term[points, None])).sum(1)
         kept = np.concatenate([kept, points[betters < k]])
     return order[kept]
 

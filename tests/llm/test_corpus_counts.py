@@ -50,7 +50,17 @@ def test_skyband_keeps_points_with_few_betters():
     rng = np.random.default_rng(3)
     n, lang_n, term = rng.integers(0, 30, 1500), rng.integers(0, 30, 1500), rng.permutation(1500)
     betters = [((n >= n[i]) & (lang_n <= lang_n[i]) & (term < term[i])).sum() for i in range(1500)]
-    assert sorted(source_divergence.skyband(n, lang_n, term, 7)) == [i for i, x in enumerate(betters) if x < 7]
+    for step in (64, 2048):
+        assert sorted(source_divergence.skyband(n, lang_n, term, 7, step)) == [i for i, x in enumerate(betters) if x < 7]
+
+
+def test_points_to_the_lower_left_are_counted():
+    rng = np.random.default_rng(4)
+    x, y, at_x, at_y = (rng.integers(0, 20, size) for size in (300, 300, 90, 90))
+    wanted = [((x <= a) & (y < b)).sum() for a, b in zip(at_x, at_y)]
+    for stripe in (7, 300, 1024):
+        assert list(source_divergence.lower_left(x, y, at_x, at_y, stripe)) == wanted
+    assert list(source_divergence.lower_left(x[:0], y[:0], at_x, at_y)) == [0] * 90
 
 
 def divergence_rows(rows, least, top):
