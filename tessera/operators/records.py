@@ -198,17 +198,23 @@ def invert_adjacency(edges: DataFrame) -> DataFrame:
     return edges.groupBy("friend").agg(F.sort_array(F.collect_set("user")).alias("users"))
 
 
-def common_friends(edges: DataFrame) -> DataFrame:
+def common_friends(edges: DataFrame, block_users: int = 1000) -> DataFrame:
     """For every user pair ``a < b``, the sorted distinct friends both name.
 
-    A self-join of the distinct edges on the friend.  The pairs of a popular friend
-    are many; adaptive execution splits such a skewed join key across tasks on both
-    sides, and the pair aggregate is combined map-side.
+    The users of a friend are dealt into blocks of about ``block_users``, and each pair of
+    blocks meets under a join key of its own.  The pairs of a popular friend are many, but
+    no task forms more than those of two blocks.
     """
-    e = edges.select("user", "friend").distinct()
-    a = e.select(F.col("user").alias("user_a"), F.col("friend"))
-    b = e.select(F.col("user").alias("user_b"), F.col("friend"))
-    pairs = a.join(b, "friend").where(F.col("user_a") < F.col("user_b"))
+    edges = edges.select("user", "friend").distinct()
+    named = edges.groupBy("friend").agg(F.count(F.lit(1)).alias("users")).where("users > 1")
+    dealt = edges.join(named.select("friend", F.ceil(F.col("users") / block_users).alias("blocks")), "friend")
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("user"), F.col("blocks")))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    dealt = dealt.select("friend", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "user")
+    a, b = (dealt.withColumnsRenamed({"user": f"user_{side}", "own": f"own_{side}"}) for side in "ab")
+    # two users of one block also meet beside every other block; they count where it meets itself
+    once = (F.col("low") == F.col("high")) | (F.col("own_a") != F.col("own_b"))
+    pairs = a.join(b, ["friend", "low", "high"]).where((F.col("user_a") < F.col("user_b")) & once)
     return pairs.groupBy("user_a", "user_b").agg(F.sort_array(F.collect_list("friend")).alias("friends"))
 
 

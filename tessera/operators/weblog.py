@@ -280,7 +280,8 @@ def read_stored_requests(spark, path: str) -> DataFrame:
 
 def read_stored_rejects(spark, path: str) -> DataFrame:
     """The rejected lines written by ``store_access_log``, with their key."""
-    return spark.read.parquet(f"{path}/kind=reject").select(*LINE_KEY, "line")
+    stored = spark.read.schema("server string, log_file string, line_no long, line string, kind string").parquet(path)
+    return stored.where(F.col("kind") == "reject").select(*LINE_KEY, "line")
 
 
 def write_requests_partitioned(parsed: DataFrame, path: str) -> None:

@@ -56,7 +56,8 @@ RUNNING_AVERAGE_SQL = (
 
 def running_concat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's payment history so far as text (``Contains3.0and5.0``)."""
-    out = PT.running_concat(payments(spark, tables_dir), ["user_name"], user_order(), "amount", "history")
+    out = PT.running_concat(payments(spark, tables_dir), ["user_name"], user_order(), "amount", "history",
+                            time_col="event_ms")
     return out.select("event_id", "user_name", "history")
 
 

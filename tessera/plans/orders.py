@@ -10,6 +10,7 @@ from tessera.functions.time import parse_utc
 from tessera.operators import patterns as PT
 from tessera.operators import relational as REL
 from tessera.operators.lookup import maybe_broadcast
+from tessera.session import fresh_dir
 from tessera.sources.tables import load
 
 
@@ -173,11 +174,34 @@ def order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return e.withColumn("ts", parse_utc("event_time"))
 
 
-def payment_timeouts(spark: SparkSession, tables_dir: str, within_minutes: int = 15) -> DataFrame:
-    """Orders paid within the limit (outcome ``paid``) or not (``timeout``)."""
+def join_export_lines(lines: DataFrame) -> DataFrame:
+    """Order lines beside their product's line, from one text export that mixes both (column ``line``).
+
+    Fields are joined with commas.  A line starting with ``p`` is a product with its id
+    first; any other is an order line, whose third field names the product.  Lines of
+    either kind without a partner stay, with null for the other line.
+    """
+    field = F.split("line", ",", -1)
+    joined = REL.tagged_join(lines, F.col("line").startswith("p"), F.get(field, F.lit(2)), F.get(field, F.lit(0)))
+    return joined.toDF("product_id", "order_line", "product_line")
+
+
+def order_outcomes(spark: SparkSession, tables_dir: str, within_minutes: int = 15) -> DataFrame:
+    """Every created order with its payment, if that came within the limit."""
     return PT.follow_up_timeout(order_events(spark, tables_dir), within_minutes * 60_000)
 
 
+def payment_timeouts(spark: SparkSession, tables_dir: str, within_minutes: int = 15) -> DataFrame:
+    """Orders paid within the limit (outcome ``paid``) or not (``timeout``).
+
+    Each outcome is written to a folder of its own; the result is both read back.
+    """
+    found = order_outcomes(spark, tables_dir, within_minutes)
+    path = fresh_dir(spark, "payment_timeouts")
+    found.write.partitionBy("outcome").parquet(path)
+    return spark.read.schema(found.schema).parquet(path).select(*found.columns)
+
+
 PAYMENT_TIMEOUTS_SQL = """
 WITH e AS (SELECT DISTINCT * FROM order_events),
 t AS (SELECT order_id, status, try_strptime(event_time, '%Y-%m-%d %H:%M:%S') AS ts, price FROM e),

@@ -67,7 +67,7 @@ def flow_totals_with_rejects(spark: SparkSession, tables_dir: str, rejects_path:
     return R.flow_totals(records)
 
 
-def flow_totals_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ranked_flow_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flow totals ranked by down_flow, then up_count_flow, then phone."""
     totals = R.flow_totals(flow_records(spark, tables_dir))
     n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -75,6 +75,16 @@ def flow_totals_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.select("rank", "phone", *R.FLOW_MEASURES)
 
 
+def flow_totals_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranked flow totals, written in rank order and read back.
+
+    The part files, taken by name, hold ranks 1 to n.
+    """
+    path = fresh_dir(spark, "flow_totals_sorted")
+    ranked_flow_totals(spark, tables_dir).orderBy("rank").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 FLOW_TOTALS_SORTED_SQL = (
     "WITH "
     + _FLOW_CTE

@@ -52,6 +52,18 @@ def access_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.read_stored_requests(spark, path)
 
 
+def access_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log lines that do not parse, read back from the table they are stored in beside the requests."""
+    path = fresh_dir(spark, "access_log")
+    W.store_access_log(load(spark, tables_dir, "access_lines"), path)
+    return W.read_stored_rejects(spark, path)
+
+
+ACCESS_LOG_REJECTS_SQL = (
+    "WITH " + PARSE_CTE + " SELECT server, log_file, line_no, line FROM dedup ANTI JOIN parsed USING (server, log_file, line_no)"
+)
+
+
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid lines, parsed, once per line key."""
     return W.parsed_unique(load(spark, tables_dir, "access_lines"))

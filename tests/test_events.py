@@ -61,6 +61,16 @@ def test_running_examples(spark):
     assert hist[-1] == "Contains3.0and5.0and7.0"
 
 
+def test_running_text_does_not_depend_on_segments(spark):
+    rows = [(k, i, None if i % 4 == 0 else float(i)) for k in (1, None) for i in range(12)] + [(2, 5, None)]
+    df = _seq(spark, rows)
+    whole = PT.running_concat(df, ["k"], order(), "v", "h")
+    for length in (1, 3, 100):
+        cut = PT.running_concat(df, ["k"], order(), "v", "h", time_col="t", segment_ms=length)
+        assert cut.columns == whole.columns
+        assert sorted(cut.collect(), key=repr) == sorted(whole.collect(), key=repr)
+
+
 def test_count_window_examples(spark):
     rows = [(1, i, float(v)) for i, v in enumerate([1, 2, 3, 4, 5])] + [(2, i, float(v)) for i, v in enumerate([100, 90, 80, 70, 60, 10])]
     out = PT.count_windows(_seq(spark, rows), ["k"], order(), 5, [F.max("v").alias("m")]).collect()

@@ -67,7 +67,7 @@ def test_no_unpartitioned_window_over_fact_tables(spark):
         events.login_bursts(spark, d),
         events.watermarked_window_counts(spark, d),
         orders.top_two_prices_per_order(spark, d),
-        records.flow_totals_sorted(spark, d),
+        records.ranked_flow_totals(spark, d),
     ):
         # the only unpartitioned windows run over one-row-per-partition tables
         for key in unpartitioned_window_keys(simple_plan(df)):
@@ -79,7 +79,7 @@ def test_python_runs_only_where_expected(spark):
     for df in (
         weblog.province_daily_views(spark, d),
         records.flow_totals(spark, d),
-        orders.payment_timeouts(spark, d),
+        orders.order_outcomes(spark, d),
         events.temperature_breaches(spark, d),
         members.document_term_query(spark, d),
     ):

@@ -86,3 +86,24 @@ def test_flow_counter_limits(spark):
 def test_ratings_match_sql(spark, folder):
     d = tables_dir(folder)
     assert_same_rows(P.rating_json_parse(spark, d), duck(d), P.RATING_JSON_PARSE_SQL)
+
+
+def test_flow_totals_are_stored_in_rank_order(spark):
+    out = P.flow_totals_sorted(spark, tables_dir("sf0.001"))
+    ranks = []
+    for file in sorted(out.inputFiles(), key=lambda f: f.rsplit("/", 1)[-1]):
+        ranks += [r["rank"] for r in spark.read.parquet(file).collect()]
+    assert len(ranks) > 1 and ranks == list(range(1, len(ranks) + 1))
+
+
+def test_common_friends_meet_in_blocks(spark):
+    # one friend named by everybody, others by some; blocks hold about four users
+    edges = [(f"u{i:02}", "all") for i in range(30)] + [(f"u{i:02}", f"f{i % 7}") for i in range(30)] + [("u01", "all"), ("u05", "alone")]
+    named = {}
+    for user, friend in edges:
+        named.setdefault(user, set()).add(friend)
+    want = {(a, b): sorted(named[a] & named[b]) for a in named for b in named if a < b and named[a] & named[b]}
+    df = spark.createDataFrame(edges, "user string, friend string")
+    for size in (4, 1000):
+        got = R.common_friends(df, size).collect()
+        assert len(got) == len(want) and {(r["user_a"], r["user_b"]): r["friends"] for r in got} == want

@@ -17,6 +17,7 @@ FOLDERS = ["sf0.001", "odd"]
     "job,sql",
     [
         (P.access_log_parse, P.ACCESS_LOG_PARSE_SQL),
+        (P.access_log_rejects, P.ACCESS_LOG_REJECTS_SQL),
         (P.access_log_daily_report, P.ACCESS_LOG_DAILY_REPORT_SQL),
         (P.access_top_referrers, P.ACCESS_TOP_REFERRERS_SQL),
         (P.ip_location_visits, P.IP_LOCATION_VISITS_SQL),
