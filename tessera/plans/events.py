@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.time import parse_utc
 from tessera.operators import patterns as PT
+from tessera.operators import visits
 from tessera.session import fresh_dir
 from tessera.sources.tables import load
 from tessera.streaming.core import stream_table
@@ -327,3 +328,16 @@ RUNNING_CONCAT_SQL = f"""
 WITH {_PAY} SELECT event_id, user_name,
   'Contains' || string_agg(CAST(amount AS VARCHAR), 'and') OVER ({_W} ROWS UNBOUNDED PRECEDING) AS history FROM pay
 """
+
+
+def user_daily_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the users who first came on a day are back on each later day."""
+    return visits.daily_retention(user_events(spark, tables_dir), "user_name", F.timestamp_millis("event_ms"))
+
+
+USER_DAILY_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_name, CAST(epoch_ms(event_ms) AS DATE) AS day FROM user_events WHERE user_name IS NOT NULL AND event_ms IS NOT NULL),
+f AS (SELECT user_name, min(day) AS first_day FROM d GROUP BY 1),
+u AS (SELECT first_day, count(*) AS users FROM f GROUP BY 1)
+SELECT first_day, day - first_day AS days_later, any_value(users), count(*) FROM d JOIN f USING (user_name) JOIN u USING (first_day) GROUP BY 1, 2
+"""

@@ -334,3 +334,52 @@ SELECT order_id,
   CASE WHEN p_side = 0 THEN address ELSE p_address END AS address
 FROM p WHERE pos % 2 = 0
 """
+
+
+ORDER_STEPS = {1: "created_at", 2: "paid_at", 3: "cancelled_at", 4: "shipped_at", 5: "received_at"}
+
+
+def order_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When every order was created, paid, cancelled, shipped and received, and what it holds."""
+    latest = F.max(F.when(F.col("ts").isNotNull(), F.struct("ts", "status")))["status"]
+    steps = [F.min(F.when(F.col("status") == code, F.col("ts"))).alias(name) for code, name in ORDER_STEPS.items()]
+    orders = order_events(spark, tables_dir).groupBy("order_id").agg(latest.cast("int").alias("status"), *steps)
+    held = items(spark, tables_dir).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("item_lines"), F.sum("quantity").alias("units"), F.sum(F.col("price") * F.col("quantity")).alias("amount")
+    )
+    return orders.join(held, "order_id", "left").fillna(0, ["item_lines", "units", "amount"])
+
+
+ORDER_LIFECYCLE_SQL = (
+    "WITH "
+    + _ITEMS_CTE
+    + """, e AS (SELECT order_id, status, try_strptime(event_time, '%Y-%m-%d %H:%M:%S') AS ts FROM order_events),
+o AS (SELECT order_id, arg_max(status, (ts, status)) FILTER (ts IS NOT NULL) AS status,
+  min(ts) FILTER (status = 1) AS a, min(ts) FILTER (status = 2) AS b, min(ts) FILTER (status = 3) AS c,
+  min(ts) FILTER (status = 4) AS d, min(ts) FILTER (status = 5) AS f FROM e GROUP BY 1),
+i AS (SELECT order_id, count(*) AS n, sum(quantity) AS units, sum(price * quantity) AS amount FROM items GROUP BY 1)
+SELECT o.*, coalesce(n, 0), CAST(coalesce(units, 0) AS BIGINT), coalesce(amount, 0.0) FROM o LEFT JOIN i USING (order_id)"""
+)
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products found in the same orders, and how much more often than by chance (``lift``)."""
+    lines = load(spark, tables_dir, "order_items")
+    baskets = lines.select("order_id", "product_id").dropna().distinct()
+    a, b = (baskets.withColumnRenamed("product_id", f"product_{side}") for side in "ab")
+    pairs = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("together"))
+    sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    for side in "ab":
+        pairs = pairs.join(sold.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+    all_orders = lines.agg(F.count_distinct("order_id")).scalar()
+    lift = F.col("together") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "orders_a", "orders_b", "together", lift.alias("lift"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id AS p FROM order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+s AS (SELECT p, count(*) AS n FROM b GROUP BY 1),
+t AS (SELECT x.p AS a, y.p AS b, count(*) AS n FROM b x JOIN b y ON x.order_id = y.order_id AND x.p < y.p GROUP BY 1, 2)
+SELECT t.a, t.b, sa.n, sb.n, t.n, t.n * (SELECT count(DISTINCT order_id) FROM order_items) / (CAST(sa.n AS DOUBLE) * sb.n)
+FROM t JOIN s sa ON sa.p = t.a JOIN s sb ON sb.p = t.b
+"""

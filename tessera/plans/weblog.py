@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import visits
 from tessera.operators import weblog as W
 from tessera.session import fresh_dir
 from tessera.sources.tables import load
@@ -217,3 +218,36 @@ ACCESS_LOG_PARTITIONED_WRITE_SQL = (
     + PARSE_CTE
     + " SELECT server, log_file, line_no, CAST(event_time AS DATE) AS day, response_code, content_size FROM parsed"
 )
+
+
+def visitor_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each address's visits, parted by half an hour of silence, with requests, bytes and entry page."""
+    totals = {"requests": F.lit(1), "bytes": F.col("content_size")}
+    found = visits.sessions(_parsed(spark, tables_dir), "ip", "event_time", gap_seconds, totals, F.col("endpoint"), W.LINE_KEY)
+    return found.withColumnRenamed("entry", "entry_page")
+
+
+VISITOR_SESSIONS_SQL = (
+    "WITH "
+    + PARSE_CTE
+    + """, t AS (SELECT *, lag(event_time) OVER (PARTITION BY ip ORDER BY event_time) AS before FROM parsed WHERE event_time IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN event_time - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END) OVER (PARTITION BY ip ORDER BY event_time) AS visit FROM t)
+SELECT ip, min(event_time), max(event_time), count(*), CAST(sum(content_size) AS BIGINT),
+       first(endpoint ORDER BY event_time, server, log_file, line_no)
+FROM s GROUP BY ip, visit"""
+)
+
+
+def access_peak_rates(spark: SparkSession, tables_dir: str, seconds: int = 60) -> DataFrame:
+    """Every address's busiest minute: its most requests within any sixty seconds."""
+    return visits.peak_rates(_parsed(spark, tables_dir), "ip", "event_time", seconds)
+
+
+ACCESS_PEAK_RATES_SQL = (
+    "WITH "
+    + PARSE_CTE
+    + """, s AS (SELECT ip, event_time, count(*) OVER (PARTITION BY ip ORDER BY event_time
+    RANGE BETWEEN CURRENT ROW AND INTERVAL 59 SECOND FOLLOWING) AS n,
+  count(*) OVER (PARTITION BY ip) AS requests FROM parsed WHERE event_time IS NOT NULL)
+SELECT ip, any_value(requests), max(n), arg_min(event_time, (-n, event_time)) FROM s GROUP BY ip"""
+)

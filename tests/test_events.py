@@ -17,6 +17,7 @@ FOLDERS = ["sf0.001", "odd"]
 @pytest.mark.parametrize(
     "job,sql",
     [
+        (P.user_daily_retention, P.USER_DAILY_RETENTION_SQL),
         (P.running_sum, P.RUNNING_SUM_SQL),
         (P.running_average, P.RUNNING_AVERAGE_SQL),
         (P.running_concat, P.RUNNING_CONCAT_SQL),

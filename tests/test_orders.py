@@ -21,6 +21,8 @@ FOLDERS = ["sf0.001", "odd"]
         (P.order_revenue_by_category, P.ORDER_REVENUE_BY_CATEGORY_SQL),
         (P.product_units_sold, P.PRODUCT_UNITS_SOLD_SQL),
         (P.category_status_cross, P.CATEGORY_STATUS_CROSS_SQL),
+        (P.order_lifecycle, P.ORDER_LIFECYCLE_SQL),
+        (P.products_bought_together, P.PRODUCTS_BOUGHT_TOGETHER_SQL),
         (P.payment_timeouts, P.PAYMENT_TIMEOUTS_SQL),
         (P.connect_order_and_user_streams, P.CONNECT_ORDER_AND_USER_STREAMS_SQL),
         (P.event_union_all, P.EVENT_UNION_ALL_SQL),

@@ -17,6 +17,8 @@ FOLDERS = ["sf0.001", "odd"]
     "job,sql",
     [
         (P.access_log_parse, P.ACCESS_LOG_PARSE_SQL),
+        (P.visitor_sessions, P.VISITOR_SESSIONS_SQL),
+        (P.access_peak_rates, P.ACCESS_PEAK_RATES_SQL),
         (P.access_log_rejects, P.ACCESS_LOG_REJECTS_SQL),
         (P.access_log_daily_report, P.ACCESS_LOG_DAILY_REPORT_SQL),
         (P.access_top_referrers, P.ACCESS_TOP_REFERRERS_SQL),
