@@ -9,8 +9,10 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.text import field, split_fields
+from tessera.functions.time import utc_date
 from tessera.operators import records as R
-from tessera.operators.relational import global_row_number
+from tessera.operators.relational import global_row_number, top_n_per_group
 from tessera.session import fresh_dir
 from tessera.sources.tables import load
 
@@ -30,7 +32,7 @@ f AS (
   FROM landed_lines WHERE starts_with(path, '/landing/flow/')
 ),
 v AS (
-  SELECT path, line_no, line, fs[2] AS phone,
+  SELECT path, line_no, line, fs, fs[2] AS phone,
     CASE WHEN regexp_matches(fs[7], '^[0-9]+$') AND length(ltrim(fs[7], '0')) <= 10 AND TRY_CAST(fs[7] AS HUGEINT) < 2147483648 THEN CAST(fs[7] AS BIGINT) END AS c6,
     CASE WHEN regexp_matches(fs[8], '^[0-9]+$') AND length(ltrim(fs[8], '0')) <= 10 AND TRY_CAST(fs[8] AS HUGEINT) < 2147483648 THEN CAST(fs[8] AS BIGINT) END AS c7,
     CASE WHEN regexp_matches(fs[9], '^[0-9]+$') AND length(ltrim(fs[9], '0')) <= 10 AND TRY_CAST(fs[9] AS HUGEINT) < 2147483648 THEN CAST(fs[9] AS BIGINT) END AS c8,
@@ -92,6 +94,31 @@ FLOW_TOTALS_SORTED_SQL = (
 )
 
 
+def flow_site_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily traffic of each site type: records, phones, bytes and failed requests."""
+    fields = split_fields(F.col("line"), "\t")
+    millis, status = field(fields, 0), field(fields, 10)
+    day = F.when(millis.rlike("^[0-9]{1,13}$"), utc_date(F.timestamp_millis(millis.try_cast("long"))))
+    failed = F.coalesce(status.rlike("^0*([4-9][0-9]{2}|[1-9][0-9]{3,})$"), F.lit(False))  # 400 or more
+    return flow_records(spark, tables_dir).where("usable").groupBy(day.alias("day"), field(fields, 5).alias("site_type")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("phone").alias("phones"),
+        F.sum("up_count_flow").alias("up_bytes"),
+        F.sum("down_count_flow").alias("down_bytes"),
+        F.count_if(failed).alias("errors"),
+    )
+
+
+FLOW_SITE_USAGE_SQL = (
+    "WITH "
+    + _FLOW_CTE
+    + """ SELECT CASE WHEN regexp_full_match(fs[1], '[0-9]{1,13}') THEN CAST(epoch_ms(TRY_CAST(fs[1] AS BIGINT)) AS DATE) END AS day, fs[6],
+  count(*), count(DISTINCT phone), CAST(sum(c8) AS BIGINT), CAST(sum(c9) AS BIGINT),
+  count(*) FILTER (regexp_full_match(fs[11], '[0-9]+') AND TRY_CAST(fs[11] AS DOUBLE) >= 400)
+FROM v WHERE n >= 10 AND c6 IS NOT NULL AND c7 IS NOT NULL AND c8 IS NOT NULL AND c9 IS NOT NULL GROUP BY 1, 2"""
+)
+
+
 def flow_by_phone_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flow totals split into six outputs by phone prefix; returns the outputs read back."""
     totals = R.flow_totals(flow_records(spark, tables_dir)).withColumn("partition", R.phone_prefix_partition(F.col("phone")))
@@ -133,6 +160,27 @@ FROM f WHERE len(fs) >= 9
 """
 
 
+def video_top_by_category(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The most viewed videos of every category, and how many other videos name each as related."""
+    videos = video_clean(spark, tables_dir)
+    best = F.min(F.struct((-F.col("views").cast("long")).alias("order"), "path", "line_no", "category", "views"))
+    once = videos.where("views IS NOT NULL").groupBy("video_id").agg(best.alias("best")).select("video_id", "best.category", "best.views")
+    top = top_n_per_group(once, ["category"], [F.desc("views"), F.asc("video_id")], n)
+    named = videos.select(F.col("video_id").alias("by"), F.explode("related").alias("video_id")).where("by <> video_id").distinct()
+    counts = named.groupBy("video_id").agg(F.count(F.lit(1)).alias("referrers"))
+    return top.join(counts, "video_id", "left").fillna(0, ["referrers"]).select("category", "rank", "video_id", "views", "referrers")
+
+
+VIDEO_TOP_BY_CATEGORY_SQL = f"""
+WITH c AS ({VIDEO_CLEAN_SQL}),
+o AS (SELECT DISTINCT ON (video_id) * FROM c WHERE views IS NOT NULL ORDER BY video_id, views DESC, path, line_no),
+r AS (SELECT category, CAST(row_number() OVER (PARTITION BY category ORDER BY views DESC, video_id) AS INTEGER) AS rank, video_id, views FROM o),
+n AS (SELECT DISTINCT video_id AS named_by, unnest(related) AS video_id FROM c)
+SELECT category, rank, video_id, views, (SELECT count(*) FROM n WHERE n.video_id = r.video_id AND named_by <> r.video_id)
+FROM r WHERE rank <= 10
+"""
+
+
 def rating_json_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movie-rating JSON lines to movie, rate, time_stamp and uid text."""
     return R.parse_ratings(_landed(spark, tables_dir, "ratings"))

@@ -18,6 +18,8 @@ FOLDERS = ["sf0.001", "odd"]
     [
         (P.flow_totals, P.FLOW_TOTALS_SQL),
         (P.flow_totals_sorted, P.FLOW_TOTALS_SORTED_SQL),
+        (P.flow_site_usage, P.FLOW_SITE_USAGE_SQL),
+        (P.video_top_by_category, P.VIDEO_TOP_BY_CATEGORY_SQL),
         (P.flow_by_phone_prefix, P.FLOW_BY_PHONE_PREFIX_SQL),
         (P.video_clean, P.VIDEO_CLEAN_SQL),
         (P.extract_six_fields, P.EXTRACT_SIX_FIELDS_SQL),
