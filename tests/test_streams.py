@@ -179,3 +179,22 @@ def test_replayed_batch_leaves_sinks_unchanged(spark, tmp_path):
     after = sorted(tuple(r) for r in latest_per_key(spark.read.parquet(out), ["k"]).collect())
     assert before == after == [("a", 3), ("b", 2)]
     assert spark.read.parquet(out).count() == 3
+
+
+def test_topic_partitions_are_replayed_once_across_restarts(spark, tmp_path):
+    """Partitions read side by side keep their own read position and never exceed one file per batch."""
+    from tessera.streaming.core import stream_parquet
+    from tessera.streaming.jobs import replay_partitions
+
+    topics = [f"{tmp_path}/topic/{i}" for i in range(3)]
+    outs = [f"{tmp_path}/out/{i}" for i in range(3)]
+    checkpoints = [f"{tmp_path}/checkpoint/{i}" for i in range(3)]
+    for step in range(2):
+        for i, topic in enumerate(topics):
+            first = 100 * i + 20 * step
+            spark.range(first, first + 20, 1, 2).withColumnRenamed("id", "event_id").write.mode("append").parquet(topic)
+        streams = [stream_parquet(spark, t, max_files=1, schema="event_id long") for t in topics]
+        per_batch = replay_partitions(streams, outs, checkpoints, start=4)
+        assert sum(per_batch) == 60 and max(per_batch) == 10
+    got = sorted(r["event_id"] for out in outs for r in spark.read.parquet(out).collect())
+    assert got == [i for i in [*range(40), *range(100, 140), *range(200, 240)] if i > 4]
