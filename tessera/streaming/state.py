@@ -7,14 +7,17 @@ running value as it goes.  The output therefore equals the batch definition (whi
 orders by event time) for every row no later than the watermark delay; rows later
 than that are dropped by Spark before they reach the state.
 
-The state per key is the buffered rows not yet released plus the running
-accumulator, both kept as small JSON texts.
+Keys are dealt by hash to slices, and the state store holds one entry per slice: for
+each of its keys the buffered rows not yet released plus the running accumulator, as
+one JSON text.  A call into Python has a fixed cost far above that of a row, so it
+serves all keys of a slice at once.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from decimal import Decimal
 
 import pandas as pd
@@ -24,7 +27,69 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 FOLDS = ("sum", "avg", "concat")
 
-_STATE_SCHEMA = "buffer string, acc string"
+# How many slices the keys are dealt to.  A checkpoint is bound to this number.
+SLICES = 1024
+
+
+def _values(column: pd.Series) -> list:
+    """The values of a column as plain Python values, with None for null."""
+    return [None if v is None or v != v else v for v in column.tolist()]
+
+
+def _nulls_first(row: list) -> list[tuple]:
+    """Sort key of a row: column by column, with null before any value."""
+    return [(v is not None, 0 if v is None else v) for v in row]
+
+
+def _release_by_slices(stream: DataFrame, key: str, time_col: str, columns: Sequence[str], delay: str, start: object,
+                       release: Callable, out: dict[str, tuple[str, str]]) -> DataFrame:
+    """Buffer each key's rows (``time_col`` and ``columns``) and release them in the
+    order of these columns once the watermark has passed them.
+
+    ``release(acc, ready, keep, watermark)`` gets a key's accumulator (``start`` at
+    first), its released rows and those still buffered.  It returns the new accumulator,
+    the rows to keep, the output rows and the time of the key's next timer, if any.
+    ``out`` names the output columns after the key with their Spark and pandas types.
+    """
+
+    def process(_, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        entries = {k: (buffer, acc) for k, buffer, acc in json.loads(state.get[0])} if state.exists else {}
+        if not state.hasTimedOut:
+            for chunk in chunks:
+                for k, *row in zip(*(_values(chunk[c]) for c in (key, time_col, *columns))):
+                    if k not in entries:
+                        entries[k] = ([], start)
+                    entries[k][0].append(row)
+        watermark = state.getCurrentWatermarkMs()
+        kept, timers, keys, rows = [], [], [], []
+        for k, (buffer, acc) in entries.items():
+            buffer.sort(key=_nulls_first)
+            ready = [r for r in buffer if r[0] <= watermark]
+            keep = [r for r in buffer if r[0] > watermark]
+            acc, keep, emitted, timer = release(acc, ready, keep, watermark)
+            kept.append((k, keep, acc))
+            if keep:
+                timers.append(keep[0][0] + 1)
+            if timer is not None:
+                timers.append(timer)
+            keys.extend([k] * len(emitted))
+            rows.extend(emitted)
+        state.update((json.dumps(kept),))
+        if timers:
+            state.setTimeoutTimestamp(min(timers))
+        if rows:
+            values = {c: pd.Series(v, dtype=kind) for (c, (_, kind)), v in zip(out.items(), zip(*rows))}
+            yield pd.DataFrame({key: pd.Series(keys, dtype=object), **values})
+
+    rows = stream.select(F.pmod(F.xxhash64(key), F.lit(SLICES)).alias("_slice"), key, time_col, *columns,
+                         F.timestamp_millis(time_col).alias("_event_time"))
+    return rows.withWatermark("_event_time", delay).groupBy("_slice").applyInPandasWithState(
+        process,
+        ", ".join([f"{key} string", *(f"{c} {kind}" for c, (kind, _) in out.items())]),
+        "keys string",
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
 
 
 def _python_double_text(x: float) -> str:
@@ -51,36 +116,16 @@ def _step(kind: str, acc: dict, value: float) -> tuple[dict, object]:
     return {**acc, "n": n, "sum": total}, out
 
 
-def _make_processor(kind: str, key: str, time_col: str, tie_col: str, value_col: str, min_count: int):
-    def process(key_tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            buffer_json, acc_json = state.get
-            buffer = json.loads(buffer_json)
-            acc = json.loads(acc_json)
-        else:
-            buffer, acc = [], {}
-        if not state.hasTimedOut:
-            for chunk in chunks:
-                buffer.extend(
-                    [int(t), int(i), float(v)] for t, i, v in zip(chunk[time_col], chunk[tie_col], chunk[value_col])
-                )
-        watermark = state.getCurrentWatermarkMs()
-        buffer.sort()
-        ready = [r for r in buffer if r[0] <= watermark]
-        keep = [r for r in buffer if r[0] > watermark]
-        ids, outs = [], []
-        for t, i, v in ready:
-            acc, out = _step(kind, acc, v)
+def _fold_release(kind: str, min_count: int) -> Callable:
+    def release(acc, ready, keep, watermark):
+        rows = []
+        for _, i, v in ready:
+            acc, out = _step(kind, acc, math.nan if v is None else v)
             if acc["n"] >= min_count:
-                ids.append(i)
-                outs.append(out)
-        state.update((json.dumps(keep), json.dumps(acc)))
-        if keep:
-            state.setTimeoutTimestamp(keep[0][0] + 1)
-        if ids:
-            yield pd.DataFrame({key: [key_tuple[0]] * len(ids), tie_col: ids, "value": outs})
+                rows.append((i, out))
+        return acc, keep, rows, None
 
-    return process
+    return release
 
 
 def ordered_running(stream: DataFrame, kind: str, key: str, time_col: str, tie_col: str, value_col: str,
@@ -93,38 +138,15 @@ def ordered_running(stream: DataFrame, kind: str, key: str, time_col: str, tie_c
     """
     if kind not in FOLDS:
         raise ValueError(f"kind is one of {FOLDS}")
-    value_type = "string" if kind == "concat" else "double"
-    rows = stream.select(key, time_col, tie_col, value_col, F.timestamp_millis(time_col).alias("_event_time"))
-    out_schema = f"{key} string, {tie_col} long, value {value_type}"
-    return rows.withWatermark("_event_time", delay).groupBy(key).applyInPandasWithState(
-        _make_processor(kind, key, time_col, tie_col, value_col, min_count),
-        out_schema,
-        _STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-
+    value = ("string", "object") if kind == "concat" else ("double", "float64")
+    rows = stream.withColumn(value_col, F.col(value_col).cast("double"))
+    return _release_by_slices(rows, key, time_col, [tie_col, value_col], delay, {}, _fold_release(kind, min_count),
+                              {tie_col: ("long", "int64"), "value": value})
 
-_SESSION_STATE = "buffer string, acc string"
 
-
-def _session_processor(key: str, time_col: str, tie_col: str, seed_col: str, idle_ms: int):
-    def process(key_tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            buffer_json, acc_json = state.get
-            buffer, acc = json.loads(buffer_json), json.loads(acc_json)
-        else:
-            buffer, acc = [], {}
-        if not state.hasTimedOut:
-            for chunk in chunks:
-                buffer.extend(
-                    [int(t), int(i), int(s)] for t, i, s in zip(chunk[time_col], chunk[tie_col], chunk[seed_col])
-                )
-        watermark = state.getCurrentWatermarkMs()
-        buffer.sort()
-        ready = [r for r in buffer if r[0] <= watermark]
-        keep = [r for r in buffer if r[0] > watermark]
-        ids, lasts, counts = [], [], []
+def _session_release(idle_ms: int) -> Callable:
+    def release(acc, ready, keep, watermark):
+        acc, rows = dict(acc), []
         for t, i, seed in ready:
             last = acc.get("last")
             if last is None or t - last > idle_ms:
@@ -133,22 +155,15 @@ def _session_processor(key: str, time_col: str, tie_col: str, seed_col: str, idl
             else:
                 acc["n"] += 1
             acc["last"] = t
-            ids.append(i)
-            lasts.append(t)
-            counts.append(acc["n"])
+            rows.append((i, t, acc["n"]))
         last = acc.get("last")
         if not keep and last is not None and watermark > last + idle_ms:
             # idle: forget the count, keep only how many sessions the key had
             acc = {"sessions": acc.get("sessions", 0)}
-        state.update((json.dumps(keep), json.dumps(acc)))
-        if keep:
-            state.setTimeoutTimestamp(keep[0][0] + 1)
-        elif acc.get("last") is not None:
-            state.setTimeoutTimestamp(acc["last"] + idle_ms + 1)
-        if ids:
-            yield pd.DataFrame({key: [key_tuple[0]] * len(ids), tie_col: ids, "last_ms": lasts, "count": counts})
+        timer = acc["last"] + idle_ms + 1 if not keep and "last" in acc else None
+        return acc, keep, rows, timer
 
-    return process
+    return release
 
 
 def expiring_sessions(stream: DataFrame, seed: DataFrame, key: str, time_col: str, tie_col: str, idle_ms: int,
@@ -161,16 +176,10 @@ def expiring_sessions(stream: DataFrame, seed: DataFrame, key: str, time_col: st
     ``idle_ms`` of the newest event.  An idle key's state shrinks to its session count.
     """
     seeded = stream.join(F.broadcast(seed.select(key, F.col("count").alias("_seed"))), key, "left").select(
-        key, time_col, tie_col, F.coalesce(F.col("_seed"), F.lit(0)).cast("long").alias("_seed"),
-        F.timestamp_millis(time_col).alias("_event_time"),
-    )
-    return seeded.withWatermark("_event_time", delay).groupBy(key).applyInPandasWithState(
-        _session_processor(key, time_col, tie_col, "_seed", idle_ms),
-        f"{key} string, {tie_col} long, last_ms long, count long",
-        _SESSION_STATE,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+        key, time_col, tie_col, F.coalesce(F.col("_seed"), F.lit(0)).cast("long").alias("_seed")
     )
+    return _release_by_slices(seeded, key, time_col, [tie_col, "_seed"], delay, {}, _session_release(idle_ms),
+                              {tie_col: ("long", "int64"), "last_ms": ("long", "int64"), "count": ("long", "int64")})
 
 
 def live_snapshot(updates: DataFrame, key: str, tie_col: str, idle_ms: int) -> DataFrame:
@@ -185,43 +194,24 @@ def live_snapshot(updates: DataFrame, key: str, tie_col: str, idle_ms: int) -> D
 _WINDOW_AGGS = ("max", "avg", "ids")
 
 
-def _count_window_processor(key: str, time_col: str, tie_col: str, value_col: str, n: int, agg: str):
-    def process(key_tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            buffer_json, acc_json = state.get
-            buffer, acc = json.loads(buffer_json), json.loads(acc_json)
-        else:
-            buffer, acc = [], {"window": 0, "open": []}
-        if not state.hasTimedOut:
-            for chunk in chunks:
-                buffer.extend(
-                    [int(t), int(i), float(v)] for t, i, v in zip(chunk[time_col], chunk[tie_col], chunk[value_col])
-                )
-        watermark = state.getCurrentWatermarkMs()
-        buffer.sort()
-        ready = [r for r in buffer if r[0] <= watermark]
-        keep = [r for r in buffer if r[0] > watermark]
-        windows, values = [], []
+def _count_window_release(n: int, agg: str) -> Callable:
+    def release(acc, ready, keep, watermark):
+        window, members, rows = acc["window"], list(acc["open"]), []
         for _, i, v in ready:
-            acc["open"].append([i, v])
-            if len(acc["open"]) == n:
-                vals = [x[1] for x in acc["open"]]
+            members.append([i, math.nan if v is None else v])
+            if len(members) == n:
+                vals = [x[1] for x in members]
                 if agg == "max":
                     out = max(vals)
                 elif agg == "avg":
                     out = sum(vals) / n
                 else:
-                    out = json.dumps([x[0] for x in acc["open"]])
-                windows.append(acc["window"])
-                values.append(out)
-                acc = {"window": acc["window"] + 1, "open": []}
-        state.update((json.dumps(keep), json.dumps(acc)))
-        if keep:
-            state.setTimeoutTimestamp(keep[0][0] + 1)
-        if windows:
-            yield pd.DataFrame({key: [key_tuple[0]] * len(windows), "window_no": windows, "value": values})
+                    out = json.dumps([x[0] for x in members])
+                rows.append((window, out))
+                window, members = window + 1, []
+        return {"window": window, "open": members}, keep, rows, None
 
-    return process
+    return release
 
 
 def ordered_count_windows(stream: DataFrame, key: str, time_col: str, tie_col: str, value_col: str, n: int,
@@ -232,36 +222,14 @@ def ordered_count_windows(stream: DataFrame, key: str, time_col: str, tie_col: s
     kept in state; an incomplete tail emits nothing."""
     if agg not in _WINDOW_AGGS:
         raise ValueError(f"agg is one of {_WINDOW_AGGS}")
-    value_type = "string" if agg == "ids" else "double"
-    rows = stream.select(key, time_col, tie_col, F.col(value_col).cast("double").alias(value_col),
-                         F.timestamp_millis(time_col).alias("_event_time"))
-    return rows.withWatermark("_event_time", delay).groupBy(key).applyInPandasWithState(
-        _count_window_processor(key, time_col, tie_col, value_col, n, agg),
-        f"{key} string, window_no long, value {value_type}",
-        _STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+    value = ("string", "object") if agg == "ids" else ("double", "float64")
+    rows = stream.withColumn(value_col, F.col(value_col).cast("double"))
+    return _release_by_slices(rows, key, time_col, [tie_col, value_col], delay, {"window": 0, "open": []},
+                              _count_window_release(n, agg), {"window_no": ("long", "int64"), "value": value})
 
 
-def _timeout_processor(key: str, time_col: str, status_col: str, price_col: str, within_ms: int,
-                       start_status: int, end_status: int):
-    def process(key_tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            buffer_json, acc_json = state.get
-            buffer, acc = json.loads(buffer_json), json.loads(acc_json)
-        else:
-            buffer, acc = [], {}
-        if not state.hasTimedOut:
-            for chunk in chunks:
-                for t, s, p in zip(chunk[time_col], chunk[status_col], chunk[price_col]):
-                    price = None if pd.isna(p) else float(p)
-                    buffer.append([int(t), int(s), price])
-        watermark = state.getCurrentWatermarkMs()
-        # time order; at equal times the lower price first, an unknown price before any
-        buffer.sort(key=lambda r: (r[0], r[1], r[2] is not None, r[2] if r[2] is not None else 0.0))
-        ready = [r for r in buffer if r[0] <= watermark]
-        keep = [r for r in buffer if r[0] > watermark]
+def _timeout_release(within_ms: int, start_status: int, end_status: int) -> Callable:
+    def release(acc, ready, keep, watermark):
         rows = []
         for t, s, p in ready:
             if acc.get("done"):
@@ -272,29 +240,13 @@ def _timeout_processor(key: str, time_col: str, status_col: str, price_col: str,
             elif s == end_status and acc["created"] <= t < acc["created"] + within_ms:
                 rows.append(("paid", acc["created"], t, acc["price"]))
                 acc = {"done": True}
-        if "created" in acc and not acc.get("done") and watermark >= acc["created"] + within_ms and not [
-            r for r in keep if r[0] < acc["created"] + within_ms
-        ]:
+        if "created" in acc and watermark >= acc["created"] + within_ms:
             rows.append(("timeout", acc["created"], None, acc["price"]))
             acc = {"done": True}
-        if acc.get("done"):
-            keep = []
-        state.update((json.dumps(keep), json.dumps(acc)))
-        pending = [r[0] + 1 for r in keep]
-        if "created" in acc and not acc.get("done"):
-            pending.append(acc["created"] + within_ms)
-        if pending:
-            state.setTimeoutTimestamp(min(pending))
-        if rows:
-            yield pd.DataFrame({
-                key: [key_tuple[0]] * len(rows),
-                "outcome": [r[0] for r in rows],
-                "create_ms": [r[1] for r in rows],
-                "pay_ms": pd.array([r[2] for r in rows], dtype="Int64"),
-                "price": [r[3] for r in rows],
-            })
+        timer = acc["created"] + within_ms if "created" in acc else None
+        return acc, [] if acc.get("done") else keep, rows, timer
 
-    return process
+    return release
 
 
 def follow_up_timeouts(stream: DataFrame, key: str, time_col: str, status_col: str, price_col: str,
@@ -304,51 +256,23 @@ def follow_up_timeouts(stream: DataFrame, key: str, time_col: str, status_col: s
     emits ``timeout`` (an event-time timer).  Events are taken in event-time order, so
     late arrivals within the watermark delay are placed correctly; a decided key keeps
     only a done flag."""
-    rows = stream.select(key, time_col, status_col, price_col, F.timestamp_millis(time_col).alias("_event_time"))
-    return rows.withWatermark("_event_time", delay).groupBy(key).applyInPandasWithState(
-        _timeout_processor(key, time_col, status_col, price_col, within_ms, start_status, end_status),
-        f"{key} string, outcome string, create_ms long, pay_ms long, price double",
-        _STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+    return _release_by_slices(
+        stream, key, time_col, [status_col, price_col], delay, {},
+        _timeout_release(within_ms, start_status, end_status),
+        {"outcome": ("string", "object"), "create_ms": ("long", "int64"), "pay_ms": ("long", "Int64"),
+         "price": ("double", "float64")},
     )
 
 
-def _pairing_processor(key: str, time_col: str, side_col: str, tie_cols: Sequence[str], payload_col: str):
-    def process(key_tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            buffer_json, acc_json = state.get
-            buffer, waiting = json.loads(buffer_json), json.loads(acc_json)
+def _pairing_release(waiting, ready, keep, watermark):
+    rows = []
+    for _, side, *_, payload in ready:
+        if waiting is not None and waiting[0] != side:
+            rows.append((waiting[1], payload) if waiting[0] == 0 else (payload, waiting[1]))
+            waiting = None
         else:
-            buffer, waiting = [], None
-        if not state.hasTimedOut:
-            for chunk in chunks:
-                ties = [chunk[c] for c in tie_cols]
-                for j, (t, s, p) in enumerate(zip(chunk[time_col], chunk[side_col], chunk[payload_col])):
-                    # nulls first, then the value in its own type (numbers compare as numbers)
-                    tie = [[0, 0] if pd.isna(col.iloc[j]) else [1, col.iloc[j].item() if hasattr(col.iloc[j], "item") else col.iloc[j]]
-                           for col in ties]
-                    buffer.append([int(t), int(s), tie, p])
-        watermark = state.getCurrentWatermarkMs()
-        buffer.sort(key=lambda r: (r[0], r[1], r[2]))
-        ready = [r for r in buffer if r[0] <= watermark]
-        keep = [r for r in buffer if r[0] > watermark]
-        lefts, rights = [], []
-        for _, side, _, payload in ready:
-            if waiting is not None and waiting[0] != side:
-                pair = (waiting[1], payload) if waiting[0] == 0 else (payload, waiting[1])
-                lefts.append(pair[0])
-                rights.append(pair[1])
-                waiting = None
-            else:
-                waiting = [side, payload]
-        state.update((json.dumps(keep), json.dumps(waiting)))
-        if keep:
-            state.setTimeoutTimestamp(keep[0][0] + 1)
-        if lefts:
-            yield pd.DataFrame({key: [key_tuple[0]] * len(lefts), "left": lefts, "right": rights})
-
-    return process
+            waiting = [side, payload]
+    return waiting, keep, rows, None
 
 
 def pair_streams(stream: DataFrame, key: str, time_col: str, side_col: str, tie_cols: Sequence[str],
@@ -358,45 +282,20 @@ def pair_streams(stream: DataFrame, key: str, time_col: str, side_col: str, tie_
     record, clearing it, or waits, replacing its own side's.  At most one waiting record
     is kept per key.  Each pair is emitted as JSON texts ``left`` and ``right`` of the
     ``payload_cols``; read them back with ``from_json``."""
-    payload = F.to_json(F.struct(*payload_cols))
-    rows = stream.select(key, time_col, side_col, *tie_cols, payload.alias("_payload"),
-                         F.timestamp_millis(time_col).alias("_event_time"))
-    return rows.withWatermark("_event_time", delay).groupBy(key).applyInPandasWithState(
-        _pairing_processor(key, time_col, side_col, list(tie_cols), "_payload"),
-        f"{key} string, left string, right string",
-        _STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+    rows = stream.withColumn("_payload", F.to_json(F.struct(*payload_cols)))
+    return _release_by_slices(rows, key, time_col, [side_col, *tie_cols, "_payload"], delay, None, _pairing_release,
+                              {"left": ("string", "object"), "right": ("string", "object")})
 
 
-def _lag_processor(key: str, time_col: str, tie_col: str, payload_col: str, k: int):
-    def process(key_tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            buffer_json, acc_json = state.get
-            buffer, recent = json.loads(buffer_json), json.loads(acc_json)
-        else:
-            buffer, recent = [], []
-        if not state.hasTimedOut:
-            for chunk in chunks:
-                buffer.extend([int(t), int(i), p] for t, i, p in zip(chunk[time_col], chunk[tie_col], chunk[payload_col]))
-        watermark = state.getCurrentWatermarkMs()
-        buffer.sort(key=lambda r: (r[0], r[1]))
-        ready = [r for r in buffer if r[0] <= watermark]
-        keep = [r for r in buffer if r[0] > watermark]
-        ids, times, prevs = [], [], []
+def _lag_release(k: int) -> Callable:
+    def release(recent, ready, keep, watermark):
+        rows = []
         for t, i, p in ready:
-            ids.append(i)
-            times.append(t)
-            prevs.append("[" + ",".join(recent) + "]")
+            rows.append((i, t, "[" + ",".join(recent) + "]"))
             recent = (recent + [p])[-k:]
-        state.update((json.dumps(keep), json.dumps(recent)))
-        if keep:
-            state.setTimeoutTimestamp(keep[0][0] + 1)
-        if ids:
-            yield pd.DataFrame({key: [key_tuple[0]] * len(ids), tie_col: ids, time_col: times, "previous": prevs})
+        return recent, keep, rows, None
 
-    return process
+    return release
 
 
 def ordered_lags(stream: DataFrame, key: str, time_col: str, tie_col: str, payload_cols: Sequence[str], k: int,
@@ -404,12 +303,6 @@ def ordered_lags(stream: DataFrame, key: str, time_col: str, tie_col: str, paylo
     """Every row of a key with up to ``k`` previous rows of the same key (oldest first),
     in ``(time_col, tie_col)`` order, as ``previous``: a JSON array of the
     ``payload_cols`` structs.  Only the last ``k`` released rows stay in state."""
-    payload = F.to_json(F.struct(*payload_cols))
-    rows = stream.select(key, time_col, tie_col, payload.alias("_payload"), F.timestamp_millis(time_col).alias("_event_time"))
-    return rows.withWatermark("_event_time", delay).groupBy(key).applyInPandasWithState(
-        _lag_processor(key, time_col, tie_col, "_payload", k),
-        f"{key} string, {tie_col} long, {time_col} long, previous string",
-        _STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+    rows = stream.withColumn("_payload", F.to_json(F.struct(*payload_cols)))
+    return _release_by_slices(rows, key, time_col, [tie_col, "_payload"], delay, [], _lag_release(k),
+                              {tie_col: ("long", "int64"), time_col: ("long", "int64"), "previous": ("string", "object")})

@@ -198,3 +198,36 @@ def test_topic_partitions_are_replayed_once_across_restarts(spark, tmp_path):
         assert sum(per_batch) == 60 and max(per_batch) == 10
     got = sorted(r["event_id"] for out in outs for r in spark.read.parquet(out).collect())
     assert got == [i for i in [*range(40), *range(100, 140), *range(200, 240)] if i > 4]
+
+
+def test_keyed_state_serves_many_keys_per_entry(spark, tmp_path):
+    """Thousands of keys share the slices of the state store, and each is still decided on its own."""
+    from tessera.streaming.core import run_available, stream_parquet
+    from tessera.streaming.state import SLICES, follow_up_timeouts, pair_streams
+
+    schema = "key string, ms long, status int, price double"
+    n = 3000
+    events = [(f"k{i}", 1000 + i, 1, 2.5 if i % 3 else None) for i in range(n)]
+    events += [(f"k{i}", 1000 + i + (499 if i % 4 else 500), 2, 1.0) for i in range(0, n, 2)]
+    src = f"{tmp_path}/src"
+    spark.createDataFrame(events + [("end", 10**9, 0, None)], schema).repartition(3).write.parquet(src)
+    stream = stream_parquet(spark, src, schema=schema)
+    sides = stream.where("status > 0 OR key = 'end'").selectExpr("*", "CASE WHEN status = 2 THEN 1 ELSE 0 END AS side")
+    jobs = {
+        "paid": follow_up_timeouts(stream, "key", "ms", "status", "price", 500, "1 second"),
+        "pairs": pair_streams(sides, "key", "ms", "side", ["price"], ["ms", "price"], "1 second"),
+    }
+    for name, job in jobs.items():
+        q = (job.writeStream.format("parquet").option("path", f"{tmp_path}/{name}")
+             .option("checkpointLocation", f"{tmp_path}/{name}-checkpoint").trigger(availableNow=True).start())
+        run_available(q)
+        assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in q.recentProgress) <= SLICES
+    got = {r["key"]: (r["outcome"], r["create_ms"], r["pay_ms"], r["price"])
+           for r in spark.read.parquet(f"{tmp_path}/paid").collect()}
+    want = {}
+    for i in range(n):
+        paid = i % 2 == 0 and i % 4 != 0
+        want[f"k{i}"] = ("paid" if paid else "timeout", 1000 + i, 1499 + i if paid else None, 2.5 if i % 3 else None)
+    assert got == want
+    pairs = spark.read.parquet(f"{tmp_path}/pairs")
+    assert pairs.count() == n // 2 == pairs.select("key").distinct().count()
