@@ -61,15 +61,23 @@ def is_valid_line(line: Column) -> Column:
 _JOIN = "\u0000\u0001\u0002"
 
 
-def _groups(line: Column) -> dict[str, Column]:
-    """The eleven groups of a matching line from a single regex pass.
+def line_parts(line: Column) -> Column:
+    """The groups of a matching line as an array, from a single regex pass.
 
     The anchored pattern is replaced by its groups joined with ``_JOIN`` and split.
+    Store it as a column of its own before ``parsed_columns`` reads it: every field takes
+    its part from there, and Spark would otherwise run the regex again for each of them.
+    """
+    joined = F.regexp_replace(line, ACCESS_LOG_PATTERN, _JOIN.join(f"${i}" for i in range(1, 12)) + _JOIN)
+    return F.split(joined, _JOIN, -1)
+
+
+def _groups(line: Column, parts: Column) -> dict[str, Column]:
+    """The eleven groups of a matching line from its ``line_parts``.
+
     Should a group itself contain ``_JOIN`` the split count is off, and that line
     falls back to one extraction per group, so the result is always exact.
     """
-    joined = F.regexp_replace(line, ACCESS_LOG_PATTERN, _JOIN.join(f"${i}" for i in range(1, 12)) + _JOIN)
-    parts = F.split(joined, _JOIN, -1)
     fast = F.size(parts) == 12
     return {
         name: F.when(fast, F.get(parts, F.lit(i))).otherwise(F.regexp_extract(line, ACCESS_LOG_PATTERN, i + 1))
@@ -77,9 +85,9 @@ def _groups(line: Column) -> dict[str, Column]:
     }
 
 
-def parsed_columns(line: Column) -> list[Column]:
-    """The eleven typed fields of a log line plus ``event_time``, as column expressions."""
-    g = _groups(line)
+def parsed_columns(line: Column, parts: Column) -> list[Column]:
+    """The eleven typed fields of a log line plus ``event_time``, from the line and its ``line_parts``."""
+    g = _groups(line, parts)
     cols = []
     for name in _GROUPS:
         c = g[name]
@@ -101,7 +109,8 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", keep: list[str] |
     """
     keep = LINE_KEY if keep is None else keep
     line = F.col(line_col)
-    return lines.where(is_valid_line(line)).select(*keep, *parsed_columns(line))
+    split = lines.where(is_valid_line(line)).withColumn("_parts", line_parts(line))
+    return split.select(*keep, *parsed_columns(line, F.col("_parts")))
 
 
 def access_log_rejects(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
@@ -255,13 +264,17 @@ def store_access_log(lines: DataFrame, path: str) -> dict:
     line with its key).  The reject and request counts are gathered while writing.
     """
     obs = Observation("access_log")
-    deduped = dedupe_lines(lines)
-    valid = is_valid_line(F.col("line"))
-    routed = deduped.select(
+    kind = F.when(is_valid_line(F.col("line")), "request").otherwise("reject").alias("kind")
+    # Copies are identical, so they agree on the kind.  The lines are dealt by key before the
+    # copies are dropped, and one sort then serves both that and the writer's folders.
+    deduped = dedupe_lines(lines.select(*LINE_KEY, "line", kind).repartition(*LINE_KEY), ["kind", *LINE_KEY])
+    valid = F.col("kind") == "request"
+    request = F.when(valid, F.col("line"))
+    routed = deduped.withColumn("_parts", line_parts(request)).select(
         *LINE_KEY,
-        *parsed_columns(F.col("line")),
+        *parsed_columns(request, F.col("_parts")),
         F.when(~valid, F.col("line")).alias("line"),
-        F.when(valid, "request").otherwise("reject").alias("kind"),
+        "kind",
     )
     routed = routed.observe(
         obs,

@@ -67,3 +67,10 @@ def test_range_lookup_edges(spark):
     pts = spark.createDataFrame([(0,), (10,), (11,), (65536,), (65545,), (250000,), (None,)], "p long")
     got = {r["p"]: r["tag"] for r in W.locate_ranges(pts, "p", ranges).collect()}
     assert got == {0: "a", 10: "a", 11: None, 65536: "b", 65545: "b", 250000: "c", None: None}
+
+
+def test_pattern_splits_each_line_once(spark):
+    """Every field is taken from one split of the line, not from a regex pass of its own."""
+    lines = spark.createDataFrame([("s", "f", 1, "x")], "server string, log_file string, line_no long, line string")
+    plan = W.parse_access_log(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 1
