visitor_sessions: drop copied log lines and find visits in one shuffle

Symptom: visitor_sessions moved 251 MB through shuffles for a log table of 52 MB.
Evidence: Requests were shuffled by line key to drop copies, again by visitor and hour, and the parts of visits a third time, still carrying the line key that only settles ties within an hour.
Fix: Copies agree on address and time, so lines are dealt by visitor and hour at once, and one sort serves both dropping copies and finding visits; parts of visits no longer carry the line key.
Effect: at 1 GB of input CPU 941 -> 645 s, shuffle 2.63 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 470 -> 503 MB; at 6 GB of input CPU 3695 -> 3098 s, shuffle 16.05 -> 7.97 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 3.11 GB, longest task 46 -> 31 s, peak JVM execution memory of a task 470 -> 537 MB; with hot keys, at 1 GB of input CPU 874 -> 864 s, shuffle 2.63 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 470 -> 503 MB.

@@ -14,13 +14,19 @@ from tessera.functions.time import utc_date
 STRETCH_SECONDS = 3600
 
 
+def stretch_of(time: str, seconds: int = STRETCH_SECONDS) -> Column:
+    """The number of the stretch of time that a row falls in."""
+    return F.floor(F.unix_seconds(time) / seconds)
+
+
 def sessions(requests: DataFrame, visitor: str, time: str, gap_seconds: int, totals: dict[str, Column], first: Column,
-             tie_break: list[str], stretch_seconds: int = STRETCH_SECONDS) -> DataFrame:
+             tie_break: list[str], stretch_seconds: int = STRETCH_SECONDS, stretch: str | None = None) -> DataFrame:
     """Visits of each visitor, parted by more than ``gap_seconds`` of silence.
 
     ``totals`` names values summed over the rows of a visit; ``first`` is taken from its
     first row by ``time``, then ``tie_break``, as ``entry``.  Visits are found inside
-    stretches of time, then joined across the stretches' borders.
+    stretches of time, then joined across the stretches' borders.  Requests that lie
+    together by visitor and ``stretch``, a column holding their ``stretch_of``, are not moved for the first step.
     """
     gap_us = gap_seconds * 1_000_000
 
@@ -29,16 +35,21 @@ def sessions(requests: DataFrame, visitor: str, time: str, gap_seconds: int, tot
         silence = F.unix_micros(start) - F.unix_micros(F.lag(end).over(so_far))
         return rows.withColumn("_new", (silence > gap_us).cast("int")).withColumn("_visit", F.coalesce(F.sum("_new").over(so_far), F.lit(0)))
 
-    rows = requests.where(F.col(time).isNotNull()).select(
-        visitor, F.col(time).alias("_at"), F.floor(F.unix_seconds(time) / stretch_seconds).alias("_stretch"),
-        F.struct(F.col(time).alias("at"), *tie_break, first.alias("entry")).alias("_first"), *(c.alias(n) for n, c in totals.items()),
+    ties = [f"_tie_{c}" for c in tie_break]
+    rows = requests.select(
+        visitor, F.col(time).alias("_at"), (F.col(stretch) if stretch else stretch_of(time, stretch_seconds)).alias("_stretch"),
+        *(F.col(c).alias(t) for c, t in zip(tie_break, ties)), first.alias("_entry"), *(c.alias(n) for n, c in totals.items()),
     )
     sums = [F.sum(n).alias(n) for n in totals]
-    pieces = numbered(rows, [visitor, "_stretch"], "_at", "_at", ["_at"]).groupBy(visitor, "_stretch", "_visit").agg(
-        F.min("_at").alias("session_start"), F.max("_at").alias("session_end"), F.min("_first").alias("_first"), *sums
+    # Rows without a time are dropped after the numbering: before it, Spark would move this
+    # filter to where the rows are read and work out every time twice.
+    timed = numbered(rows, [visitor, "_stretch"], "_at", "_at", ["_at"]).where(F.col("_at").isNotNull())
+    pieces = timed.groupBy(visitor, "_stretch", "_visit").agg(
+        F.min("_at").alias("session_start"), F.max("_at").alias("session_end"), F.min(F.struct("_at", *ties, "_entry"))["_entry"].alias("_entry"), *sums
     ).drop("_visit")
+    # no two pieces of a visitor start at the same time, so the start alone tells which is first
     visits = numbered(pieces, [visitor], "session_start", "session_end", ["session_start"]).groupBy(visitor, "_visit").agg(
-        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.min("_first")["entry"].alias("entry"), *sums
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.min_by("_entry", "session_start").alias("entry"), *sums
     )
     return visits.select(visitor, "session_start", "session_end", *totals, "entry")
 

@@ -42,13 +42,26 @@ def dedupe_lines(lines: DataFrame, key: list[str] | None = None) -> DataFrame:
     return lines.dropDuplicates(key or LINE_KEY)
 
 
-def parsed_unique(lines: DataFrame) -> DataFrame:
+def parsed_unique(lines: DataFrame, together: dict[str, Column] | None = None, order: list[str] | None = None) -> DataFrame:
     """Valid lines parsed, once per line key.
 
     Copies of a line are identical, so lines are parsed where they are read, and only the
     parsed columns that a job uses cross the shuffle that drops the copies.
+
+    ``together`` names values of a parsed line, which are added as columns.  Copies agree on
+    them too, so lines are then dealt by these values instead of by key, and sorted by them
+    and ``order``: a job that groups by them next needs no further shuffle or sort.
+    Copies meet only after that shuffle, which suits lines shipped a few times; all copies of
+    one line go to one task.
     """
-    return dedupe_lines(parse_access_log(lines))
+    parsed = parse_access_log(lines)
+    if not together:
+        return dedupe_lines(parsed)
+    dealt = parsed.withColumns(together).repartition(*together)
+    rest = [c for c in dealt.columns if c not in LINE_KEY]
+    # With the line key as one column, the copies are dropped in the order of the columns named here.
+    keyed = dealt.select(F.struct(*LINE_KEY).alias("_key"), *rest)
+    return dedupe_lines(keyed, [*together, *(order or []), "_key"]).select("_key.*", *rest)
 
 
 def is_valid_line(line: Column) -> Column:

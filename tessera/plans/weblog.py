@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import visits
@@ -65,9 +65,9 @@ ACCESS_LOG_REJECTS_SQL = (
 )
 
 
-def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _parsed(spark: SparkSession, tables_dir: str, together: dict[str, Column] | None = None, order: list[str] | None = None) -> DataFrame:
     """Valid lines, parsed, once per line key."""
-    return W.parsed_unique(load(spark, tables_dir, "access_lines"))
+    return W.parsed_unique(load(spark, tables_dir, "access_lines"), together, order)
 
 
 def latest_log_day(lines: DataFrame) -> _dt.date:
@@ -223,7 +223,8 @@ ACCESS_LOG_PARTITIONED_WRITE_SQL = (
 def visitor_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Each address's visits, parted by half an hour of silence, with requests, bytes and entry page."""
     totals = {"requests": F.lit(1), "bytes": F.col("content_size")}
-    found = visits.sessions(_parsed(spark, tables_dir), "ip", "event_time", gap_seconds, totals, F.col("endpoint"), W.LINE_KEY)
+    requests = _parsed(spark, tables_dir, {"ip": F.col("ip"), "stretch": visits.stretch_of("event_time")}, ["event_time"])
+    found = visits.sessions(requests, "ip", "event_time", gap_seconds, totals, F.col("endpoint"), W.LINE_KEY, stretch="stretch")
     return found.withColumnRenamed("entry", "entry_page")
 
 

@@ -74,3 +74,26 @@ def test_pattern_splits_each_line_once(spark):
     lines = spark.createDataFrame([("s", "f", 1, "x")], "server string, log_file string, line_no long, line string")
     plan = W.parse_access_log(lines)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_replace(") == 1
+
+
+def test_visits_take_one_shuffle_to_drop_copies_and_one_to_join(spark, tmp_path):
+    # Made-up log lines for the test: a copy, a line logged again, a tie between servers, an unreadable time and no request.
+    line = '{} - - [{}:00 +0000] "GET /{} HTTP/1.1" 200 {} "-" "x"'
+    rows = [
+        ("s2", 1, line.format("1.1.1.1", "01/Mar/2024:08:50", "b", 10)),
+        ("s2", 1, line.format("1.1.1.1", "01/Mar/2024:08:50", "b", 10)),
+        ("s2", 2, line.format("1.1.1.1", "01/Mar/2024:08:50", "b", 10)),
+        ("s1", 9, line.format("1.1.1.1", "01/Mar/2024:08:50", "a", 1)),
+        ("s1", 3, line.format("1.1.1.1", "01/Mar/2024:09:20", "c", 100)),
+        ("s1", 4, line.format("1.1.1.1", "01/Mar/2024:09:51", "d", 5)),
+        ("s1", 5, line.format("1.1.1.1", "31/Feb/2024:09:51", "e", 7)),
+        ("s1", 6, line.format("2.2.2.2", "01/Foo/2024:09:51", "e", 7)),
+        ("s1", 7, ""),
+    ]
+    lines = spark.createDataFrame([(s, "f", n, x) for s, n, x in rows], "server string, log_file string, line_no long, line string")
+    lines.write.parquet(str(tmp_path / "access_lines.parquet"))
+    visits = P.visitor_sessions(spark, str(tmp_path))
+    got = visits.select("ip", F.date_format("session_start", "HH:mm"), F.date_format("session_end", "HH:mm"), "requests", "bytes", "entry_page")
+    assert sorted(map(tuple, got.collect())) == [("1.1.1.1", "08:50", "09:20", 4, 121, "/a"), ("1.1.1.1", "09:51", "09:51", 1, 5, "/d")]
+    plan = visits._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 2 and plan.count("- Sort [") == 4
